@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-_L, _I, _D, _S, _TS = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.TimestampType()
+_L, _I, _D, _S = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
+# Landing times are wall-clock UTC without a zone (Parquet timestamps not adjusted to UTC).
+_TS = T.TimestampNTZType()
 
 # The 16 categorical string columns of the application tables, in table order.
 CATEGORICAL_COLUMNS = [
