@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import bin_label, count_where, safe_ratio
+from riskframe.functions.columns import count_where, safe_ratio
 from riskframe.operators import cleaning, features, profiling
 from riskframe.operators.ordering import exact_quantiles, with_count_less
 from riskframe.plans.history import CLEAN_SQL, PREV_SQL
@@ -115,16 +115,24 @@ def decile_edges(values: DataFrame, column: str, n_bins: int = 10, approx_accura
     return sorted(set(edges))
 
 
+def interval_label(lo: float, hi: float, decimals: int = 3) -> str:
+    """``(lo, hi]`` with both edges rounded to ``decimals`` places from their exact binary values."""
+    return f"({lo:.{decimals}f}, {hi:.{decimals}f}]"
+
+
 def bin_frame(spark: SparkSession, edges: list[float]) -> DataFrame:
-    """One row per bin (bin, lo, hi) between consecutive distinct edges.
+    """One row per bin (bin, lo, hi, label) between consecutive distinct edges.
 
-    A single distinct edge gives one bin holding just that value.
+    A single distinct edge gives one bin holding just that value. The edges
+    are fitted state already on the driver (at most eleven values), so the
+    labels are formatted there.
     """
     if len(edges) == 1:
         rows = [(0, edges[0], edges[0])]
     else:
         rows = [(i, edges[i], edges[i + 1]) for i in range(len(edges) - 1)]
-    return spark.createDataFrame(rows, "bin int, lo double, hi double")
+    rows = [(b, lo, hi, interval_label(lo, hi)) for b, lo, hi in rows]
+    return spark.createDataFrame(rows, "bin int, lo double, hi double, label string")
 
 
 def assign_bins(df: DataFrame, column: str, edges: list[float], out: str = "bin") -> DataFrame:
@@ -161,11 +169,8 @@ def _with_bins(spark: SparkSession, feats: DataFrame, edges: list[float], label:
         return out.withColumn("label", F.lit(None).cast("string")) if label else out
     binned = assign_bins(feats, "avg_annuity_prev", edges)
     # At most ten rows: the bin table is broadcast.
-    out = binned.join(F.broadcast(bin_frame(spark, edges)), "bin", "left").select(
-        KEY, "avg_annuity_prev", "bin", "lo", "hi")
-    if label:
-        out = out.withColumn("label", F.when(F.col("bin").isNotNull(), bin_label("lo", "hi")))
-    return out
+    cols = [KEY, "avg_annuity_prev", "bin", "lo", "hi"] + (["label"] if label else [])
+    return binned.join(F.broadcast(bin_frame(spark, edges)), "bin", "left").select(*cols)
 
 
 def default_rate_by_annuity_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +183,7 @@ def default_rate_by_annuity_decile(spark: SparkSession, data_dir: str) -> DataFr
     rates = profiling.event_rate(binned, "TARGET", by=["bin"])
     frame = bin_frame(spark, edges)
     return frame.join(rates, "bin", "left").select(
-        "bin", "lo", "hi", bin_label("lo", "hi").alias("label"),
+        "bin", "lo", "hi", "label",
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "default_rate",
     ).orderBy("bin")
 

@@ -1,0 +1,64 @@
+"""A keyed table kept current by upserts, stored as versioned Parquet folders.
+
+Each commit writes the new full rows of the keys it changed to
+``<root>/commit=<n>``, replacing that folder if it exists, so re-running a
+commit after a failure (a micro-batch replayed from a checkpoint, a landing
+batch retried) leaves exactly one copy. The current table is, per key, the row
+of the highest commit. Spark's file committer only publishes a commit folder
+when its write finished, so a crashed write is invisible to readers.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+COMMIT = "commit"
+
+
+class KeyedStore:
+    """Upsert-by-key table under ``root`` with key columns ``keys``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    def commit_path(self, commit: int) -> str:
+        return f"{self.root}/{COMMIT}={commit}"
+
+    def write(self, changed: DataFrame, commit: int) -> None:
+        """Store the new rows of the changed keys as commit ``commit`` (idempotent)."""
+        changed.write.mode("overwrite").parquet(self.commit_path(commit))
+
+    def _all(self) -> DataFrame | None:
+        try:
+            return self.spark.read.option("basePath", self.root).parquet(self.root)
+        except AnalysisException:
+            return None
+
+    def last_commit(self) -> int | None:
+        """Highest committed number, None for an empty store."""
+        df = self._all()
+        if df is None:
+            return None
+        return df.select(F.max(COMMIT).alias("m")).first()["m"]
+
+    def current(self, schema: str | None = None) -> DataFrame:
+        """The latest row of every key (keys compare NULL equal to NULL)."""
+        df = self._all()
+        if df is None:
+            if schema is None:
+                raise ValueError(f"empty store at {self.root}")
+            return self.spark.createDataFrame([], schema)
+        values = [c for c in df.columns if c not in self.keys and c != COMMIT]
+        latest = df.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(COMMIT)).alias("__row"))
+        return latest.select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values])
+
+    def rows_of(self, keys_df: DataFrame) -> DataFrame:
+        """Current rows of the keys in ``keys_df`` only."""
+        return self.current().join(keys_df.select(*self.keys).distinct(), self.keys, "left_semi")
