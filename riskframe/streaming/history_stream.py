@@ -28,6 +28,16 @@ from riskframe.streaming.store import KeyedStore
 KEY = "SK_ID_CURR"
 
 
+def stream_source(path: str) -> str:
+    """A file-stream source path for a table stored as one file or as a folder.
+
+    The file source watches folders; a one-character glob class on the last
+    letter matches exactly the given file (or folder) and nothing else.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def history_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The history as a stream of Parquet files with the declared schema (NaN untouched)."""
     reader = spark.readStream.schema(PREVIOUS_APPLICATION)
@@ -62,7 +72,7 @@ def run_refusal_counts(spark: SparkSession, source: str, root: str, files_per_ba
 def stream_refusal_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refusals per client counted continuously over the history read as a stream."""
     root = root or run_folder(spark, "stream")
-    store = run_refusal_counts(spark, table_path(data_dir, "previous_application"), root)
+    store = run_refusal_counts(spark, stream_source(table_path(data_dir, "previous_application")), root)
     return store.current("SK_ID_CURR bigint, n_prev_refusals bigint")
 
 
@@ -80,7 +90,7 @@ def run_status_counts(spark: SparkSession, source: str, root: str, files_per_bat
 def stream_status_distribution(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Contract-status counts and percentages of the history maintained as rows stream in."""
     root = root or run_folder(spark, "stream")
-    store = run_status_counts(spark, table_path(data_dir, "previous_application"), root)
+    store = run_status_counts(spark, stream_source(table_path(data_dir, "previous_application")), root)
     counts = store.current("NAME_CONTRACT_STATUS string, application_count bigint")
     total = counts.agg(F.sum("application_count").alias("__t"))
     # One row.
@@ -110,7 +120,7 @@ def run_landing_monitor(spark: SparkSession, source: str, root: str, files_per_b
 def stream_landing_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Landed history rows per landing day, with refusals and missing annuities."""
     root = root or run_folder(spark, "stream")
-    store = run_landing_monitor(spark, table_path(data_dir, "previous_application"), root)
+    store = run_landing_monitor(spark, stream_source(table_path(data_dir, "previous_application")), root)
     return store.current("load_date date, n_rows bigint, n_refused bigint, n_missing_annuity bigint")
 
 
@@ -216,10 +226,27 @@ def stream_client_features(spark: SparkSession, data_dir: str, root: str | None
     """Both cleaned-history features of every applicant, kept current as the history streams in."""
     root = root or run_folder(spark, "stream")
     job = ClientFeatureStream(spark, root)
-    job.run(table_path(data_dir, "previous_application"))
+    job.run(stream_source(table_path(data_dir, "previous_application")))
     apps = Tables(spark, data_dir).applicants()
     feats = job.current()
     out = apps.join(feats, KEY, "left")
     return out.select(KEY, "is_train", "TARGET",
                       F.coalesce(F.col("n_prev_refusals"), F.lit(0)).cast("long").alias("n_prev_refusals"),
                       "avg_annuity_prev")
+
+
+# The final results of the streaming jobs, stated in DuckDB SQL over the whole table.
+STREAM_REFUSAL_COUNTS_SQL = """
+SELECT SK_ID_CURR, count(*) AS n_prev_refusals FROM previous_application
+WHERE NAME_CONTRACT_STATUS = 'Refused' GROUP BY SK_ID_CURR"""
+
+STREAM_STATUS_DISTRIBUTION_SQL = """
+SELECT NAME_CONTRACT_STATUS, count(*) AS application_count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS percentage
+FROM previous_application GROUP BY NAME_CONTRACT_STATUS"""
+
+STREAM_LANDING_MONITOR_SQL = """
+SELECT CAST(LOAD_TS AS DATE) AS load_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE NAME_CONTRACT_STATUS = 'Refused') AS n_refused,
+       count(*) FILTER (WHERE AMT_ANNUITY IS NULL OR isnan(AMT_ANNUITY)) AS n_missing_annuity
+FROM previous_application GROUP BY 1"""

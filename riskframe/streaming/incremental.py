@@ -92,3 +92,11 @@ def incremental_feature_upsert(spark: SparkSession, data_dir: str, root: str | N
     root = root or run_folder(spark, "incremental")
     store = run_upserts(spark, Tables(spark, data_dir).prev, root, interval_seconds)
     return current_features(store)
+
+
+# The final stored table, stated in DuckDB SQL over the whole history.
+INCREMENTAL_FEATURE_UPSERT_SQL = """
+SELECT SK_ID_CURR, count(*) FILTER (WHERE NAME_CONTRACT_STATUS = 'Refused') AS n_prev_refusals,
+       avg(AMT_ANNUITY) FILTER (WHERE AMT_ANNUITY > 0 AND NOT isnan(AMT_ANNUITY)) AS avg_annuity_prev,
+       max(LOAD_TS) AS last_load_ts
+FROM previous_application GROUP BY SK_ID_CURR"""
