@@ -1,15 +1,16 @@
 """Per-client history features kept current as history lands in batches.
 
-The history is taken in ``LOAD_TS`` order in fixed intervals (batch ``k``
-holds the rows landed in ``[k * interval, (k + 1) * interval)`` since the
-epoch), so batch boundaries do not depend on when the job runs. Each batch is
-reduced to per-client deltas (refusals, sum and count of positive annuities,
-latest landing time) and merged with the stored rows of those clients only;
-the merged rows are committed to a :class:`KeyedStore` under the batch number.
-The store's highest commit is the progress record: a restarted run continues
-with the next batch, and a batch interrupted mid-write is redone and replaces
-its own commit. Sums and counts (not means) are stored, so the result does not
-depend on batch boundaries.
+New rows are those landed after the high-water mark (the largest ``LOAD_TS``
+already merged). They are taken in ``LOAD_TS`` order in fixed intervals
+(``[k * interval, (k + 1) * interval)`` since the epoch), each reduced to
+per-client deltas (refusals, sum and count of positive annuities, latest
+landing time) and merged with the stored rows of those clients only. The
+merged rows are committed to a :class:`KeyedStore` under the next sequence
+number together with the batch's high-water mark, so one atomic write records
+both the data and the progress. A restarted run continues after the last
+committed mark; a batch interrupted mid-write is redone from the commits
+before it and replaces its own commit. Sums and counts (not means) are
+stored, so the result does not depend on batch boundaries or restarts.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from riskframe.streaming.store import KeyedStore
 
 KEY = "SK_ID_CURR"
 STATE_SCHEMA = ("SK_ID_CURR bigint, n_prev_refusals bigint, sum_annuity double, n_annuity bigint, "
-                "last_load_ts timestamp_ntz")
+                "last_load_ts timestamp_ntz, batch_mark timestamp_ntz")
 
 
 def batch_number(ts: str, interval_seconds: int):
@@ -57,22 +58,34 @@ def merge(old: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
+def high_water_mark(store: KeyedStore):
+    """(last commit, largest LOAD_TS merged), both None for an empty store."""
+    last = store.last_commit()
+    if last is None:
+        return None, None
+    mark = (store.spark.read.parquet(store.commit_path(last))
+            .agg(F.max("batch_mark").alias("m")).first()["m"])
+    return last, mark
+
+
 def run_upserts(spark: SparkSession, history: DataFrame, root: str, interval_seconds: int = 30 * 86400) -> KeyedStore:
-    """Apply every landing batch not yet committed under ``root``, in order."""
+    """Merge every row landed after the stored high-water mark, batch by batch in landing order."""
     store = KeyedStore(spark, f"{root}/client_history_features", [KEY])
+    last, mark = high_water_mark(store)
     rows = history.select(KEY, "NAME_CONTRACT_STATUS", "AMT_ANNUITY", "LOAD_TS",
                           batch_number("LOAD_TS", interval_seconds).alias("__batch"))
+    if mark is not None:
+        rows = rows.where(F.col("LOAD_TS") > F.lit(mark))
     batches = sorted(r["__batch"] for r in rows.select("__batch").distinct().collect())
-    done = store.last_commit()
+    seq = 0 if last is None else last + 1
     for b in batches:
-        if done is not None and b <= done:
-            continue
         deltas = client_deltas(rows.where(F.col("__batch") == b))
-        try:
-            old = store.rows_of(deltas)
-        except ValueError:
-            old = spark.createDataFrame([], STATE_SCHEMA)
-        store.write(merge(old, deltas), b)
+        old = store.rows_of(deltas, STATE_SCHEMA, before=seq) if seq > 0 else spark.createDataFrame([], STATE_SCHEMA)
+        merged = merge(old, deltas)
+        batch_mark = deltas.agg(F.max("d_ts").alias("__m"))
+        # One row: the batch's high-water mark, stored with every merged row.
+        store.write(merged.crossJoin(F.broadcast(batch_mark)).withColumnRenamed("__m", "batch_mark"), seq)
+        seq += 1
     return store
 
 

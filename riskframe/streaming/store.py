@@ -47,9 +47,14 @@ class KeyedStore:
             return None
         return df.select(F.max(COMMIT).alias("m")).first()["m"]
 
-    def current(self, schema: str | None = None) -> DataFrame:
-        """The latest row of every key (keys compare NULL equal to NULL)."""
+    def current(self, schema: str | None = None, before: int | None = None) -> DataFrame:
+        """The latest row of every key (keys compare NULL equal to NULL).
+
+        With ``before``, only commits numbered below it are read.
+        """
         df = self._all()
+        if df is not None and before is not None:
+            df = df.where(F.col(COMMIT) < before)
         if df is None:
             if schema is None:
                 raise ValueError(f"empty store at {self.root}")
@@ -59,6 +64,7 @@ class KeyedStore:
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col(COMMIT)).alias("__row"))
         return latest.select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values])
 
-    def rows_of(self, keys_df: DataFrame) -> DataFrame:
-        """Current rows of the keys in ``keys_df`` only."""
-        return self.current().join(keys_df.select(*self.keys).distinct(), self.keys, "left_semi")
+    def rows_of(self, keys_df: DataFrame, schema: str | None = None, before: int | None = None) -> DataFrame:
+        """Current rows (from commits below ``before``) of the keys in ``keys_df`` only."""
+        cur = self.current(schema, before)
+        return cur.join(keys_df.select(*self.keys).distinct(), self.keys, "left_semi")
