@@ -18,6 +18,8 @@ from riskframe.sources.tables import nan_as_null
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+_NULL_MARK = "\u0000"
+
 _COMMON = {
     "header": "true",
     "sep": ",",
@@ -49,7 +51,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     parse fails the read.
     """
     reader = spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST")
-    reader = reader.option("emptyValue", "")
+    # The parser hands back its null marker for an unquoted empty field and the
+    # empty value for a quoted one; a marker that cannot occur in text keeps
+    # NULL and the empty string apart.
+    reader = reader.option("nullValue", _NULL_MARK).option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema)
     else:
