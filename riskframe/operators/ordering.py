@@ -44,7 +44,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """Join on ``keys`` where NULL matches NULL; keeps one copy of each key."""
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right)
+        raise ValueError("null_safe_join needs at least one key")
     renamed = right.select(*[F.col(c).alias(f"__rf_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [left[k].eqNullSafe(renamed[f"__rf_r_{k}"]) for k in keys]
     joined = left.join(renamed, cond, how)
@@ -195,8 +195,17 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by=(),
     target positions; no task ever holds a whole group.
     """
     by = _as_list(by)
+    return _quantiles_of_counts(value_counts(df, value, by), qs, by, bucket_rows)
+
+
+def value_counts(df: DataFrame, value: str, by=()) -> DataFrame:
+    """Distinct non-NULL values (as ``__rf_v``) with their counts (``__rf_c``) per group."""
+    by = _as_list(by)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__rf_v"))
-    counts = vals.groupBy(*by, "__rf_v").agg(F.count(F.lit(1)).alias("__rf_c"))
+    return vals.groupBy(*by, "__rf_v").agg(F.count(F.lit(1)).alias("__rf_c"))
+
+
+def _quantiles_of_counts(counts: DataFrame, qs: Sequence[float], by: list[str], bucket_rows: int) -> DataFrame:
     cum = prefix_sums(counts, "__rf_v", by=by, weight="__rf_c", out="__rf_lo", bucket_rows=bucket_rows)
     sizes = counts.groupBy(*by).agg(F.sum("__rf_c").alias("__rf_n"))
     q_arr = F.array(*[F.lit(float(q)) for q in qs])
@@ -227,16 +236,23 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by=(),
 
 
 def _range_pick(cum: DataFrame, positions: DataFrame, by: list[str], cond: list[Column]) -> DataFrame:
-    """Join each target position to the distinct value covering it.
+    """Pair each target position with the distinct value covering it.
 
-    ``positions`` holds at most 2 * len(qs) rows per group. It is broadcast
-    when its size is checked to be small, else joined on the group keys.
+    Without groups the positions (at most 2 * len(qs)) become literals and
+    each value row lists the positions it covers. With groups, ``positions``
+    (at most 2 * len(qs) rows per group) is joined on the group keys, and
+    broadcast when its size is checked to be small.
     """
     if not by:
-        c = cond[0]
-        for extra in cond[1:]:
-            c = c & extra
-        return cum.join(F.broadcast(positions), c, "inner")
+        # Without groups there are at most 2 * len(qs) positions: filter by them.
+        wanted = sorted({r["__rf_pos"] for r in positions.collect()})
+        if not wanted:
+            return cum.where(F.lit(False)).withColumn("__rf_pos", F.lit(None).cast("long"))
+        covered = F.array_compact(F.array(*[
+            F.when((F.lit(p) >= F.col("__rf_lo")) & (F.lit(p) < F.col("__rf_lo") + F.col("__rf_c")), F.lit(p))
+            for p in wanted]))
+        # A value may cover several wanted positions: one row per position.
+        return cum.select("*", F.explode(covered).alias("__rf_pos"))
     renamed = positions.select(*[F.col(k).alias(f"__rf_r_{k}") for k in by], "__rf_pos")
     if renamed.limit(_MAX_BROADCAST_TARGETS + 1).count() <= _MAX_BROADCAST_TARGETS:
         # Checked size: a hot group must not land in one join partition.
@@ -252,7 +268,13 @@ def _range_pick(cum: DataFrame, positions: DataFrame, by: list[str], cond: list[
 
 def quantile_value(df: DataFrame, value: str, q: float) -> tuple[int, float | None]:
     """Driver-side scalar: (n, exact q-quantile) of the non-NULL values of ``value``."""
-    rows = exact_quantiles(df, value, [q]).collect()
+    # The value counts feed several passes (edges, totals, selection): keep
+    # them for the duration of this scalar computation.
+    counts = value_counts(df, value).persist()
+    try:
+        rows = _quantiles_of_counts(counts, [q], [], BUCKET_ROWS).collect()
+    finally:
+        counts.unpersist()
     if not rows:
         return 0, None
     return rows[0]["n"], rows[0]["value"]

@@ -26,19 +26,17 @@ def value_counts(df: DataFrame, column: str, keep_null: bool = False, out: str =
 def value_shares(df: DataFrame, column: str) -> DataFrame:
     """Share (0 to 1) of the non-NULL rows per value of ``column``."""
     counts = value_counts(df, column, out="__n")
-    total = counts.agg(F.sum("__n").alias("__total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        column, (F.col("__n") / F.col("__total")).alias("share")
-    )
+    total = counts.agg(F.sum("__n")).scalar()
+    return counts.select(column, (F.col("__n") / total).alias("share"))
 
 
 def distribution(df: DataFrame, column: str, count_name: str, scale: int = 2) -> DataFrame:
     """Count and percentage (0 to 100, rounded) of all rows per value; NULL is a group."""
     counts = value_counts(df, column, keep_null=True, out=count_name)
-    total = counts.agg(F.sum(count_name).alias("__total"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    total = counts.agg(F.sum(count_name)).scalar()
+    return counts.select(
         column, F.col(count_name).cast("long").alias(count_name),
-        percent(count_name, "__total", scale).alias("percentage"),
+        percent(count_name, total, scale).alias("percentage"),
     )
 
 
@@ -73,19 +71,20 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFra
     spark = df.sparkSession
     v = F.col(column).cast("double")
     vals = df.where(F.col(column).isNotNull()).select(v.alias("__v"))
-    bounds = vals.agg(F.min("__v").alias("__min"), F.max("__v").alias("__max"))
-    width = (F.col("__max") - F.col("__min")) / bins
-    binned = vals.crossJoin(F.broadcast(bounds)).select(
-        F.when(F.col("__max") == F.col("__min"), F.lit(0))
-        .otherwise(F.least(F.floor((F.col("__v") - F.col("__min")) / width), F.lit(bins - 1)))
+    # Scalar subqueries: Catalyst merges them into one aggregation, run once.
+    lo_all, hi_all = vals.agg(F.min("__v")).scalar(), vals.agg(F.max("__v")).scalar()
+    width = (hi_all - lo_all) / bins
+    binned = vals.select(
+        F.when(hi_all == lo_all, F.lit(0))
+        .otherwise(F.least(F.floor((F.col("__v") - lo_all) / width), F.lit(bins - 1)))
         .cast("int").alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
-    frame = frame.where((F.col("__max") != F.col("__min")) | (F.col("bin") == 0))
+    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    frame = frame.where(lo_all.isNotNull() & ((hi_all != lo_all) | (F.col("bin") == 0)))
     out = frame.join(counts, "bin", "left")
-    lo = F.col("__min") + F.col("bin") * width
-    hi = F.when(F.col("__max") == F.col("__min"), F.col("__min")).otherwise(F.col("__min") + (F.col("bin") + 1) * width)
+    lo = lo_all + F.col("bin") * width
+    hi = F.when(hi_all == lo_all, lo_all).otherwise(lo_all + (F.col("bin") + 1) * width)
     return out.select(
         "bin", lo.alias("lo"), hi.alias("hi"), F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )

@@ -12,6 +12,8 @@ from riskframe.functions.columns import safe_ratio
 from riskframe.operators import profiling
 from riskframe.operators.metrics import roc_auc as auc_by
 from riskframe.operators.ordering import exact_quantiles, with_count_less
+from riskframe.session import run_folder
+from riskframe.sources import layers
 from riskframe.sources.schemas import CATEGORICAL_COLUMNS
 from riskframe.sources.tables import Tables
 
@@ -63,11 +65,10 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_class_weight(df: DataFrame, label: str, out: str = "weight") -> DataFrame:
     """Add ``out`` so that both classes weigh the same in total (1.0 if no positives)."""
-    counts = df.agg(
-        F.count_if(F.col(label) == 0).alias("__n0"), F.count_if(F.col(label) == 1).alias("__n1"))
-    w = F.when((F.col(label) == 1) & (F.col("__n1") > 0), F.col("__n0") / F.col("__n1")).otherwise(F.lit(1.0))
-    # A one-row side.
-    return df.crossJoin(F.broadcast(counts)).withColumn(out, w.cast("double")).drop("__n0", "__n1")
+    n0 = df.agg(F.count_if(F.col(label) == 0)).scalar()
+    n1 = df.agg(F.count_if(F.col(label) == 1)).scalar()
+    w = F.when((F.col(label) == 1) & (n1 > 0), n0 / n1).otherwise(F.lit(1.0))
+    return df.withColumn(out, w.cast("double"))
 
 
 CLASS_WEIGHTS_SQL = """
@@ -96,18 +97,16 @@ def scale_features(spark: SparkSession, data_dir: str, cols=tuple(SCALED_FEATURE
     """z-scores of applicant amounts and external scores with training-set mean and sd."""
     t = Tables(spark, data_dir)
     cols = list(cols)
-    stats = t.train.agg(*[F.avg(c).alias(f"__m_{c}") for c in cols],
-                        *[F.stddev_samp(c).alias(f"__s_{c}") for c in cols])
+    train = t.train
+    # Scalar subqueries over the training table, merged by Catalyst into one aggregation.
+    mean = {c: train.agg(F.avg(c)).scalar() for c in cols}
+    sd = {c: train.agg(F.stddev_samp(c)).scalar() for c in cols}
     apps = t.train.select(KEY, *cols).unionByName(t.test.select(KEY, *cols))
-    # The statistics are one row.
-    j = apps.crossJoin(F.broadcast(stats))
     z = [
-        F.struct(F.lit(c).alias("feature"),
-                 F.when(F.col(f"__s_{c}") > 0,
-                        (F.col(c) - F.col(f"__m_{c}")) / F.col(f"__s_{c}")).alias("z"))
+        F.struct(F.lit(c).alias("feature"), F.when(sd[c] > 0, (F.col(c) - mean[c]) / sd[c]).alias("z"))
         for c in cols
     ]
-    return j.select(KEY, F.explode(F.array(*z)).alias("__f")).select(KEY, "__f.feature", "__f.z")
+    return apps.select(KEY, F.explode(F.array(*z)).alias("__f")).select(KEY, "__f.feature", "__f.z")
 
 
 def _nan_null(c: str) -> str:
@@ -230,11 +229,8 @@ class InvalidApplications(ValueError):
     """Application rows break the key or label rules."""
 
 
-def validate_applications(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
-    """Application rows that repeat an id across both tables or carry a bad label.
-
-    With ``fail`` the run stops (raises) when any row is reported.
-    """
+def application_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application rows that repeat an id across both tables or carry a bad label."""
     t = Tables(spark, data_dir)
     apps = (t.train.select(F.lit("application_train").alias("table_name"), KEY, "TARGET")
             .unionByName(t.test.select(F.lit("application_test").alias("table_name"), KEY,
@@ -243,10 +239,24 @@ def validate_applications(spark: SparkSession, data_dir: str, fail: bool = False
     dup_rows = apps.join(repeated, KEY, "left_semi").select("table_name", KEY, F.lit("id_repeated").alias("rule"))
     bad = apps.where((F.col("table_name") == "application_train")
                      & (F.col("TARGET").isNull() | ~F.col("TARGET").isin(0, 1)))
-    out = dup_rows.unionByName(bad.select("table_name", KEY, F.lit("bad_target").alias("rule")))
-    if fail and out.limit(1).count() > 0:
-        raise InvalidApplications("application rows break the key or label rules")
-    return out
+    return dup_rows.unionByName(bad.select("table_name", KEY, F.lit("bad_target").alias("rule")))
+
+
+def validate_applications(spark: SparkSession, data_dir: str, root: str | None = None,
+                          fail: bool = True) -> DataFrame:
+    """Check the key and label rules of the application tables.
+
+    The report is written to ``<root>/quality/application_violations`` and
+    returned read back. With ``fail`` (the default) the run stops with
+    :class:`InvalidApplications` when the report has any row; the written
+    report then tells which rows broke which rule.
+    """
+    root = root or run_folder(spark, "layers")
+    path = layers.write_layer(application_violations(spark, data_dir), root, "quality", "application_violations")
+    report = spark.read.parquet(path)
+    if fail and report.limit(1).count() > 0:
+        raise InvalidApplications(f"application rows break the key or label rules; see {path}")
+    return report
 
 
 VALIDATE_APPLICATIONS_SQL = """

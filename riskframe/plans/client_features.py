@@ -7,6 +7,8 @@ tables, whose keys are unique, so no join here sees a skewed key.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,9 +117,23 @@ def decile_edges(values: DataFrame, column: str, n_bins: int = 10, approx_accura
     return sorted(set(edges))
 
 
+def fixed_text(x: float, decimals: int = 3) -> str:
+    """``x`` written with exactly ``decimals`` places, rounded half away from zero.
+
+    The edge is first read to 12 significant digits, so a mean that stands
+    for the decimal 15633.8465 rounds the same way whichever last bit the
+    summation order left in it.
+    """
+    with decimal.localcontext() as ctx:
+        ctx.prec = 80
+        d = decimal.Decimal(f"{x:.12g}").quantize(decimal.Decimal(1).scaleb(-decimals),
+                                                   rounding=decimal.ROUND_HALF_UP)
+    return f"{d:f}"
+
+
 def interval_label(lo: float, hi: float, decimals: int = 3) -> str:
-    """``(lo, hi]`` with both edges rounded to ``decimals`` places from their exact binary values."""
-    return f"({lo:.{decimals}f}, {hi:.{decimals}f}]"
+    """``(lo, hi]`` with both edges written with ``decimals`` places."""
+    return f"({fixed_text(lo, decimals)}, {fixed_text(hi, decimals)}]"
 
 
 def bin_frame(spark: SparkSession, edges: list[float]) -> DataFrame:
@@ -196,8 +212,8 @@ bins AS (SELECT a.i AS bin, a.e AS lo, b.e AS hi FROM e a JOIN e b ON b.i = a.i
          UNION ALL SELECT 0, e, e FROM e WHERE (SELECT count(*) FROM e) = 1)"""
 
 DEFAULT_RATE_BY_ANNUITY_DECILE_SQL = "WITH " + CLIENT_FEATURES_SQL + _DECILE_EDGES_SQL + """
-SELECT bin, lo, hi, '(' || CAST(CAST(lo AS DECIMAL(38, 3)) AS VARCHAR) || ', '
-                        || CAST(CAST(hi AS DECIMAL(38, 3)) AS VARCHAR) || ']' AS label,
+SELECT bin, lo, hi, '(' || CAST(CAST(round(lo, 9) AS DECIMAL(38, 3)) AS VARCHAR) || ', '
+                        || CAST(CAST(round(hi, 9) AS DECIMAL(38, 3)) AS VARCHAR) || ']' AS label,
        count(v.TARGET) AS n, avg(v.TARGET) AS default_rate
 FROM bins LEFT JOIN v ON (v.x > bins.lo OR (bins.bin = 0 AND v.x = bins.lo)) AND v.x <= bins.hi
 GROUP BY bin, lo, hi ORDER BY bin"""
@@ -205,8 +221,8 @@ GROUP BY bin, lo, hi ORDER BY bin"""
 ANNUITY_DECILES_SQL = "WITH " + CLIENT_FEATURES_SQL + _DECILE_EDGES_SQL + """
 SELECT f.SK_ID_CURR, f.avg_annuity_prev, bins.bin, bins.lo, bins.hi,
        CASE WHEN bins.bin IS NOT NULL THEN
-         '(' || CAST(CAST(bins.lo AS DECIMAL(38, 3)) AS VARCHAR) || ', '
-             || CAST(CAST(bins.hi AS DECIMAL(38, 3)) AS VARCHAR) || ']' END AS label
+         '(' || CAST(CAST(round(bins.lo, 9) AS DECIMAL(38, 3)) AS VARCHAR) || ', '
+             || CAST(CAST(round(bins.hi, 9) AS DECIMAL(38, 3)) AS VARCHAR) || ']' END AS label
 FROM features f LEFT JOIN bins
   ON (f.avg_annuity_prev > bins.lo OR (bins.bin = 0 AND f.avg_annuity_prev = bins.lo))
      AND f.avg_annuity_prev <= bins.hi

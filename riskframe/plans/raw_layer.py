@@ -90,9 +90,10 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, root: str | None = None) -
         path = csv.write_csv(df, f"{root}/{name}")
         back = csv.read_csv(spark, path, RAW_TABLES[name])
         src = nan_as_null(df)
-        n_rows = back.agg(F.count(F.lit(1)).alias("n_rows"))
-        missing = src.exceptAll(back).agg(F.count(F.lit(1)).alias("n_mismatched"))
-        parts.append(n_rows.crossJoin(missing).select(F.lit(name).alias("table_name"), "n_rows", "n_mismatched"))
+        n_rows = back.agg(F.count(F.lit(1))).scalar()
+        missing = src.exceptAll(back).agg(F.count(F.lit(1))).scalar()
+        parts.append(spark.range(1).select(F.lit(name).alias("table_name"), n_rows.alias("n_rows"),
+                                           missing.alias("n_mismatched")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -44,9 +44,8 @@ def top_k_by_risk(scored: DataFrame, k: int = 100, pd: str = "pd", out: str = "r
     k values, so that table is small by construction and broadcast.
     """
     top = scored.select(pd).orderBy(F.desc(pd)).limit(k)
-    cut = top.agg(F.min(pd).alias("__cut"))
-    # One row.
-    kept = scored.crossJoin(F.broadcast(cut)).where(F.col(pd) >= F.col("__cut")).drop("__cut")
+    cut = top.agg(F.min(pd)).scalar()
+    kept = scored.where(F.col(pd) >= cut)
     counts = kept.groupBy(pd).agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy(F.desc(pd)).rowsBetween(Window.unboundedPreceding, -1)
     # At most k distinct values.

@@ -92,10 +92,9 @@ def stream_status_distribution(spark: SparkSession, data_dir: str, root: str | N
     root = root or run_folder(spark, "stream")
     store = run_status_counts(spark, stream_source(table_path(data_dir, "previous_application")), root)
     counts = store.current("NAME_CONTRACT_STATUS string, application_count bigint")
-    total = counts.agg(F.sum("application_count").alias("__t"))
-    # One row.
-    return counts.crossJoin(F.broadcast(total)).select(
-        "NAME_CONTRACT_STATUS", "application_count", percent("application_count", "__t").alias("percentage"))
+    total = counts.agg(F.sum("application_count")).scalar()
+    return counts.select(
+        "NAME_CONTRACT_STATUS", "application_count", percent("application_count", total).alias("percentage"))
 
 
 # ---------------------------------------------------------------- landing monitor

@@ -82,9 +82,9 @@ def run_upserts(spark: SparkSession, history: DataFrame, root: str, interval_sec
         deltas = client_deltas(rows.where(F.col("__batch") == b))
         old = store.rows_of(deltas, STATE_SCHEMA, before=seq) if seq > 0 else spark.createDataFrame([], STATE_SCHEMA)
         merged = merge(old, deltas)
-        batch_mark = deltas.agg(F.max("d_ts").alias("__m"))
-        # One row: the batch's high-water mark, stored with every merged row.
-        store.write(merged.crossJoin(F.broadcast(batch_mark)).withColumnRenamed("__m", "batch_mark"), seq)
+        # The batch's high-water mark is stored with every merged row.
+        batch_mark = deltas.agg(F.max("d_ts")).scalar()
+        store.write(merged.withColumn("batch_mark", batch_mark), seq)
         seq += 1
     return store
 

@@ -145,3 +145,19 @@ def test_deciles_with_ties_and_constant(spark, tables):
     const = tables(previous_application=[dict(p, AMT_ANNUITY=5.0) for p in prev], application_train=train)
     report = client_features.default_rate_by_annuity_decile(spark, const).collect()
     assert [(r.bin, r.lo, r.hi, r.n) for r in report] == [(0, 5.0, 5.0, len(values))]
+
+
+def test_validate_applications_fails_on_violations(spark, tables):
+    from riskframe.plans import applicants
+
+    clean = tables(application_train=APPLICANTS, application_test=[{"SK_ID_CURR": 6}])
+    assert applicants.validate_applications(spark, clean).count() == 0
+    # Made-up violations: an id in both tables and a label of 2.
+    bad = tables(application_train=APPLICANTS + [{"SK_ID_CURR": 7, "TARGET": 2}],
+                 application_test=[{"SK_ID_CURR": 1}])
+    got = sorted((r.table_name, r.SK_ID_CURR, r.rule)
+                 for r in applicants.application_violations(spark, bad).collect())
+    assert got == [("application_test", 1, "id_repeated"), ("application_train", 1, "id_repeated"),
+                   ("application_train", 7, "bad_target")]
+    with pytest.raises(applicants.InvalidApplications):
+        applicants.validate_applications(spark, bad)
