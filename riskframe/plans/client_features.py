@@ -41,13 +41,17 @@ def client_features(spark: SparkSession, data_dir: str, applicants: DataFrame |
 def build_client_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Attach refusal count and mean annuity from cleaned history to every applicant.
 
-    Writes the features layer (``features/application_train`` and
-    ``features/application_test``: all application columns plus the two
-    features) and returns one row per applicant read back from it.
+    Writes the features layer (``features/client_history_features``, and
+    ``features/application_train`` and ``features/application_test``: all
+    application columns plus the two features) and returns one row per
+    applicant read back from it.
     """
     t = Tables(spark, data_dir)
-    feats = _clean_features(t)
     root = root or run_folder(spark, "layers")
+    # One pass over the history: the per-client table is written once and
+    # attached to both application tables from the layer.
+    feats_path = layers.write_layer(_clean_features(t), root, "features", "client_history_features")
+    feats = spark.read.parquet(feats_path)
     fill = {"n_prev_refusals": 0}
     train_path = layers.write_layer(features.attach(t.train, feats, fill), root, "features", "application_train")
     test_path = layers.write_layer(features.attach(t.test, feats, fill), root, "features", "application_test")
