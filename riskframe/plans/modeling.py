@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -235,24 +236,36 @@ def cross_validation(spark: SparkSession, data_dir: str, k: int = 5, params: Boo
     return _cv(spark, data_dir, k, params).select("fold", "n_val", "val_auc")
 
 
-def _cv(spark: SparkSession, data_dir: str, k: int, params: BoostingParams) -> DataFrame:
+def _cv(spark: SparkSession, data_dir: str, k: int, params: BoostingParams, parallelism: int = 5) -> DataFrame:
     feats = applicant_features(spark, data_dir, "application_train")
     folded = stratified_folds(feats, LABEL, KEY, k=k, seed=42)
     path = layers.write_layer(folded, run_folder(spark, "cv-input"), "features", "folds")
     data = spark.read.parquet(path)
-    rows = []
-    for f in range(1, k + 1):
+
+    def one_fold(f: int):
         train = data.where(F.col("fold") != f)
         val = data.where(F.col("fold") == f)
         spec = boosting.infer_spec(train, NOT_INPUTS)
         model = boosting.fit(train, spec, params, LABEL)
         pred = boosting.predict(model, val, [KEY, LABEL])
         res = roc_auc(pred, LABEL, "pd").collect()
-        n_val = res[0]["n"] if res else 0
-        rows.append((f, n_val, res[0]["auc"] if res else None))
+        return (f, res[0]["n"] if res else 0, res[0]["auc"] if res else None)
+
+    rows = in_parallel(one_fold, range(1, k + 1), parallelism)
     return spark.createDataFrame(rows, "fold int, n_val bigint, val_auc double")
 
 
+def in_parallel(fn, items, parallelism: int) -> list:
+    """``[fn(x) for x in items]`` with up to ``parallelism`` fits submitted as
+    concurrent Spark jobs (each fit is a chain of small jobs, so independent
+    fits share the cluster instead of queueing)."""
+    items = list(items)
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str, n_candidates: int = 4, k: int = 3,
                           rounds: int = 50, seed: int = 7) -> DataFrame:
     """Random search over tree depth, row subsampling and column subsampling by k-fold AUC.
@@ -292,10 +305,11 @@ def averaging_ensemble(spark: SparkSession, data_dir: str, members=ENSEMBLE_MEMB
     Columns: SK_ID_CURR, pd (the mean) and one probability per member.
     """
     test = applicant_features(spark, data_dir, "application_test")
+    model_input(spark, data_dir)
+    fitted = in_parallel(lambda p: train_model(spark, data_dir, p), members, len(members))
     scored = None
     names = []
-    for i, p in enumerate(members):
-        tr = train_model(spark, data_dir, p)
+    for i, tr in enumerate(fitted):
         name = f"pd_{i + 1}"
         names.append(name)
         s = boosting.predict(tr.model, test, [KEY], out=name)
