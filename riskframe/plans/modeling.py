@@ -236,11 +236,21 @@ def cross_validation(spark: SparkSession, data_dir: str, k: int = 5, params: Boo
     return _cv(spark, data_dir, k, params).select("fold", "n_val", "val_auc")
 
 
+def fold_input(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+    """Labelled training applicants with features and a stratified ``fold`` in 1..k.
+
+    Written once per data folder, k and session under the checkpoint folder.
+    """
+    key = _session_key(spark, data_dir) + ("folds", k)
+    if key not in _INPUTS:
+        feats = applicant_features(spark, data_dir, "application_train")
+        folded = stratified_folds(feats, LABEL, KEY, k=k, seed=42)
+        _INPUTS[key] = layers.write_layer(folded, run_folder(spark, "cv-input"), "features", "folds")
+    return spark.read.parquet(_INPUTS[key])
+
+
 def _cv(spark: SparkSession, data_dir: str, k: int, params: BoostingParams, parallelism: int = 5) -> DataFrame:
-    feats = applicant_features(spark, data_dir, "application_train")
-    folded = stratified_folds(feats, LABEL, KEY, k=k, seed=42)
-    path = layers.write_layer(folded, run_folder(spark, "cv-input"), "features", "folds")
-    data = spark.read.parquet(path)
+    data = fold_input(spark, data_dir, k)
 
     def one_fold(f: int):
         train = data.where(F.col("fold") != f)
@@ -274,18 +284,25 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n_candidates: int
     rank (1 = best mean AUC).
     """
     rng = random.Random(seed)
-    rows = []
-    for i in range(n_candidates):
-        p = DEFAULT.with_(
+    candidates = [
+        DEFAULT.with_(
             rounds=rounds,
             depth=rng.choice([3, 4, 5, 6, 7, 8]),
             subsample=round(rng.uniform(0.5, 1.0), 2),
             feature_subset=rng.choice(["all", "sqrt", "0.5", "0.8"]),
         )
+        for _ in range(n_candidates)
+    ]
+    fold_input(spark, data_dir, k)
+
+    def evaluate(item):
+        i, p = item
         folds = _cv(spark, data_dir, k, p).collect()
         aucs = [r["val_auc"] for r in folds if r["val_auc"] is not None]
         mean = sum(aucs) / len(aucs) if aucs else None
-        rows.append((i + 1, p.depth, p.subsample, p.feature_subset, p.rounds, mean, min(aucs) if aucs else None))
+        return (i + 1, p.depth, p.subsample, p.feature_subset, p.rounds, mean, min(aucs) if aucs else None)
+
+    rows = in_parallel(evaluate, list(enumerate(candidates)), n_candidates)
     ranked = sorted(rows, key=lambda r: (-(r[5] if r[5] is not None else -1.0), r[0]))
     out = [r + (pos + 1,) for pos, r in enumerate(ranked)]
     return spark.createDataFrame(out, "candidate int, max_depth int, subsampling_rate double, "

@@ -88,3 +88,12 @@ def test_score_is_independent_of_other_rows(spark, sf001, trained):
 def test_default_model_auc_law_at_scale(spark, data_root):
     r = modeling.train_default_model(spark, f"{data_root}/sf0.1").first()
     assert r.val_auc >= 0.70
+
+
+def test_cross_validation_folds(spark, sf001, trained):
+    rows = modeling.cross_validation(spark, sf001).collect()
+    assert [r.fold for r in rows] == [1, 2, 3, 4, 5]
+    sizes = [r.n_val for r in rows]
+    assert sum(sizes) == trained.n_train + trained.n_val
+    assert max(sizes) - min(sizes) <= 2
+    assert all(0.0 <= r.val_auc <= 1.0 for r in rows)
