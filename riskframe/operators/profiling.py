@@ -162,29 +162,27 @@ def string_columns(df: DataFrame) -> list[str]:
 def distinct_counts(tables: dict[str, DataFrame], approx_rsd: float | None = None) -> DataFrame:
     """One row per string column of each table: distinct non-NULL values.
 
-    Exact counts use one pass per table: the string columns are unpivoted to
-    (column_name, value) pairs and de-duplicated by one shuffle, so no single
-    task holds a column's distinct set. With ``approx_rsd`` a HyperLogLog++
-    sketch per column is used instead (one aggregation, no shuffle of values).
+    The string columns are unpivoted to (column_name, value) pairs. Exact
+    counts de-duplicate the pairs with one shuffle (partial aggregation first),
+    so no single task holds a column's distinct set. With ``approx_rsd`` each
+    column gets one HyperLogLog++ sketch (relative standard deviation
+    ``approx_rsd``) merged across partitions: only sketches move, never values.
     """
     parts = []
     for name, df in tables.items():
         cols = string_columns(df)
         if not cols:
             continue
+        long = df.select(*cols).unpivot([], cols, "column_name", "value")
         if approx_rsd is not None:
-            agg = df.agg(*[F.approx_count_distinct(c, approx_rsd).alias(c) for c in cols])
-            long = agg.unpivot([], cols, "column_name", "n_distinct")
-            parts.append(long.select(F.lit(name).alias("table_name"), "column_name",
-                                     F.col("n_distinct").cast("long").alias("n_distinct")))
+            counted = long.groupBy("column_name").agg(F.approx_count_distinct("value", approx_rsd).alias("n_distinct"))
         else:
-            long = df.select(*cols).unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
-            pairs = long.distinct()
+            pairs = long.where(F.col("value").isNotNull()).distinct()
             counted = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-            names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-            full = names.join(counted, "column_name", "left")
-            parts.append(full.select(F.lit(name).alias("table_name"), "column_name",
-                                     F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct")))
+        names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+        full = names.join(counted, "column_name", "left")
+        parts.append(full.select(F.lit(name).alias("table_name"), "column_name",
+                                 F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct")))
     return _union_all(parts)
 
 

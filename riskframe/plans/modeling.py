@@ -205,7 +205,7 @@ def rank_scored_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping_model(spark: SparkSession, data_dir: str, root: str | None = None, rate: float = 0.05,
-                         max_rounds: int = 1000, patience: int = 50, first_budget: int = 200) -> DataFrame:
+                         max_rounds: int = 1000, patience: int = 50, first_budget: int = 100) -> DataFrame:
     """Boosted trees at a slower rate, stopped once validation AUC stalls for ``patience`` rounds.
 
     MLlib cannot resume training, so the round budget doubles until the best
