@@ -31,7 +31,7 @@ def history_drift_by_month(spark: SparkSession, data_dir: str, floor: float = 0.
     bins = [MISSING_BIN] + list(range(n_bins))
     binned = (assign_bins(prev, "AMT_ANNUITY", edges) if edges else prev.withColumn("bin", F.lit(None).cast("int")))
     binned = binned.withColumn("bin", F.coalesce(F.col("bin"), F.lit(MISSING_BIN)))
-    # Reference shares over the whole history: one small aggregation, at most 11 numbers.
+    # Baseline shares over the whole history: one small aggregation, at most 12 numbers.
     totals = binned.agg(F.count(F.lit(1)).alias("n"),
                         *[count_where(F.col("bin") == b).alias(f"b{i}") for i, b in enumerate(bins)]).first()
     n_all = totals["n"]

@@ -47,10 +47,13 @@ class KeyedStore:
             return None
         return df.select(F.max(COMMIT).alias("m")).first()["m"]
 
-    def current(self, schema: str | None = None, before: int | None = None) -> DataFrame:
+    def current(self, schema: str | None = None, before: int | None = None,
+                only: DataFrame | None = None) -> DataFrame:
         """The latest row of every key (keys compare NULL equal to NULL).
 
-        With ``before``, only commits numbered below it are read.
+        With ``before``, only commits numbered below it are read; with
+        ``only``, only the keys it holds are resolved (their versions are
+        selected by a semi-join before any shuffle).
         """
         df = self._all()
         if df is not None and before is not None:
@@ -59,6 +62,8 @@ class KeyedStore:
             if schema is None:
                 raise ValueError(f"empty store at {self.root}")
             return self.spark.createDataFrame([], schema)
+        if only is not None:
+            df = df.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
         values = [c for c in df.columns if c not in self.keys and c != COMMIT]
         latest = df.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col(COMMIT)).alias("__row"))
@@ -66,5 +71,4 @@ class KeyedStore:
 
     def rows_of(self, keys_df: DataFrame, schema: str | None = None, before: int | None = None) -> DataFrame:
         """Current rows (from commits below ``before``) of the keys in ``keys_df`` only."""
-        cur = self.current(schema, before)
-        return cur.join(keys_df.select(*self.keys).distinct(), self.keys, "left_semi")
+        return self.current(schema, before, only=keys_df)
