@@ -37,16 +37,6 @@ def count_where(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False))).cast("long")
 
 
-def bin_label(lo, hi, scale: int = 3) -> Column:
-    """The interval ``(lo, hi]`` with both edges written with ``scale`` decimals."""
-    return F.concat(F.lit("("), fixed_decimals(lo, scale), F.lit(", "), fixed_decimals(hi, scale), F.lit("]"))
-
-
-def fixed_decimals(c, scale: int = 3) -> Column:
-    """A number written with exactly ``scale`` decimals and no grouping separators."""
-    return col(c).cast(f"decimal(38,{scale})").cast("string")
-
-
 def standin_pd(ext_source_2="EXT_SOURCE_2") -> Column:
     """A model-free probability of default in [0, 0.4] with many ties.
 

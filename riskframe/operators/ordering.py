@@ -278,13 +278,3 @@ def quantile_value(df: DataFrame, value: str, q: float) -> tuple[int, float | No
     if not rows:
         return 0, None
     return rows[0]["n"], rows[0]["value"]
-
-
-def quantile_edges(df: DataFrame, value: str, qs: Sequence[float], by=()) -> DataFrame:
-    """Per group, the array of exact quantiles of ``value`` in the order of ``qs``."""
-    by = _as_list(by)
-    long = exact_quantiles(df, value, qs, by)
-    return long.groupBy(*by).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("q", "value"))), lambda s: s["value"]).alias("edges"),
-        F.first("n").alias("n"),
-    )
