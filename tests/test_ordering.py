@@ -71,3 +71,27 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "g string, v double")
     assert O.exact_quantiles(df, "v", [0.5]).collect() == []
     assert O.rank_desc(df, "v", out="r").collect() == []
+
+
+def test_hot_group_spreads_over_buckets(spark):
+    """600k rows, one group holding 80% of them and a third of it on one value:
+    the default bucket size cuts that group into several window partitions, and
+    the ranks equal a plain per-group window's."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    n = 600_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 5 == 0, F.lit("cold")).otherwise(F.lit("hot")).alias("g"),
+        F.when(F.col("id") % 3 == 0, F.lit(7.0)).otherwise((F.col("id") * 7919 % 100_003).cast("double")).alias("v"),
+        F.col("id"),
+    )
+    ranked = O.rank_desc(df, "v", by=["g"], out="r")
+    plain = df.withColumn("r2", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v"))))
+    bad = ranked.join(plain, "id").where(F.col("r") != F.col("r2")).count()
+    assert bad == 0
+    positions = O.row_positions(df, "v", by=["g"], tiebreak=["id"], out="p")
+    check = positions.groupBy("g").agg(F.count("*").alias("n"), F.countDistinct("p").alias("d"),
+                                       F.max("p").alias("m")).collect()
+    for r in check:
+        assert r.n == r.d == r.m + 1
