@@ -47,6 +47,19 @@ def history_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
+COMPACT_EVERY = 8
+
+
+def upsert_batches(store: KeyedStore):
+    """A foreachBatch handler committing each micro-batch's changed keys to ``store``
+    (compacted every ``COMPACT_EVERY`` micro-batches)."""
+    def handle(df: DataFrame, batch_id: int) -> None:
+        store.write(df, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            store.compact()
+    return handle
+
+
 def _run(stream: DataFrame, root: str, handle, output_mode: str = "update", name: str = "q") -> None:
     q = (stream.writeStream.outputMode(output_mode)
          .option("checkpointLocation", f"{root}/checkpoint/{name}")
@@ -66,7 +79,7 @@ def run_refusal_counts(spark: SparkSession, source: str, root: str, files_per_ba
     counts = (history_stream(spark, source, files_per_batch)
               .where(F.col("NAME_CONTRACT_STATUS") == "Refused")
               .groupBy(KEY).agg(F.count(F.lit(1)).alias("n_prev_refusals")))
-    _run(counts, root, lambda df, batch_id: store.write(df, batch_id), name="refusal_counts")
+    _run(counts, root, upsert_batches(store), name="refusal_counts")
     return store
 
 
@@ -84,7 +97,7 @@ def run_status_counts(spark: SparkSession, source: str, root: str, files_per_bat
     store = KeyedStore(spark, f"{root}/status_counts", ["NAME_CONTRACT_STATUS"])
     counts = (history_stream(spark, source, files_per_batch)
               .groupBy("NAME_CONTRACT_STATUS").agg(F.count(F.lit(1)).alias("application_count")))
-    _run(counts, root, lambda df, batch_id: store.write(df, batch_id), name="status_counts")
+    _run(counts, root, upsert_batches(store), name="status_counts")
     return store
 
 
@@ -113,7 +126,7 @@ def run_landing_monitor(spark: SparkSession, source: str, root: str, files_per_b
              .agg(F.count(F.lit(1)).alias("n_rows"),
                   count_where(F.col("NAME_CONTRACT_STATUS") == "Refused").alias("n_refused"),
                   count_where(a.isNull() | F.isnan(a)).alias("n_missing_annuity")))
-    _run(daily, root, lambda df, batch_id: store.write(df, batch_id), name="landing_days")
+    _run(daily, root, upsert_batches(store), name="landing_days")
     return store
 
 
@@ -212,6 +225,8 @@ class ClientFeatureStream:
             KEY, F.coalesce(F.col("n_prev_refusals"), F.lit(0)).cast("long").alias("n_prev_refusals"),
             "avg_annuity_prev")
         self.features.write(changed, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.features.compact()
         self.caps.write(self.spark.createDataFrame([("history", cap)], "scope string, cap double"), batch_id)
 
     def run(self, source: str, files_per_batch: int | None = None) -> None:

@@ -68,7 +68,8 @@ def high_water_mark(store: KeyedStore):
     return last, mark
 
 
-def run_upserts(spark: SparkSession, history: DataFrame, root: str, interval_seconds: int = 30 * 86400) -> KeyedStore:
+def run_upserts(spark: SparkSession, history: DataFrame, root: str, interval_seconds: int = 30 * 86400,
+                compact_every: int = 8) -> KeyedStore:
     """Merge every row landed after the stored high-water mark, batch by batch in landing order."""
     store = KeyedStore(spark, f"{root}/client_history_features", [KEY])
     last, mark = high_water_mark(store)
@@ -85,6 +86,8 @@ def run_upserts(spark: SparkSession, history: DataFrame, root: str, interval_sec
         # The batch's high-water mark is stored with every merged row.
         batch_mark = deltas.agg(F.max("d_ts")).scalar()
         store.write(merged.withColumn("batch_mark", batch_mark), seq)
+        if compact_every and (seq + 1) % compact_every == 0:
+            store.compact()
         seq += 1
     return store
 

@@ -20,12 +20,19 @@ COMMIT = "commit"
 
 
 class KeyedStore:
-    """Upsert-by-key table under ``root`` with key columns ``keys``."""
+    """Upsert-by-key table under ``root`` with key columns ``keys``.
+
+    :meth:`compact` writes the current table as a snapshot beside the commits
+    (``<root>.snapshots/commit=<n>``); reads then start from the latest
+    snapshot and only scan newer commits (partition pruning skips the rest).
+    Commits are never rewritten or removed.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.snapshots = f"{self.root}.snapshots"
 
     def commit_path(self, commit: int) -> str:
         return f"{self.root}/{COMMIT}={commit}"
@@ -58,6 +65,10 @@ class KeyedStore:
         df = self._all()
         if df is not None and before is not None:
             df = df.where(F.col(COMMIT) < before)
+        snap = self._latest_snapshot(before)
+        if df is not None and snap is not None:
+            base = self.spark.read.parquet(f"{self.snapshots}/{COMMIT}={snap}").withColumn(COMMIT, F.lit(snap))
+            df = df.where(F.col(COMMIT) > snap).unionByName(base)
         if df is None:
             if schema is None:
                 raise ValueError(f"empty store at {self.root}")
@@ -69,6 +80,24 @@ class KeyedStore:
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col(COMMIT)).alias("__row"))
         return latest.select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values])
 
+    def _latest_snapshot(self, before: int | None = None) -> int | None:
+        try:
+            df = self.spark.read.option("basePath", self.snapshots).parquet(self.snapshots)
+        except AnalysisException:
+            return None
+        if before is not None:
+            df = df.where(F.col(COMMIT) < before)
+        return df.select(F.max(COMMIT).alias("m")).first()["m"]
+
+    def compact(self) -> int | None:
+        """Snapshot the current table at the last commit (idempotent); returns that commit."""
+        last = self.last_commit()
+        if last is None:
+            return None
+        current = self.current(before=last + 1)
+        current.write.mode("overwrite").parquet(f"{self.snapshots}/{COMMIT}={last}")
+        return last
+
     def rows_of(self, keys_df: DataFrame, schema: str | None = None, before: int | None = None) -> DataFrame:
         """Current rows (from commits below ``before``) of the keys in ``keys_df`` only."""
         return self.current(schema, before, only=keys_df)

@@ -128,3 +128,14 @@ def test_incremental_redo_of_interrupted_batch(spark, sf001, tmp_path):
     again = I.run_upserts(spark, prev, str(crashed), 30 * 86400)
     assert again.last_commit() == last
     assert as_map(I.current_features(again), "SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev") == want
+
+
+def test_compacted_store_reads_the_same(spark, sf001, tmp_path):
+    from riskframe.sources.tables import Tables
+
+    prev = Tables(spark, sf001).prev
+    plain = I.run_upserts(spark, prev, str(tmp_path / "p"), 7 * 86400, compact_every=0)
+    compacted = I.run_upserts(spark, prev, str(tmp_path / "c"), 7 * 86400, compact_every=3)
+    assert compacted._latest_snapshot() is not None
+    cols = ("SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev", "last_load_ts")
+    close(as_map(I.current_features(plain), *cols), as_map(I.current_features(compacted), *cols))
