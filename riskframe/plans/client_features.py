@@ -102,8 +102,16 @@ FROM features WHERE is_train GROUP BY n_prev_refusals HAVING count(TARGET) > 0 O
 # ---------------------------------------------------------------- deciles
 
 def _train_annuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training applicants with TARGET and both features, written once and read back.
+
+    The decile jobs pass over this small per-applicant table several times
+    (edges, positions, report); reading it from the run folder keeps the
+    history aggregation behind it to a single pass.
+    """
     t = Tables(spark, data_dir)
-    return client_features(spark, data_dir, t.train.select(KEY, F.lit(True).alias("is_train"), "TARGET"))
+    feats = client_features(spark, data_dir, t.train.select(KEY, F.lit(True).alias("is_train"), "TARGET"))
+    path = layers.write_layer(feats, run_folder(spark, "deciles"), "features", "train_annuity")
+    return spark.read.parquet(path)
 
 
 def decile_edges(values: DataFrame, column: str, n_bins: int = 10, approx_accuracy: int | None = None) -> list[float]:
