@@ -18,3 +18,14 @@ def test_early_stopping_model(spark, data_root, tmp_path):
     assert r.val_auc >= 0.70
     assert r.n_rounds_run == min(r.best_round + 50, 1000)
     assert (tmp_path / "models" / "early_stopped_model").exists()
+
+
+def test_cross_validation_fold_aucs(spark, data_root):
+    rows = modeling.cross_validation(spark, f"{data_root}/sf0.1").collect()
+    assert len(rows) == 5 and all(r.val_auc >= 0.65 for r in rows)
+
+
+def test_external_score_among_top_importances(spark, data_root):
+    rows = modeling.feature_importance(spark, f"{data_root}/sf0.1").collect()
+    top5 = {r.feature for r in rows if r.rank <= 5}
+    assert any(f.startswith("EXT_SOURCE") for f in top5)
