@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import exact_dedup, packing, quality, token_files, toxicity, vector_search
+from riskframe.llm import chat, exact_dedup, mixing, packing, quality, token_files, toxicity, vector_search
 from riskframe.llm.tokens import tokenizer_json
 from riskframe.llm.work import documents, held_out, written
 from riskframe.session import run_folder
@@ -64,3 +64,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all embeddings for every hundredth one."""
     vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
     return vector_search.top_k(vectors, F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def conversation_digests(rows: DataFrame) -> DataFrame:
+    """Format conversations, write the training sequences and digest what they give back."""
+    restored = chat.restore_conversations(written(chat.format_conversations(rows), "chat-sequences"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = F.array_join(F.transform("turns", lambda t: t["in_loss"]), "")
+    return restored.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.char_length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a temperature mix of all sources holds, how often and in which block."""
+    return mixing.mix_sources(documents(spark, data_dir)).select("doc_id", "source", "epoch", "block", "draw")
