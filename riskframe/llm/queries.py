@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import chat, exact_dedup, mixing, packing, quality, token_files, toxicity, vector_search
+from riskframe.llm import chat, exact_dedup, jaccard_join, mixing, packing, quality, token_files, toxicity, vector_search
 from riskframe.llm.tokens import tokenizer_json
 from riskframe.llm.work import documents, held_out, written
 from riskframe.session import run_folder
@@ -79,3 +79,8 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a temperature mix of all sources holds, how often and in which block."""
     return mixing.mix_sources(documents(spark, data_dir)).select("doc_id", "source", "epoch", "block", "draw")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the smallest one reachable through texts of at least 80 % common shingles."""
+    return jaccard_join.similar_groups(documents(spark, data_dir), percent=80)
