@@ -13,7 +13,7 @@ import os
 from array import array
 
 #: Cached pieces per Python worker; at the limit the cache starts anew.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 250_000
 #: Longer pieces are encoded but not kept, so the cache stays small.
 CACHE_LENGTH = 64
 

@@ -34,21 +34,17 @@ TRAINING_TEXTS = 12_000
 BITS = 20
 #: FTRL-proximal: learning rate, smoothing, L1 and L2 penalties, passes over the sample.
 ALPHA, BETA, L1, L2, EPOCHS = 3.0, 1.0, 5.0, 0.1, 6
-#: Texts whose features are held at a time, and cached word hashes per Python worker.
-SLICE, CACHE_WORDS = 256, 1_000_000
+#: Texts whose features are held at a time.
+SLICE = 256
 
 _words = re.compile(r"\w+").findall
-_hashes: dict[str, int] = {}
 
 
 def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed features of all texts in a row, and the text each belongs to; repeats included."""
-    if len(_hashes) > CACHE_WORDS:
-        _hashes.clear()
     words = [_words(t.lower()) for t in texts]
-    for w in set(chain.from_iterable(words)).difference(_hashes):
-        _hashes[w] = zlib.crc32(w.encode("utf-8", "replace"))
-    flat = np.fromiter(map(_hashes.__getitem__, chain.from_iterable(words)), np.uint32).astype(np.uint64)
+    hashes = {w: zlib.crc32(w.encode("utf-8", "replace")) for w in set(chain.from_iterable(words))}
+    flat = np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.uint32).astype(np.uint64)
     text = np.repeat(np.arange(len(texts)), [len(w) for w in words])
     found, owner = [flat], [text]
     for gap, salt in ((1, 0x9E3779B1), (2, 0x85EBCA77)):
