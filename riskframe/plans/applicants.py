@@ -291,7 +291,10 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     train = Tables(spark, data_dir).train
     long = train.select("TARGET", *[(-F.col(c)).alias(c) for c in EXT_SOURCES]).unpivot(
         ["TARGET"], EXT_SOURCES, "score_name", "score")
-    return auc_by(long, "TARGET", "score", by=["score_name"]).select("score_name", "n", "auc")
+    found = auc_by(long, "TARGET", "score", by=["score_name"])
+    # A score without values still gets its row.
+    names = spark.createDataFrame([(c,) for c in EXT_SOURCES], "score_name string")
+    return names.join(found, "score_name", "left").select("score_name", F.coalesce("n", F.lit(0)).alias("n"), "auc")
 
 
 def _pair_auc_sql(select_score: str, group: str) -> str:

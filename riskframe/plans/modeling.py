@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -29,6 +30,7 @@ from riskframe.plans.applicants import require_scoring_columns, with_class_weigh
 from riskframe.plans.client_features import _clean_features
 from riskframe.session import run_folder
 from riskframe.sources import csv, layers
+from riskframe.sources.files import table_state
 from riskframe.sources.tables import Tables, table_path
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
@@ -49,7 +51,9 @@ class Trained:
 
 
 def _session_key(spark: SparkSession, data_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
+    """Identifies what a model is fitted on; changed input files lead to a new fit."""
+    inputs = tuple(table_state(spark, table_path(data_dir, t)) for t in ("application_train", "previous_application"))
+    return (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir, inputs)
 
 
 def applicant_features(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -143,12 +147,23 @@ def validation_curve(spark: SparkSession, data_dir: str, params: BoostingParams
 
 
 def _curve(spark: SparkSession, tr: Trained, val: DataFrame) -> DataFrame:
-    long = boosting.staged_margins(tr.model, val, [KEY, LABEL])
-    curve = roc_auc(long, LABEL, "margin", by=["round"]).select("round", F.col("auc").alias("val_auc"))
-    n = len(boosting.booster(tr.model).trees)
-    # The full model's AUC is the one its probabilities give.
-    last = spark.createDataFrame([(n, tr.val_auc)], "round int, val_auc double")
-    return curve.where(F.col("round") < n).unionByName(last).orderBy("round")
+    # As in the model itself, a margin m becomes the probability 1 / (1 + exp(-2m)), so ties are the same.
+    long = boosting.staged_margins(tr.model, val, [KEY, LABEL]).withColumn("pd", 1 / (1 + F.exp(-2 * F.col("margin"))))
+    return roc_auc(long, LABEL, "pd", by=["round"]).select("round", F.col("auc").alias("val_auc")).orderBy("round")
+
+
+def first_stall(curve: Sequence[float | None], patience: int) -> tuple[int, bool]:
+    """(best round, whether training stops there): the first round not improved on for ``patience`` rounds.
+
+    ``curve`` holds the validation AUC of rounds 1, 2, ...; a missing value never improves.
+    """
+    best, best_round = float("-inf"), 1
+    for number, auc in enumerate(curve, 1):
+        if auc is not None and auc > best:
+            best, best_round = auc, number
+        elif number - best_round >= patience:
+            return best_round, True
+    return best_round, False
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +223,8 @@ def early_stopping_model(spark: SparkSession, data_dir: str, root: str | None =
                          max_rounds: int = 1000, patience: int = 50, first_budget: int = 100) -> DataFrame:
     """Boosted trees at a slower rate, stopped once validation AUC stalls for ``patience`` rounds.
 
-    MLlib cannot resume training, so the round budget doubles until the best
-    round is followed by ``patience`` rounds (or the cap is reached); a model
+    MLlib cannot resume training, so the round budget doubles until the curve,
+    walked in order, stalls for ``patience`` rounds (or the cap is reached); a model
     of ``best_round`` trees, identical to the prefix of the longer one, is
     then refitted and saved.
     """
@@ -217,10 +232,8 @@ def early_stopping_model(spark: SparkSession, data_dir: str, root: str | None =
     val = model_input(spark, data_dir).where(F.col("is_val"))
     while True:
         tr = train_model(spark, data_dir, DEFAULT.with_(rounds=budget, rate=rate))
-        curve = _curve(spark, tr, val).collect()
-        best = max(curve, key=lambda r: (r["val_auc"] if r["val_auc"] is not None else -1.0, -r["round"]))
-        best_round = best["round"]
-        if best_round + patience <= budget or budget >= max_rounds:
+        best_round, stalled = first_stall([r["val_auc"] for r in _curve(spark, tr, val).collect()], patience)
+        if stalled or budget >= max_rounds:
             break
         budget = min(budget * 2, max_rounds)
     n_run = min(best_round + patience, max_rounds)

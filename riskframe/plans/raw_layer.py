@@ -88,7 +88,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, root: str | None = None) -
     parts = []
     for name, df in raw_tables(spark, data_dir).items():
         path = csv.write_csv(df, f"{root}/{name}")
-        back = csv.read_csv(spark, path, RAW_TABLES[name])
+        back = csv.read_csv(spark, path, df.schema)
         src = nan_as_null(df)
         n_rows = back.agg(F.count(F.lit(1))).scalar()
         missing = src.exceptAll(back).agg(F.count(F.lit(1))).scalar()

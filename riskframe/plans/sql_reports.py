@@ -1,12 +1,4 @@
-"""The five history reports as Spark SQL text over registered table views.
-
-For teams that keep their reports as SQL: :func:`register_tables` exposes the
-four tables (declared schemas, NaN as NULL) as temporary views, and
-:func:`run_report` runs one statement through Catalyst. The ranking report is
-written with ``rank()`` rather than a correlated count, which Catalyst would
-plan as a quadratic nested-loop join; a NULL status compares equal to nothing
-and ranks 1.
-"""
+"""Reports written as Spark SQL text over registered table views."""
 
 from __future__ import annotations
 
@@ -15,50 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.sources.schemas import RAW_TABLES
 from riskframe.sources.tables import read_table
 
-# The five reports in Spark SQL.
-REPORTS = {
-    "refusal_counts_raw": """
-        SELECT SK_ID_CURR, count(*) AS n_prev_refusals
-        FROM previous_application WHERE NAME_CONTRACT_STATUS = 'Refused'
-        GROUP BY SK_ID_CURR ORDER BY SK_ID_CURR""",
-    "avg_annuity_raw": """
-        SELECT SK_ID_CURR, avg(AMT_ANNUITY) AS avg_annuity_prev
-        FROM previous_application WHERE AMT_ANNUITY > 0
-        GROUP BY SK_ID_CURR ORDER BY SK_ID_CURR""",
-    "status_distribution": """
-        SELECT NAME_CONTRACT_STATUS, count(*) AS application_count,
-               round(100.0D * count(*) / (SELECT count(*) FROM previous_application) * 100.0D, 0) / 100.0D
-                 AS percentage
-        FROM previous_application GROUP BY NAME_CONTRACT_STATUS ORDER BY application_count DESC""",
-    "annuity_summary": """
-        SELECT NAME_CONTRACT_STATUS, count(*) AS total_applications,
-               round(avg(AMT_ANNUITY) * 100.0D, 0) / 100.0D AS avg_annuity,
-               round(min(AMT_ANNUITY) * 100.0D, 0) / 100.0D AS min_annuity,
-               round(max(AMT_ANNUITY) * 100.0D, 0) / 100.0D AS max_annuity
-        FROM previous_application WHERE AMT_ANNUITY > 0
-        GROUP BY NAME_CONTRACT_STATUS ORDER BY avg_annuity DESC""",
-    "rank_within_status": """
-        SELECT SK_ID_CURR, NAME_CONTRACT_STATUS, AMT_ANNUITY,
-               CASE WHEN NAME_CONTRACT_STATUS IS NULL THEN 1
-                    ELSE rank() OVER (PARTITION BY NAME_CONTRACT_STATUS ORDER BY AMT_ANNUITY DESC) END
-                 AS rank_within_status
-        FROM previous_application WHERE AMT_ANNUITY > 0
-        ORDER BY NAME_CONTRACT_STATUS, rank_within_status""",
-}
-
 
 def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the four raw tables as temporary views under their names."""
+    """Register the raw tables (declared types, NaN as NULL) as temporary views under their names."""
     for name in RAW_TABLES:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return list(RAW_TABLES)
 
 
-def run_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Run one of :data:`REPORTS` over the tables of ``data_dir``.
+# Rows and clients of every raw table, and how many of its clients are labelled applicants.
+CLIENT_COVERAGE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS table_name, sum(n) AS n_rows, count(*) AS n_clients, count(t.SK_ID_CURR) AS n_labelled
+FROM (SELECT SK_ID_CURR, count(*) AS n FROM {name} GROUP BY SK_ID_CURR) c
+LEFT JOIN application_train t ON t.SK_ID_CURR = c.SK_ID_CURR""" for name in RAW_TABLES)
+
 
-    The ranking statement uses a window per status; for very large statuses
-    :func:`riskframe.plans.history.rank_within_status` is the scalable form.
-    """
+def client_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and clients each raw table holds, and how many of the clients are labelled."""
     register_tables(spark, data_dir)
-    return spark.sql(REPORTS[name])
+    return spark.sql(CLIENT_COVERAGE_SQL)

@@ -28,16 +28,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the directory set on the
-    SparkContext), which must be reachable by every executor. Only when neither
-    is set, as in a local test session, a fresh local folder is made and
-    registered as the checkpoint directory.
+    SparkContext), which must be reachable by every executor. Only a local
+    session without either gets a fresh local folder. A folder that is already
+    set is left alone, so every call returns the same one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="riskframe-")
-    spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -50,12 +50,14 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str, check: bool = True) -> DataFrame:
-    """Read one raw table with its declared schema, NaN left as it is."""
+    """Read one raw table, NaN left as it is: the declared columns first, then all others as stored."""
     declared = RAW_TABLES[name]
     path = table_path(data_dir, name)
+    stored = spark.read.parquet(path).schema
     if check:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+        check_schema(stored, declared, name)
+    others = [f for f in stored.fields if f.name not in declared.names]
+    return spark.read.schema(T.StructType(declared.fields + others)).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from riskframe.functions.columns import count_where, percent
 from riskframe.operators import cleaning
@@ -24,6 +23,7 @@ from riskframe.operators.ordering import prefix_sums
 from riskframe.session import run_folder
 from riskframe.sources.schemas import PREVIOUS_APPLICATION
 from riskframe.sources.tables import Tables, nan_to_null, table_path
+from riskframe.sources.files import exists
 from riskframe.streaming.store import KeyedStore
 
 KEY = "SK_ID_CURR"
@@ -165,10 +165,8 @@ class ClientFeatureStream:
         self.caps = KeyedStore(spark, f"{self.root}/caps", ["scope"])
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
+        path = f"{self.root}/{name}"
+        return self.spark.read.parquet(path) if exists(self.spark, f"{path}/*/_SUCCESS") else None
 
     def _cap(self, values: DataFrame) -> float | None:
         """Exact quantile of the weighted (value, n) table, interpolated at (N-1)q."""

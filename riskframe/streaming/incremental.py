@@ -7,15 +7,18 @@ per-client deltas (refusals, sum and count of positive annuities, latest
 landing time) and merged with the stored rows of those clients only. The
 merged rows are committed to a :class:`KeyedStore` under the next sequence
 number together with the batch's high-water mark, so one atomic write records
-both the data and the progress. A restarted run continues after the last
-committed mark; a batch interrupted mid-write is redone from the commits
-before it and replaces its own commit. Sums and counts (not means) are
+both the data and the progress. More rows may land with exactly the mark's time, so
+a client's rows at the mark are counted apart (``mark_*``): a restarted run reads
+the mark's rows again and replaces that part. A batch interrupted mid-write is
+redone from the commits before it and replaces its own commit. Sums and counts (not means) are
 stored, so the result does not depend on batch boundaries or restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import count_where
@@ -25,36 +28,56 @@ from riskframe.streaming.store import KeyedStore
 
 KEY = "SK_ID_CURR"
 STATE_SCHEMA = ("SK_ID_CURR bigint, n_prev_refusals bigint, sum_annuity double, n_annuity bigint, "
-                "last_load_ts timestamp_ntz, batch_mark timestamp_ntz")
+                "last_load_ts timestamp_ntz, batch_mark timestamp_ntz, "
+                "mark_refusals bigint, mark_sum double, mark_n bigint")
 
 
 def batch_number(ts: str, interval_seconds: int):
     return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(interval_seconds * 1_000_000)).cast("long")
 
 
-def client_deltas(rows: DataFrame) -> DataFrame:
+def literal(ts: datetime) -> Column:
+    """A landing time as a literal that reaches the scan."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def client_deltas(rows: DataFrame, mark: datetime) -> DataFrame:
+    """Per client the sums over ``rows``, and apart from them those of the rows landed exactly at ``mark``."""
     a = F.col("AMT_ANNUITY")
+    last = F.col("LOAD_TS") == literal(mark)
     return rows.groupBy(KEY).agg(
-        count_where(F.col("NAME_CONTRACT_STATUS") == "Refused").alias("d_ref"),
-        F.sum(F.when(a > 0, a)).alias("d_sum"),
-        count_where(a > 0).alias("d_n"),
+        count_where(~last & (F.col("NAME_CONTRACT_STATUS") == "Refused")).alias("d_ref"),
+        F.sum(F.when(~last & (a > 0), a)).alias("d_sum"),
+        count_where(~last & (a > 0)).alias("d_n"),
+        count_where(last & (F.col("NAME_CONTRACT_STATUS") == "Refused")).alias("mark_refusals"),
+        F.sum(F.when(last & (a > 0), a)).alias("mark_sum"),
+        count_where(last & (a > 0)).alias("mark_n"),
         F.max("LOAD_TS").alias("d_ts"),
     )
 
 
-def merge(old: DataFrame, deltas: DataFrame) -> DataFrame:
-    """New stored rows of the clients in ``deltas`` (``old`` holds their previous rows)."""
-    j = deltas.join(old, KEY, "left")
+def plus(a: Column, b: Column) -> Column:
+    """Sum of the values present, NULL if both are missing."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
-    def plus(a, b):
-        return F.when(F.col(a).isNull(), F.col(b)).when(F.col(b).isNull(), F.col(a)).otherwise(F.col(a) + F.col(b))
 
-    return j.select(
+def merge(old: DataFrame, deltas: DataFrame, read_again: datetime | None) -> DataFrame:
+    """New stored rows of the clients in ``deltas`` (``old`` holds their previous rows).
+
+    The stored rows at the time ``read_again`` are among the new ones, so that part is replaced.
+    """
+    stays = F.lit(True) if read_again is None else F.col("batch_mark") != literal(read_again)
+    old = old.select(
+        KEY, plus(F.col("n_prev_refusals"), F.when(stays, F.col("mark_refusals"))).alias("o_ref"),
+        plus(F.col("sum_annuity"), F.when(stays, F.col("mark_sum"))).alias("o_sum"),
+        plus(F.col("n_annuity"), F.when(stays, F.col("mark_n"))).alias("o_n"), "last_load_ts")
+    return deltas.join(old, KEY, "left").select(
         KEY,
-        (F.coalesce(F.col("n_prev_refusals"), F.lit(0)) + F.col("d_ref")).cast("long").alias("n_prev_refusals"),
-        plus("sum_annuity", "d_sum").alias("sum_annuity"),
-        (F.coalesce(F.col("n_annuity"), F.lit(0)) + F.col("d_n")).cast("long").alias("n_annuity"),
-        F.greatest(F.col("last_load_ts"), F.col("d_ts")).alias("last_load_ts"),
+        plus(F.col("o_ref"), F.col("d_ref")).alias("n_prev_refusals"),
+        plus(F.col("o_sum"), F.col("d_sum")).alias("sum_annuity"),
+        plus(F.col("o_n"), F.col("d_n")).alias("n_annuity"),
+        F.greatest("last_load_ts", "d_ts").alias("last_load_ts"),
+        "mark_refusals", "mark_sum", "mark_n",
     )
 
 
@@ -73,19 +96,22 @@ def run_upserts(spark: SparkSession, history: DataFrame, root: str, interval_sec
     """Merge every row landed after the stored high-water mark, batch by batch in landing order."""
     store = KeyedStore(spark, f"{root}/client_history_features", [KEY])
     last, mark = high_water_mark(store)
-    rows = history.select(KEY, "NAME_CONTRACT_STATUS", "AMT_ANNUITY", "LOAD_TS",
-                          batch_number("LOAD_TS", interval_seconds).alias("__batch"))
+    rows = history.select(KEY, "NAME_CONTRACT_STATUS", "AMT_ANNUITY", "LOAD_TS")
+    if mark is not None:
+        rows = rows.where(F.col("LOAD_TS") >= literal(mark))
+    # The rows at the old mark join the first batch after it.
+    landed = rows.groupBy(batch_number("LOAD_TS", interval_seconds).alias("b")).agg(
+        F.min(F.when(F.col("LOAD_TS") > literal(mark), F.col("LOAD_TS")) if mark is not None else "LOAD_TS").alias("lo"),
+        F.max("LOAD_TS").alias("hi")).collect()
+    batches = [(r["lo"], r["hi"]) for r in sorted(landed, key=lambda r: r["b"]) if r["lo"] is not None]
     if mark is not None:
-        rows = rows.where(F.col("LOAD_TS") > F.lit(mark))
-    batches = sorted(r["__batch"] for r in rows.select("__batch").distinct().collect())
+        batches = [(mark, hi) if i == 0 else (lo, hi) for i, (lo, hi) in enumerate(batches or [(mark, mark)])]
     seq = 0 if last is None else last + 1
-    for b in batches:
-        deltas = client_deltas(rows.where(F.col("__batch") == b))
+    for i, (lo, hi) in enumerate(batches):
+        deltas = client_deltas(rows.where(F.col("LOAD_TS").between(literal(lo), literal(hi))), hi)
         old = store.rows_of(deltas, STATE_SCHEMA, before=seq) if seq > 0 else spark.createDataFrame([], STATE_SCHEMA)
-        merged = merge(old, deltas)
-        # The batch's high-water mark is stored with every merged row.
-        batch_mark = deltas.agg(F.max("d_ts")).scalar()
-        store.write(merged.withColumn("batch_mark", batch_mark), seq)
+        merged = merge(old, deltas, mark if i == 0 else None)
+        store.write(merged.withColumn("batch_mark", literal(hi)), seq)
         if compact_every and (seq + 1) % compact_every == 0:
             store.compact()
         seq += 1
@@ -95,8 +121,9 @@ def run_upserts(spark: SparkSession, history: DataFrame, root: str, interval_sec
 def current_features(store: KeyedStore) -> DataFrame:
     cur = store.current(STATE_SCHEMA)
     return cur.select(
-        KEY, "n_prev_refusals",
-        F.when(F.col("n_annuity") > 0, F.col("sum_annuity") / F.col("n_annuity")).alias("avg_annuity_prev"),
+        KEY, plus(F.col("n_prev_refusals"), F.col("mark_refusals")).alias("n_prev_refusals"),
+        (plus(F.col("sum_annuity"), F.col("mark_sum")) / F.nullif(plus(F.col("n_annuity"), F.col("mark_n")), F.lit(0)))
+        .alias("avg_annuity_prev"),
         "last_load_ts",
     )
 

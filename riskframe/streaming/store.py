@@ -4,8 +4,9 @@ Each commit writes the new full rows of the keys it changed to
 ``<root>/commit=<n>``, replacing that folder if it exists, so re-running a
 commit after a failure (a micro-batch replayed from a checkpoint, a landing
 batch retried) leaves exactly one copy. The current table is, per key, the row
-of the highest commit. Spark's file committer only publishes a commit folder
-when its write finished, so a crashed write is invisible to readers.
+of the highest commit. Spark publishes part files one by one and writes the
+``_SUCCESS`` marker last, so only commits and snapshots with a marker are read;
+what a crashed write left behind is ignored and replaced by the retry.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from riskframe.sources.files import listed
 
 COMMIT = "commit"
 
@@ -41,18 +43,14 @@ class KeyedStore:
         """Store the new rows of the changed keys as commit ``commit`` (idempotent)."""
         changed.write.mode("overwrite").parquet(self.commit_path(commit))
 
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.option("basePath", self.root).parquet(self.root)
-        except AnalysisException:
-            return None
+    def _finished(self, folder: str) -> list[int]:
+        """Numbers of the completely written commits or snapshots in a folder."""
+        marks = listed(self.spark, f"{folder}/{COMMIT}=*/_SUCCESS")
+        return sorted(int(path.split("/")[-2].split("=")[1]) for path, _, _ in marks)
 
     def last_commit(self) -> int | None:
         """Highest committed number, None for an empty store."""
-        df = self._all()
-        if df is None:
-            return None
-        return df.select(F.max(COMMIT).alias("m")).first()["m"]
+        return max(self._finished(self.root), default=None)
 
     def current(self, schema: str | None = None, before: int | None = None,
                 only: DataFrame | None = None) -> DataFrame:
@@ -62,13 +60,14 @@ class KeyedStore:
         ``only``, only the keys it holds are resolved (their versions are
         selected by a semi-join before any shuffle).
         """
-        df = self._all()
-        if df is not None and before is not None:
-            df = df.where(F.col(COMMIT) < before)
         snap = self._latest_snapshot(before)
-        if df is not None and snap is not None:
+        commits = [c for c in self._finished(self.root) if (before is None or c < before) and (snap is None or c > snap)]
+        df = None
+        if commits:
+            df = self.spark.read.option("basePath", self.root).parquet(*map(self.commit_path, commits))
+        if snap is not None:
             base = self.spark.read.parquet(f"{self.snapshots}/{COMMIT}={snap}").withColumn(COMMIT, F.lit(snap))
-            df = df.where(F.col(COMMIT) > snap).unionByName(base)
+            df = base if df is None else df.unionByName(base)
         if df is None:
             if schema is None:
                 raise ValueError(f"empty store at {self.root}")
@@ -81,13 +80,7 @@ class KeyedStore:
         return latest.select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values])
 
     def _latest_snapshot(self, before: int | None = None) -> int | None:
-        try:
-            df = self.spark.read.option("basePath", self.snapshots).parquet(self.snapshots)
-        except AnalysisException:
-            return None
-        if before is not None:
-            df = df.where(F.col(COMMIT) < before)
-        return df.select(F.max(COMMIT).alias("m")).first()["m"]
+        return max((s for s in self._finished(self.snapshots) if before is None or s < before), default=None)
 
     def compact(self) -> int | None:
         """Snapshot the current table at the last commit (idempotent); returns that commit."""

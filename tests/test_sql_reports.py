@@ -1,23 +1,13 @@
-"""The SQL-text reports agree with the DataFrame jobs."""
+"""Reports as SQL text run over the registered tables."""
 
 from __future__ import annotations
 
-import math
+from riskframe.plans import sql_reports
 
-import pytest
 
-from riskframe.plans import history, sql_reports
-
-
-@pytest.mark.parametrize("name", sorted(sql_reports.REPORTS))
-def test_sql_text_matches_job(spark, sf001, name):
-    a = sql_reports.run_report(spark, sf001, name).collect()
-    b = getattr(history, name)(spark, sf001).collect()
-    assert len(a) == len(b)
-
-    def key(r):
-        return tuple((v is None, v if v is not None else 0) for v in r)
-
-    for x, y in zip(sorted(map(tuple, a), key=key), sorted(map(tuple, b), key=key)):
-        for u, v in zip(x, y):
-            assert (u == v) or (isinstance(u, float) and math.isclose(u, v, rel_tol=1e-12))
+def test_client_coverage_counts_rows_clients_and_labels(spark, tables):
+    data = tables(application_train=[{"SK_ID_CURR": 1, "TARGET": 0}, {"SK_ID_CURR": 2, "TARGET": 1}],
+                  bureau=[{"SK_ID_CURR": 1}, {"SK_ID_CURR": 1}, {"SK_ID_CURR": 9}])
+    found = {r["table_name"]: tuple(r)[1:] for r in sql_reports.client_coverage(spark, data).collect()}
+    assert found["application_train"] == (2, 2, 2)
+    assert found["bureau"] == (3, 2, 1)
