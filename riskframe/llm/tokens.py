@@ -12,10 +12,16 @@ from __future__ import annotations
 import os
 from array import array
 
+import numpy as np
+
 #: Cached pieces per Python worker; at the limit the cache starts anew.
-CACHE_PIECES = 250_000
+CACHE_PIECES = 600_000
 #: Longer pieces are encoded but not kept, so the cache stays small.
 CACHE_LENGTH = 64
+#: Punctuation that the tokenizers never join to a letter before it.
+MARKS = frozenset(".,;:!?")
+#: New pieces encoded as one text.
+GROUP = 1000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -37,6 +43,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.cache: dict[str, bytes] = {}
+        # A mark that is one token of its own wherever it stands between pieces.
+        self.mark = next(m for m in ("\n", " 0 ") if len(self.tokenizer.encode(m, add_special_tokens=False).ids) == 1)
+        self.mark_id = self.tokenizer.encode(self.mark, add_special_tokens=False).ids[0]
 
     @classmethod
     def of(cls, definition: str) -> TextEncoder:
@@ -49,22 +58,43 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Like ``_encode``, but many short pieces are encoded as one text and told apart by the mark's id."""
+        # White space at a piece's edge could join with the mark.
+        plain = [p for p in pieces if self.mark.strip(" ") not in p and (core := p[p[:1] == " ":]) and core == core.strip()]
+        groups = [plain[i : i + GROUP] for i in range(0, len(plain), GROUP)]
+        found: dict[str, bytes] = {}
+        joined = self.tokenizer.encode_batch_fast([self.mark.join(g) for g in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, joined, strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            data, ends = ids.tobytes(), [*(4 * np.flatnonzero(ids == self.mark_id)).tolist(), 4 * len(ids)]
+            found.update(zip(group, [data[a:b] for a, b in zip([0, *[e + 4 for e in ends]], ends, strict=False)], strict=True))
+        rest = [p for p in pieces if p not in found]
+        found.update(zip(rest, self._encode(rest), strict=True))
+        return [found[p] for p in pieces]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, concatenated as unsigned 32-bit integers."""
         if len(self.cache) > CACHE_PIECES:
             self.cache.clear()
+        cache = self.cache
         pieces = [None if "  " in t or t[:1] == " " or t[-1:] == " " or "\0" in t else t.replace(" ", "\0 ").split("\0")
                   for t in texts]
-        distinct: set[str] = set()
+        new: set[str] = set()
         for p in pieces:
             if p is not None:
-                distinct.update(p)
-        new = [w for w in distinct if w not in self.cache]
-        ids = dict(zip(new, self._encode(new), strict=True))
+                new.update(set(p).difference(cache))
+        # A mark after a letter is a token of its own, so the word before it is looked up without it.
+        marked = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()]
+        words = {w[:-1] for w in marked}.union(w[-1] for w in marked).difference(cache)
+        fresh = list(new.difference(marked).union(words))
+        ids = dict(zip(fresh, self._encode_pieces(fresh), strict=True))
         whole = iter(self._encode([t for t, p in zip(texts, pieces, strict=True) if p is None]))
-        for w, b in ids.items():
-            if len(w) <= CACHE_LENGTH:
-                self.cache[w] = b
-        long = {w: b for w, b in ids.items() if len(w) > CACHE_LENGTH}
-        get = (lambda w: long[w] if w in long else self.cache[w]) if long else self.cache.__getitem__
-        return [next(whole) if p is None else b"".join(map(get, p)) for p in pieces]
+        cache.update(ids)
+        ids.update((w, cache[w[:-1]] + cache[w[-1]]) for w in marked)
+        cache.update(ids)
+        out = [next(whole) if p is None else b"".join(map(cache.__getitem__, p)) for p in pieces]
+        for w in ids:
+            if len(w) > CACHE_LENGTH:
+                del cache[w]
+        return out
