@@ -81,7 +81,8 @@ def pack_histogram(counts: np.ndarray, capacity: int, rounds: int = 150) -> list
         plan.append(([capacity], int(left[capacity])))
         left[capacity] = 0
     demand = np.maximum(left, 1)
-    weight = np.arange(capacity + 1, dtype=float) / capacity
+    # Slightly more for each token of a long piece, so that long pieces are placed while short ones can still fill up.
+    weight = (np.arange(capacity + 1, dtype=float) / capacity) ** 1.05
     for _ in range(rounds):
         have = left > 0
         if not have.any():
