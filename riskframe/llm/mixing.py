@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 from riskframe.llm.work import WORD, text_or_empty, written
 
 #: Documents per bucket of a source's order, on average.
-BUCKET = 2_000
+BUCKET = 500
 #: Exponents tried at once, and how often the interval between two of them is searched again.
 TRIED, SEARCHES = 31, 4
 
