@@ -1,7 +1,9 @@
 """Toxicity scores: FTRL-proximal logistic regression over hashed word features.
 
 A text's features are the distinct hashes of its lower-case words, pairs of
-neighbouring words and pairs with one word between them (skip-grams). FTRL
+neighbouring words and pairs with one word between them (skip-grams). Longer
+words also count by their beginnings, as insults are inflected and compounded
+in most languages. FTRL
 gives each weight its own learning rate and an L1 penalty that keeps most
 weights at exactly zero, so the model that travels to the executors is a short
 list of (feature, weight).
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -32,6 +34,8 @@ from pyspark.sql import functions as F
 TRAINING_TEXTS = 12_000
 #: Features are hashed to this many bits.
 BITS = 20
+#: Beginnings of longer words that are features too, in characters.
+BEGINNINGS = (4, 6)
 #: FTRL-proximal: learning rate, smoothing, L1 and L2 penalties, passes over the sample.
 ALPHA, BETA, L1, L2, EPOCHS = 3.0, 1.0, 5.0, 0.1, 6
 #: Texts whose features are held at a time.
@@ -40,13 +44,22 @@ SLICE = 256
 _words = re.compile(r"\w+").findall
 
 
+def _hashes(words: Iterable[str]) -> np.ndarray:
+    return np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in words), np.uint64)
+
+
 def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed features of all texts in a row, and the text each belongs to; repeats included."""
     words = [_words(t.lower()) for t in texts]
-    hashes = {w: zlib.crc32(w.encode("utf-8", "replace")) for w in set(chain.from_iterable(words))}
-    flat = np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.uint32).astype(np.uint64)
+    place = {w: i for i, w in enumerate(set(chain.from_iterable(words)))}
+    at = np.fromiter(map(place.__getitem__, chain.from_iterable(words)), np.int64)
+    flat = _hashes(place)[at]
     text = np.repeat(np.arange(len(texts)), [len(w) for w in words])
     found, owner = [flat], [text]
+    for length in BEGINNINGS:
+        longer = np.fromiter((len(w) > length for w in place), bool, len(place))[at]
+        found.append(_hashes(f"{w[:length]}-" for w in place)[at[longer]])
+        owner.append(text[longer])
     for gap, salt in ((1, 0x9E3779B1), (2, 0x85EBCA77)):
         same = text[gap:] == text[:-gap]
         found.append((flat[:-gap][same] * np.uint64(salt) + flat[gap:][same] * np.uint64(0xC2B2AE3D) + np.uint64(gap)))
