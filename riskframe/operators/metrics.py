@@ -2,7 +2,7 @@
 
 Rows are grouped by (segment, score) into positive and negative counts; the
 negatives scoring below each score come from :func:`prefix_sums`, which cuts
-a large segment into value buckets instead of ordering it in one task. Then
+a large segment into ranges instead of ordering it in one task. Then
 
     AUC = sum(pos * (negatives below + neg / 2)) / (P * N),
 

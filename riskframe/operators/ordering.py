@@ -3,33 +3,28 @@
 A window ``partitionBy(g).orderBy(v)`` sends every row of a group to one task.
 Ranking history rows within a contract status, positioning applicants within a
 class, or accumulating negatives for an AUC would then run on a handful of
-tasks, one of them holding a third of the data. The helpers here cut each group
-into value ranges (buckets) whose edges come from ``percentile_approx``:
+tasks, one of them holding a third of the data. The helpers here order all
+groups together instead:
 
-1. every row gets the bucket of its sort value (a binary search over the edge
-   array, JVM-side); equal values always share a bucket, so results stay exact;
-2. bucket totals (a small table) are accumulated into per-bucket offsets;
-3. the running sum runs within ``(group, bucket)`` and is shifted by the offset.
+1. the rows are range-partitioned by group and sort value and written once, so
+   every row keeps its range however often later stages are repeated;
+2. range totals (a small table) are accumulated into offsets per group;
+3. the running sum runs within ``(group, range)`` and is shifted by the offset.
 
-Buckets are used only when a group is larger than ``bucket_rows``; below that a
-plain window is cheaper and its size is bounded by the check.
+Ranges hold about equally many rows whatever the sizes of the groups; their
+number is ``spark.sql.shuffle.partitions``, less what adaptive execution merges.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EDGE_FRACTIONS = 1024        # resolution of the approximate edges
-_SKETCH_ACCURACY = 20000      # percentile_approx accuracy (rank error ~ 1/accuracy)
-_MAX_COLLECTED_GROUPS = 4096  # groups whose edges may be brought to the driver
-BUCKET_ROWS = 250_000         # target rows per (group, bucket) window partition
-_MAX_BROADCAST_TARGETS = 200_000  # target positions broadcast to the ordered values
+from riskframe.session import written
 
-_K, _W, _B, _E, _OFF = "__rf_key", "__rf_weight", "__rf_bucket", "__rf_edges", "__rf_offset"
+_K, _W, _B, _OFF = "__rf_key", "__rf_weight", "__rf_range", "__rf_offset"
 
 
 def _as_list(cols) -> list[str]:
@@ -70,15 +65,6 @@ def with_count_less(df: DataFrame, value: Column, edges: Column, out: str, max_l
     return df
 
 
-def _subsample(edges: list, n_buckets: int) -> list:
-    """Pick ``n_buckets - 1`` evenly spaced inner edges from the sketch edges."""
-    if n_buckets <= 1 or not edges:
-        return []
-    m = len(edges)
-    picked = [edges[min(m - 1, (k * (m + 1)) // n_buckets - 1)] for k in range(1, n_buckets)]
-    return sorted(float(e) for e in picked)
-
-
 def prefix_sums(
     df: DataFrame,
     order: str,
@@ -87,7 +73,6 @@ def prefix_sums(
     out: str = "cum_before",
     descending: bool = False,
     tiebreak=(),
-    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``out`` = sum of ``weight`` (1 per row by default) over the rows of the
     same ``by`` group that precede the row in ``order`` (then ``tiebreak``) order.
@@ -99,58 +84,18 @@ def prefix_sums(
     by, tiebreak = _as_list(by), _as_list(tiebreak)
     key = -F.col(order) if descending else F.col(order)
     base = df.withColumn(_K, key).withColumn(_W, F.col(weight) if weight else F.lit(1).cast("long"))
-    fractions = [i / _EDGE_FRACTIONS for i in range(1, _EDGE_FRACTIONS)]
-    stats = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("__rf_n"),
-        F.percentile_approx(_K, fractions, _SKETCH_ACCURACY).alias(_E),
-    )
-    ordering = [F.col(_K)] + [F.col(c) for c in tiebreak]
-    collected = stats.limit(_MAX_COLLECTED_GROUPS + 1).collect()
-    if not collected:
-        return base.withColumn(out, F.lit(0).cast("long")).drop(_K, _W)
-    max_n = max(r["__rf_n"] for r in collected)
-    n_buckets = min(_EDGE_FRACTIONS, max(1, math.ceil(max_n / bucket_rows)))
-
-    if n_buckets == 1:
-        # Every group holds at most bucket_rows rows: one window per group.
-        w = Window.partitionBy(*by).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-        res = base.withColumn(out, F.coalesce(F.sum(_W).over(w), F.lit(0)))
-        return res.drop(_K, _W)
-
-    if len(collected) <= _MAX_COLLECTED_GROUPS:
-        rows = [
-            tuple(r[c] for c in by) + (_subsample(list(r[_E] or []), n_buckets),)
-            for r in collected
-        ]
-        schema = stats.select(*by, F.lit(None).cast("array<double>").alias(_E)).schema
-        if not by:
-            edges_lit = F.lit(rows[0][-1]).cast("array<double>") if rows[0][-1] else F.array().cast("array<double>")
-            bucketed = base.withColumn(_E, edges_lit)
-        else:
-            edge_table = df.sparkSession.createDataFrame(rows, schema)
-            # The edge table has at most _MAX_COLLECTED_GROUPS rows: broadcast it.
-            bucketed = null_safe_join(base, F.broadcast(edge_table), by)
-    else:
-        # Too many groups to collect: keep the sketch table distributed.
-        step = _EDGE_FRACTIONS // n_buckets
-        edge_table = stats.select(
-            *by,
-            F.expr(f"filter({_E}, (e, i) -> (i + 1) % {step} = 0)").cast("array<double>").alias(_E),
-        ).checkpoint()
-        bucketed = null_safe_join(base, edge_table, by)
-
-    bucketed = with_count_less(bucketed, F.col(_K).cast("double"), F.col(_E), _B, n_buckets).drop(_E)
-    totals = bucketed.groupBy(*by, _B).agg(F.sum(_W).alias("__rf_total"))
-    wt = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, _B, F.coalesce(F.sum("__rf_total").over(wt), F.lit(0)).alias(_OFF))
-    joined = null_safe_join(bucketed, offsets, by + [_B])
-    w = Window.partitionBy(*by, _B).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-    res = joined.withColumn(out, F.col(_OFF) + F.coalesce(F.sum(_W).over(w), F.lit(0)))
-    return res.drop(_K, _W, _B, _OFF)
-
-
-def rank_desc(df: DataFrame, value: str, by=(), out: str = "rank", null_group_first: bool = True,
-              bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    ordering = [_K, *tiebreak]
+    ranged = written(base.repartitionByRange(*by, *ordering).withColumn(_B, F.spark_partition_id()), "ordered")
+    totals = ranged.groupBy(*by, _B).agg(F.sum(_W).alias("__rf_total"))
+    earlier = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, _B, F.coalesce(F.sum("__rf_total").over(earlier), F.lit(0)).alias(_OFF))
+    within = Window.partitionBy(*by, _B).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+    summed = null_safe_join(ranged, offsets, [*by, _B]).withColumn(
+        out, F.col(_OFF) + F.coalesce(F.sum(_W).over(within), F.lit(0)))
+    return summed.drop(_K, _W, _B, _OFF)
+
+
+def rank_desc(df: DataFrame, value: str, by=(), out: str = "rank", null_group_first: bool = True) -> DataFrame:
     """Add ``out`` = 1 + number of rows of the same group with a strictly larger
     ``value`` (ties share a rank and leave gaps), as a bigint.
 
@@ -166,23 +111,20 @@ def rank_desc(df: DataFrame, value: str, by=(), out: str = "rank", null_group_fi
         for c in by:
             has_null = F.col(c).isNull() if has_null is None else (has_null | F.col(c).isNull())
         distinct = distinct.where(~has_null)
-    ranked = prefix_sums(distinct, value, by=by, weight="__rf_cnt", out="__rf_before", descending=True,
-                         bucket_rows=bucket_rows)
+    ranked = prefix_sums(distinct, value, by=by, weight="__rf_cnt", out="__rf_before", descending=True)
     ranked = ranked.select(*by, value, (F.col("__rf_before") + 1).cast("long").alias(out))
     res = null_safe_join(df, ranked, by + [value], "left")
     return res.withColumn(out, F.coalesce(F.col(out), F.lit(1).cast("long")))
 
 
-def row_positions(df: DataFrame, order: str, by=(), tiebreak=(), out: str = "position",
-                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def row_positions(df: DataFrame, order: str, by=(), tiebreak=(), out: str = "position") -> DataFrame:
     """Add ``out`` = 0-based position of the row in its group ordered by
     ``order`` then ``tiebreak`` (which should make the order total)."""
-    res = prefix_sums(df, order, by=by, tiebreak=tiebreak, out=out, bucket_rows=bucket_rows)
+    res = prefix_sums(df, order, by=by, tiebreak=tiebreak, out=out)
     return res.withColumn(out, F.col(out).cast("long"))
 
 
-def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by=(),
-                    bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by=()) -> DataFrame:
     """Exact, linearly interpolated quantiles of the non-NULL ``value`` per group.
 
     For n values sorted ascending as x0..x(n-1) and p = (n-1)q, the quantile is
@@ -195,7 +137,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by=(),
     target positions; no task ever holds a whole group.
     """
     by = _as_list(by)
-    return _quantiles_of_counts(value_counts(df, value, by), qs, by, bucket_rows)
+    return quantiles_of_counts(written(value_counts(df, value, by), "value-counts"), qs, by)
 
 
 def value_counts(df: DataFrame, value: str, by=()) -> DataFrame:
@@ -205,8 +147,9 @@ def value_counts(df: DataFrame, value: str, by=()) -> DataFrame:
     return vals.groupBy(*by, "__rf_v").agg(F.count(F.lit(1)).alias("__rf_c"))
 
 
-def _quantiles_of_counts(counts: DataFrame, qs: Sequence[float], by: list[str], bucket_rows: int) -> DataFrame:
-    cum = prefix_sums(counts, "__rf_v", by=by, weight="__rf_c", out="__rf_lo", bucket_rows=bucket_rows)
+def quantiles_of_counts(counts: DataFrame, qs: Sequence[float], by: list[str]) -> DataFrame:
+    """As :func:`exact_quantiles`, from the result of :func:`value_counts`."""
+    cum = prefix_sums(counts, "__rf_v", by=by, weight="__rf_c", out="__rf_lo")
     sizes = counts.groupBy(*by).agg(F.sum("__rf_c").alias("__rf_n"))
     q_arr = F.array(*[F.lit(float(q)) for q in qs])
     targets = (
@@ -240,8 +183,7 @@ def _range_pick(cum: DataFrame, positions: DataFrame, by: list[str], cond: list[
 
     Without groups the positions (at most 2 * len(qs)) become literals and
     each value row lists the positions it covers. With groups, ``positions``
-    (at most 2 * len(qs) rows per group) is joined on the group keys, and
-    broadcast when its size is checked to be small.
+    (at most 2 * len(qs) rows per group) is joined on the group keys.
     """
     if not by:
         # Without groups there are at most 2 * len(qs) positions: filter by them.
@@ -254,9 +196,6 @@ def _range_pick(cum: DataFrame, positions: DataFrame, by: list[str], cond: list[
         # A value may cover several wanted positions: one row per position.
         return cum.select("*", F.explode(covered).alias("__rf_pos"))
     renamed = positions.select(*[F.col(k).alias(f"__rf_r_{k}") for k in by], "__rf_pos")
-    if renamed.limit(_MAX_BROADCAST_TARGETS + 1).count() <= _MAX_BROADCAST_TARGETS:
-        # Checked size: a hot group must not land in one join partition.
-        renamed = F.broadcast(renamed)
     c = None
     for k in by:
         e = cum[k].eqNullSafe(renamed[f"__rf_r_{k}"])
@@ -268,13 +207,5 @@ def _range_pick(cum: DataFrame, positions: DataFrame, by: list[str], cond: list[
 
 def quantile_value(df: DataFrame, value: str, q: float) -> tuple[int, float | None]:
     """Driver-side scalar: (n, exact q-quantile) of the non-NULL values of ``value``."""
-    # The value counts feed several passes (edges, totals, selection): keep
-    # them for the duration of this scalar computation.
-    counts = value_counts(df, value).persist()
-    try:
-        rows = _quantiles_of_counts(counts, [q], [], BUCKET_ROWS).collect()
-    finally:
-        counts.unpersist()
-    if not rows:
-        return 0, None
-    return rows[0]["n"], rows[0]["value"]
+    rows = exact_quantiles(df, value, [q]).collect()
+    return (rows[0]["n"], rows[0]["value"]) if rows else (0, None)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.columns import count_where, percent, round_half_away
-from riskframe.operators.ordering import exact_quantiles, null_safe_join
+from riskframe.operators import ordering
+from riskframe.session import written
 
 
 def value_counts(df: DataFrame, column: str, keep_null: bool = False, out: str = "n") -> DataFrame:
@@ -93,10 +94,11 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFra
 def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
     """Box-plot numbers per non-NULL group: quartiles, whiskers and outliers.
 
-    Whiskers are the most extreme values within 1.5 IQR of the quartiles.
+    Whiskers are the most extreme values within 1.5 IQR of the quartiles. The
+    rows are read once, to count every distinct value of each group.
     """
-    src = df.where(F.col(by).isNotNull() & F.col(value).isNotNull()).select(by, F.col(value).alias("__v"))
-    q = exact_quantiles(src, "__v", [0.25, 0.5, 0.75], by=[by])
+    counts = written(ordering.value_counts(df.where(F.col(by).isNotNull()), value, by), "value-counts")
+    q = ordering.quantiles_of_counts(counts, [0.25, 0.5, 0.75], [by])
     quart = q.groupBy(by).agg(
         F.first("n").alias("n"),
         F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
@@ -108,13 +110,13 @@ def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
         by, "n", "q1", "median", "q3",
         (F.col("q1") - 1.5 * iqr).alias("__lo"), (F.col("q3") + 1.5 * iqr).alias("__hi"),
     )
-    # One row per group: joined back to the rows on the group key.
-    joined = null_safe_join(src, F.broadcast(fences.select(by, "__lo", "__hi")), [by])
-    inside = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
+    fences = written(fences, "fences")
+    joined = counts.join(fences.select(by, "__lo", "__hi"), by)
+    inside = F.col("__rf_v").between(F.col("__lo"), F.col("__hi"))
     whiskers = joined.groupBy(by).agg(
-        F.min(F.when(inside, F.col("__v"))).alias("whisker_lo"),
-        F.max(F.when(inside, F.col("__v"))).alias("whisker_hi"),
-        count_where(~inside).alias("n_outliers"),
+        F.min(F.when(inside, F.col("__rf_v"))).alias("whisker_lo"),
+        F.max(F.when(inside, F.col("__rf_v"))).alias("whisker_hi"),
+        F.sum(F.when(inside, 0).otherwise(F.col("__rf_c"))).alias("n_outliers"),
     )
     return fences.drop("__lo", "__hi").join(whiskers, by).select(
         by, F.col("n").cast("long").alias("n"), "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"

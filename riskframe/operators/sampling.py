@@ -1,7 +1,7 @@
 """Seeded stratified split and stratified folds that do not depend on partitioning.
 
 Each row gets a 60-bit hash of ``seed:key`` (md5, a JVM built-in); within its
-class, rows are ordered by (hash, key) and numbered by the bucketed prefix sum
+class, rows are ordered by (hash, key) and numbered by the parallel prefix sum
 of :mod:`riskframe.operators.ordering`, so a class holding most rows is still
 numbered by many tasks. The first ``quota`` rows of a class are validation.
 Quotas follow the largest-remainder rule, computed exactly with fractions.

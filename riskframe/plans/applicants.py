@@ -139,10 +139,15 @@ def fit_category_vocabulary(train: DataFrame, cols=CATEGORICAL_COLUMNS) -> DataF
 
 
 def apply_category_codes(df: DataFrame, vocab: DataFrame, cols=CATEGORICAL_COLUMNS) -> DataFrame:
-    """(SK_ID_CURR, column_name, code); NULL and unseen values get -1."""
+    """(SK_ID_CURR, column_name, code); NULL and unseen values get -1.
+
+    Only values are looked up, as all NULLs of a column would share one join key.
+    """
     long = _categories_long(df, cols)
-    j = long.join(vocab, ["column_name", "value"], "left")
-    return j.select(KEY, "column_name", F.coalesce(F.col("code"), F.lit(-1)).cast("int").alias("code"))
+    known = long.where(F.col("value").isNotNull()).join(vocab, ["column_name", "value"], "left")
+    missing = long.where(F.col("value").isNull()).withColumn("code", F.lit(-1))
+    return known.select(KEY, "column_name", F.coalesce("code", F.lit(-1)).cast("int").alias("code")).unionByName(
+        missing.select(KEY, "column_name", "code"))
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,13 +132,13 @@ def decile_edges(values: DataFrame, column: str, n_bins: int = 10, approx_accura
 def fixed_text(x: float, decimals: int = 3) -> str:
     """``x`` written with exactly ``decimals`` places, rounded half away from zero.
 
-    The edge is first read to 12 significant digits, so a mean that stands
+    The edge is first read to 15 significant digits, so a mean that stands
     for the decimal 15633.8465 rounds the same way whichever last bit the
     summation order left in it.
     """
     with decimal.localcontext() as ctx:
         ctx.prec = 80
-        d = decimal.Decimal(f"{x:.12g}").quantize(decimal.Decimal(1).scaleb(-decimals),
+        d = decimal.Decimal(f"{x:.15g}").quantize(decimal.Decimal(1).scaleb(-decimals),
                                                    rounding=decimal.ROUND_HALF_UP)
     return f"{d:f}"
 

@@ -44,17 +44,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, missing: str | None = None,
+             multi_line: bool = True) -> DataFrame:
     """Read headed CSV written by :func:`write_csv` (or any RFC 4180 file).
 
     With a declared ``schema`` no type inference runs; a field that does not
-    parse fails the read.
+    parse fails the read. Fields that hold just ``missing`` are NULL, like empty
+    ones, before types are chosen: ``NA`` unless said otherwise when types are
+    inferred, nothing when they are declared. Without line breaks inside fields,
+    set ``multi_line`` to False so that large files are split over many tasks.
     """
-    reader = spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST")
+    if missing is None:
+        missing = "NA" if schema is None else _NULL_MARK
+    reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower()).option("mode", "FAILFAST")
     # The parser hands back its null marker for an unquoted empty field and the
     # empty value for a quoted one; a marker that cannot occur in text keeps
     # NULL and the empty string apart.
-    reader = reader.option("nullValue", _NULL_MARK).option("emptyValue", "")
+    reader = reader.option("nullValue", missing).option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema)
     else:

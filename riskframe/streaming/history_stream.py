@@ -149,7 +149,7 @@ class ClientFeatureStream:
        table ``values/batch=<id>``, and its rows that pass the cap-free rules
        (positive annuity, day range, valid status) to the eligible table
        ``eligible/batch=<id>`` as (client, annuity, rows, refusals);
-    2. the new cap is the exact quantile of the weighted values (bucketed
+    2. the new cap is the exact quantile of the weighted values (parallel
        prefix sums, no task holds all values);
     3. only clients of this batch and clients with an eligible annuity between
        the old and the new cap can change; their features are recomputed from

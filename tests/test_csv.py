@@ -37,3 +37,11 @@ def test_roundtrip_awkward_values(spark, tmp_path):
             assert r.x is None
         else:
             assert r.x == x
+
+
+def test_missing_tokens_do_not_change_inferred_types(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,n,s\n1,1,a\n2,NA,NA\n3,,b\n4,3,c\n")
+    for multi_line in (True, False):
+        df = csv.read_csv(spark, str(tmp_path / "in.csv"), multi_line=multi_line)
+        assert dict(df.dtypes)["n"] == "int"
+        assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, 1, "a"), (2, None, None), (3, None, "b"), (4, 3, "c")]

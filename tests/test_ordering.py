@@ -1,7 +1,7 @@
-"""Bucketed prefix sums, ranks and quantiles against brute force.
+"""Prefix sums, ranks and quantiles over ranges of rows against brute force.
 
-``bucket_rows`` is set tiny so that the bucketed path (edges, offsets,
-per-bucket windows) runs on small inputs; the plain-window path runs too.
+Small inputs are usually merged into one range; the ``spread`` session setting
+keeps as many ranges as there are shuffle partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,15 @@ import pytest
 from riskframe.operators import ordering as O
 
 
+@pytest.fixture(params=["false", "true"], ids=["spread", "merged"])
+def ranges(spark, request):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.fixture(scope="module")
 def data(spark):
     rnd = random.Random(3)
@@ -30,30 +39,27 @@ def brute_quantile(vals, q):
     return vals[lo] + (p - lo) * (vals[hi] - vals[lo])
 
 
-@pytest.mark.parametrize("bucket_rows", [10**9, 50])
-def test_rank_desc_by_group(data, bucket_rows):
+def test_rank_desc_by_group(data, ranges):
     rows, df = data
-    got = {r.id: r.rank for r in O.rank_desc(df, "v", by=["g"], out="rank", bucket_rows=bucket_rows).collect()}
+    got = {r.id: r.rank for r in O.rank_desc(df, "v", by=["g"], out="rank").collect()}
     for g, v, i in rows:
         want = 1 if g is None else 1 + sum(1 for g2, v2, _ in rows if g2 == g and v2 > v)
         assert got[i] == want
 
 
-@pytest.mark.parametrize("bucket_rows", [10**9, 50])
-def test_positions_are_a_permutation_in_order(data, bucket_rows):
+def test_positions_are_a_permutation_in_order(data, ranges):
     rows, df = data
-    got = O.row_positions(df, "v", by=["g"], tiebreak=["id"], out="pos", bucket_rows=bucket_rows).collect()
+    got = O.row_positions(df, "v", by=["g"], tiebreak=["id"], out="pos").collect()
     for g in ("a", "b", None):
         grp = sorted((r.v, r.id, r.pos) for r in got if r.g == g)
         assert [p for _, _, p in grp] == list(range(len(grp)))
 
 
-@pytest.mark.parametrize("bucket_rows", [10**9, 50])
 @pytest.mark.parametrize("by", [[], ["g"]])
-def test_exact_quantiles(data, bucket_rows, by):
+def test_exact_quantiles(data, ranges, by):
     rows, df = data
     qs = [0.0, 0.1, 0.25, 0.5, 0.999, 1.0]
-    for r in O.exact_quantiles(df, "v", qs, by=by, bucket_rows=bucket_rows).collect():
+    for r in O.exact_quantiles(df, "v", qs, by=by).collect():
         vals = [v for g, v, _ in rows if not by or g == r.g]
         assert r.n == len(vals)
         assert r.value == pytest.approx(brute_quantile(vals, r.q), abs=1e-9)
@@ -73,10 +79,9 @@ def test_empty_input(spark):
     assert O.rank_desc(df, "v", out="r").collect() == []
 
 
-def test_hot_group_spreads_over_buckets(spark):
+def test_hot_group_spreads_over_ranges(spark, ranges):
     """600k rows, one group holding 80% of them and a third of it on one value:
-    the default bucket size cuts that group into several window partitions, and
-    the ranks equal a plain per-group window's."""
+    that group spreads over several ranges, and the ranks equal a plain per-group window's."""
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
@@ -95,3 +100,12 @@ def test_hot_group_spreads_over_buckets(spark):
                                        F.max("p").alias("m")).collect()
     for r in check:
         assert r.n == r.d == r.m + 1
+
+
+def test_many_groups_one_hot(spark, ranges):
+    rows = [(i % 5000, float(i % 7), i) for i in range(10_000)] + [(1, float(i * 31 % 997), 10_000 + i) for i in range(5000)]
+    got = {r.id: r.r for r in O.rank_desc(spark.createDataFrame(rows, "g int, v double, id long"), "v", by=["g"], out="r").collect()}
+    groups: dict[int, list[float]] = {}
+    for g, v, _ in rows:
+        groups.setdefault(g, []).append(v)
+    assert all(got[i] == 1 + sum(other > v for other in groups[g]) for g, v, i in rows)

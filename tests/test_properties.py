@@ -20,20 +20,20 @@ SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(He
 
 
 @SETTINGS
-@given(rows=ROWS, bucket_rows=st.sampled_from([3, 10**9]))
-def test_rank_matches_brute_force(spark, rows, bucket_rows):
+@given(rows=ROWS)
+def test_rank_matches_brute_force(spark, rows):
     df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(rows)], "g string, v double, id long")
-    got = {r.id: r.rank for r in O.rank_desc(df, "v", by=["g"], out="rank", bucket_rows=bucket_rows).collect()}
+    got = {r.id: r.rank for r in O.rank_desc(df, "v", by=["g"], out="rank").collect()}
     for i, (g, v) in enumerate(rows):
         want = 1 if g is None else 1 + sum(1 for g2, v2 in rows if g2 == g and v2 > v)
         assert got[i] == want
 
 
 @SETTINGS
-@given(rows=ROWS, q=st.sampled_from([0.0, 0.25, 0.5, 0.9, 0.999, 1.0]), bucket_rows=st.sampled_from([3, 10**9]))
-def test_quantile_matches_brute_force(spark, rows, q, bucket_rows):
+@given(rows=ROWS, q=st.sampled_from([0.0, 0.25, 0.5, 0.9, 0.999, 1.0]))
+def test_quantile_matches_brute_force(spark, rows, q):
     df = spark.createDataFrame([(g, v) for g, v in rows], "g string, v double")
-    got = {r.g: (r.n, r.value) for r in O.exact_quantiles(df, "v", [q], by=["g"], bucket_rows=bucket_rows).collect()}
+    got = {r.g: (r.n, r.value) for r in O.exact_quantiles(df, "v", [q], by=["g"]).collect()}
     for g in {g for g, _ in rows}:
         vals = sorted(v for g2, v in rows if g2 == g)
         p = (len(vals) - 1) * q
