@@ -1,11 +1,13 @@
-"""Small helpers shared by the corpus operators: written intermediates and column checks."""
+"""Small helpers shared by the corpus operators, written intermediates among them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.session import run_folder
+from riskframe.session import written
+
+__all__ = ["BLANKS", "WORD", "documents", "held_out", "text_or_empty", "written"]
 
 #: White space of the word-based operators: blank, tab, line feed, vertical tab, form feed, return.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -13,18 +15,6 @@ BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint directory and read it back.
-
-    Cuts the lineage durably: if an executor is lost, later stages reread the
-    files. The folder is new on every call, so a rerun never sees an old copy.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str = "text") -> Column:
     """The text, or the empty string where it is missing."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -109,6 +109,12 @@ def test_near_copies_by_comparing_all_pairs(docs, empty, rows):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_near_copies_in_regions_of_several_parts(docs, monkeypatch):
+    whole = sorted(map(str, jaccard_join.similar_groups(docs).collect()))
+    monkeypatch.setattr(jaccard_join, "PART", 8)
+    assert sorted(map(str, jaccard_join.similar_groups(docs).collect())) == whole
+
+
 def test_token_files_round_trip(spark, docs, empty, rows, tmp_path):
     token_files.write_tokens(docs, str(tmp_path / "t"), tokenizer_json("word_bpe_49k.json"), 1, 49408)
     back = sorted(token_files.read_tokens(spark, str(tmp_path / "t")).collect(), key=lambda r: r["start"])
