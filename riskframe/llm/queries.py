@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import chat, exact_dedup, jaccard_join, mixing, packing, quality, token_files, toxicity, vector_search
+from riskframe.llm import chat, exact_dedup, jaccard_join, mixing, packing, passages, quality, token_files, toxicity, vector_search
 from riskframe.llm.tokens import tokenizer_json
 from riskframe.llm.work import documents, held_out, written
 from riskframe.session import run_folder
@@ -84,3 +84,8 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the smallest one reachable through texts of at least 80 % common shingles."""
     return jaccard_join.similar_groups(documents(spark, data_dir), percent=80)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of at least 50 words that a document repeats from another one, small changes included."""
+    return passages.repeated_passages(documents(spark, data_dir))

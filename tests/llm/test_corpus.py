@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm import chat, exact_dedup, jaccard_join, mixing, packing, quality, token_files, toxicity, vector_search
+from riskframe.llm import chat, exact_dedup, jaccard_join, mixing, packing, passages, quality, token_files, toxicity, vector_search
 from riskframe.llm.tokens import TextEncoder, tokenizer_json
 
 SCHEMA = "doc_id long, text string, source string, row string, id long, key string, epoch string"
@@ -183,3 +183,41 @@ def test_classifiers_tell_held_out_texts_apart(spark, docs, empty):
     judge = quality.fit(measured.filter("doc_id < 400").withColumnRenamed("good", "label"))
     assert quality.score(measured.filter("doc_id >= 400"), judge).filter((F.col("score") >= 0.5) != (F.col("good") == 1)).count() <= 4
     assert quality.score(quality.measure(docs), judge).filter(F.col("score").between(0, 1)).count() == docs.count()
+
+
+def test_common_words_and_stretches_by_brute_force():
+    draw = random.Random(5)
+    for _ in range(200):
+        a, b = ([draw.randrange(4) for _ in range(draw.randrange(9))] for _ in range(2))
+        longest = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, j in np.ndindex(len(a), len(b)):
+            longest[i + 1, j + 1] = longest[i, j] + 1 if a[i] == b[j] else max(longest[i, j + 1], longest[i + 1, j])
+        pairs = passages.common_words(a, b)[::-1]
+        assert len(pairs) == longest[-1, -1] and all(a[i] == b[j] for i, j in pairs)
+        assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
+    match = np.array([-1] * 3 + [0] * 9 + [-1] + [0] * 6 + [-1] * 5 + [0] * 4)
+    assert passages.stretches(match) == [(3, 19), (24, 28)]
+
+
+def test_chains_keep_moved_passages_apart():
+    assert sorted(passages.chains([0, 9, 20, 30, 400], [50, 60, 0, 12, 420])) == [[0, 1], [2, 3], [4]]
+
+
+def test_repeated_passages_are_found_with_changes(spark, docs, empty):
+    # Made up for the test: a passage of 60 words in many texts, once with two words changed, once in two halves.
+    shared = words(50, 60).split()
+    changed = [w if i not in (20, 41) else "new" for i, w in enumerate(shared)]
+    around = {i: (words(100 + i, 90), words(200 + i, 70)) for i in range(40)}
+    made = [(i, " ".join([a, *(changed if i == 7 else shared if i < 30 else []), b])) for i, (a, b) in around.items()]
+    made += [(40, words(300, 80) + " " + " ".join(shared[:30])), (41, words(301, 3000) + "\n" + " ".join(shared).upper()), (42, made[35][1]), made[3]]
+    found = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} | {r["source_id"] for r in found} == {*range(30), 35, 41, 42}
+    texts, reach = {i: t.lower().split() for i, t in made}, {}
+    for r in found:
+        here, there = texts[r["doc_id"]][r["start"] : r["end"]], texts[r["source_id"]][r["source_start"] : r["source_end"]]
+        assert r["matching"] >= 0.8 * len(here) and (here == there or 7 in (r["doc_id"], r["source_id"]))
+        if r["doc_id"] < 30:
+            reach.setdefault(r["doc_id"], set()).update(range(r["start"], r["end"]))
+    assert len(reach) >= 28 and all(at == set(range(90, 150)) for at in reach.values())
+    assert passages.repeated_passages(empty).count() == 0
+    assert {r["doc_id"] for r in passages.repeated_passages(docs).collect()} <= {0, 1, 2, 3, 4, 13, 14, 15}
