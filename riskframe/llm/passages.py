@@ -1,7 +1,8 @@
 """Passages that documents repeat from one another, changed words included, by collinear chaining.
 
 1. Seeds: of every 20 neighbouring five-word sequences the one with the
-   smallest hash. Texts that share 24 words in a row share a seed.
+   smallest hash. Texts that share 24 words in a row share a seed, unless a
+   phrase of fewer than 20 words recurs there: then it takes up to 43 words.
 2. Every occurrence of a shared seed is matched with one chosen occurrence, its
    source, so matches grow with the occurrences and not with their pairs.
 3. The matches of a document with a source are chained: a Fenwick tree finds for
@@ -10,9 +11,12 @@
    scores 1 and another one -4, and the stretches of maximal score are the
    passages, so at least 80 % of each passage's words match.
 
-The parts of one repeated passage can have different sources, for example where
-earlier documents hold a half each. A passage is therefore kept if it and those
-that touch it cover at least 50 words of the document.
+The parts of one repeated passage can have different sources. A passage is
+therefore kept if it and those that overlap it by five words cover at least 50
+words of the document; a shorter one inside another isn't reported. Passages
+that only touch stay apart, or a short line that a document repeats would count
+as a long passage. So a long passage is missed where all its seeds have sources
+that hold less than 50 words of it and meet without an overlap.
 
 Words are runs of anything but white space, compared without regard to the case
 of A-Z. Of a passage that many documents share, all but the source name the
@@ -70,6 +74,12 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mixed ^= mixed >> np.uint64(32)
     least = np.lib.stride_tricks.sliding_window_view(mixed, WINDOW).argmin(axis=1)
     at = np.unique(least + np.arange(len(least)))
+    if (mixed[at[1:]] == mixed[at[:-1]]).any():  # one word or phrase over and over: one seed per window will do
+        kept = [at[0]]
+        for place in at[1:]:
+            if place - kept[-1] >= WINDOW or mixed[place] != mixed[kept[-1]]:
+                kept.append(place)
+        at = np.array(kept)
     return at, mixed[at]
 
 
@@ -316,14 +326,15 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         _passage_rows(arrow_type),
         f"doc_id {id_type}, key long, start int, end int, source_id {id_type}, source_start int, source_end int, matching int")
 
-    by_start = Window.partitionBy("key").orderBy("start", "end")
+    by_start = Window.partitionBy("key").orderBy("start", F.desc("end"), "source_id", "source_start")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     covered = Window.partitionBy("key", "stretch")
     return (
         passages.repartition("key").distinct()
-        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        .withColumn("reached", F.coalesce(reached, F.lit(-1)))
+        .withColumn("opens", (F.col("start") > F.col("reached") - SEED).cast("int"))
         .withColumn("stretch", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("covered", F.max("end").over(covered) - F.min("start").over(covered))
-        .filter(F.col("covered") >= PASSAGE)
-        .drop("key", "opens", "stretch", "covered")
+        .filter((F.col("covered") >= PASSAGE) & ((F.col("end") > F.col("reached")) | (F.col("end") - F.col("start") >= PASSAGE)))
+        .drop("key", "reached", "opens", "stretch", "covered")
     )
