@@ -1,10 +1,10 @@
 """Passages that documents repeat from one another, changed words included, by collinear chaining.
 
-1. Seeds: of every 20 neighbouring five-word sequences the one with the
-   smallest hash. Texts that share 24 words in a row share a seed, unless a
-   phrase of fewer than 20 words recurs there: then it takes up to 43 words.
-2. Every occurrence of a shared seed is matched with one chosen occurrence, its
-   source, so matches grow with the occurrences and not with their pairs.
+1. Seeds: every five-word sequence, so texts that share five words in a row share
+   a seed. Where a sequence recurs within 20 words, it counts once.
+2. Seeds of one document only are dropped. Every occurrence of the others is
+   matched with one chosen occurrence, its source, so matches grow with the
+   occurrences and not with their pairs.
 3. The matches of a document with a source are chained: a Fenwick tree finds for
    each match the best earlier one in both texts, less a cost for the gap.
 4. Chains are aligned word by word, 50 words beyond both ends. A matching word
@@ -13,7 +13,8 @@
 
 The parts of one repeated passage can have different sources. A passage is
 therefore kept if it and those that overlap it by five words cover at least 50
-words of the document; a shorter one inside another isn't reported. Passages
+words of the document; a shorter one inside another isn't reported, nor one of
+equal words that starts less than five words before another and ends no later. Passages
 that only touch stay apart, or a short line that a document repeats would count
 as a long passage. So a long passage is missed where all its seeds have sources
 that hold less than 50 words of it and meet without an overlap.
@@ -36,6 +37,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,18 +45,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from riskframe.llm.work import written
 
-#: Words of a seed, and neighbouring sequences of which one becomes a seed.
-SEED, WINDOW = 5, 20
+#: Words of a seed, and of the stretches in which a recurring seed counts once.
+SEED, AGAIN = 5, 20
 #: Words of the shortest passage. Chains are aligned as far beyond their ends, and cut at gaps of twice as many words.
 PASSAGE = 50
 #: Cost of a gap, per word in either text, while chaining.
 GAP_COST = 0.05
 #: Score of a word without a match.
 MISMATCH = -4
-#: Seeds with more than this share of all occurrences are joined by broadcast: at most 50,000 of them.
-HOT_SHARE = 1 / 50_000
-#: Texts handled at a time.
-SLICE = 256
+#: Texts handled at a time, seeds dealt out at a time, and matches returned at a time.
+SLICE, HELD, ROWS = 256, 1 << 20, 1 << 16
+#: Characters of text whose seeds one task matches.
+TASK_CHARS = 1 << 25
 
 
 def word_hashes(texts: list[str | None]) -> list[np.ndarray]:
@@ -64,22 +66,20 @@ def word_hashes(texts: list[str | None]) -> list[np.ndarray]:
     return [np.fromiter(map(hashes.__getitem__, ws), np.uint64, len(ws)) for ws in words]
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the seeds of a text."""
+def seeds(words: np.ndarray, length: int = SEED) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of all sequences of so many words."""
     if len(words) < PASSAGE:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    mixed = np.zeros(len(words) - SEED + 1, np.uint64)
-    for i in range(SEED):
+    mixed = np.zeros(len(words) - length + 1, np.uint64)
+    for i in range(length):
         mixed = (mixed ^ words[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-    least = np.lib.stride_tricks.sliding_window_view(mixed, WINDOW).argmin(axis=1)
-    at = np.unique(least + np.arange(len(least)))
-    if (mixed[at[1:]] == mixed[at[:-1]]).any():  # one word or phrase over and over: one seed per window will do
-        kept = [at[0]]
-        for place in at[1:]:
-            if place - kept[-1] >= WINDOW or mixed[place] != mixed[kept[-1]]:
-                kept.append(place)
-        at = np.array(kept)
+    # One word or phrase over and over: once in every so many words will do.
+    order = mixed.argsort(kind="stable")
+    again = np.flatnonzero(mixed[order[1:]] == mixed[order[:-1]])
+    kept = np.ones(len(mixed), bool)
+    kept[order[again + 1][order[again + 1] // AGAIN == order[again] // AGAIN]] = False
+    at = np.flatnonzero(kept)
     return at, mixed[at]
 
 
@@ -160,7 +160,8 @@ def align(a: np.ndarray, b: np.ndarray, x: list[int], y: list[int]) -> np.ndarra
                 match[i + p] = j + q
         rest = max(SEED - skip, 0)
         if s < len(a):
-            match[s : s + rest] = np.arange(t, t + rest)
+            same = a[s : s + rest] == b[t : t + rest]  # two seeds can have one hash
+            match[s : s + rest] = np.where(same, np.arange(t, t + rest), -1)
             i, j = s + rest, t + rest
     return match
 
@@ -191,15 +192,79 @@ def stretches(match: np.ndarray) -> list[tuple[int, int]]:
     return [(first, end) for _, _, first, end in found]
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seed_rows(buckets: int, length: int):
+    """The seeds of many texts at a time, one row for each bucket of hashes."""
+
+    def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        offsets = (cuts * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    def dealt(held: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, at, hashes = zip(*held, strict=True)
+        key, place, seed = np.repeat(np.array(keys, np.int64), [len(p) for p in at]), np.concatenate(at).astype(np.int32), np.concatenate(hashes)
+        bucket = ((seed >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+        order = bucket.argsort(kind="stable")
+        bucket = bucket[order]
+        cuts = np.array([0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(bucket)])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[cuts[:-1]]), *[packed(v[order], cuts) for v in (seed.astype(np.uint32), key, place)]], names=["bucket", "seed", "key", "at"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                texts = word_hashes(part.column("text").to_pylist())
+                for key, words, parts in zip(part.column("key").to_pylist(), texts, part.column("parts").to_pylist(), strict=True):
+                    for span in parts:
+                        at, hashes = seeds(words[span["first"] : span["end"]], length)
+                        if len(at):
+                            held.append((key, at + span["first"], hashes))
+                            n += len(at)
+                if n >= HELD:
+                    yield dealt(held)
+                    held, n = [], 0
+        if held:
+            yield dealt(held)
+
+    return rows
+
+
+def _match_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every occurrence of a seed that several documents share, with the place of its source."""
+    parts = []
     for batch in batches:
-        for start in range(0, batch.num_rows, SLICE):
-            part = batch.slice(start, SLICE)
-            at, hashes = zip(*map(seeds, word_hashes(part.column("text").to_pylist())), strict=True)
-            keys = np.repeat(part.column("key").to_numpy(), [len(p) for p in at])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(keys), pa.array(np.concatenate(at).astype(np.int32))],
-                names=["seed", "key", "at"])
+        seed, key, at = (np.frombuffer(b"".join(batch.column(c).to_pylist()), t) for c, t in (("seed", "<u4"), ("key", "<i8"), ("at", "<i4")))
+        bucket = np.repeat(batch.column("bucket").to_numpy().astype(np.uint64), pc.binary_length(batch.column("seed")).to_numpy() // 4)
+        parts.append((bucket << np.uint64(32) | seed, key, at))
+    if not parts:
+        return
+    seed, key, at = map(np.concatenate, zip(*parts, strict=True))
+    del parts
+    order = seed.argsort()
+    same = seed[order[1:]] == seed[order[:-1]]
+    order = order[np.append(same, False) | np.insert(same, 0, False)]
+    seed, key, at = seed[order], key[order], at[order]
+    order = np.lexsort((at, key, seed))
+    seed, key, at = seed[order], key[order], at[order]
+    once = np.ones(len(seed), bool)  # equal rows are one document
+    once[1:] = (seed[1:] != seed[:-1]) | (key[1:] != key[:-1]) | (at[1:] != at[:-1])
+    seed, key, at = seed[once], key[once], at[once]
+    first = np.flatnonzero(np.insert(seed[1:] != seed[:-1], 0, True)) if len(seed) else np.empty(0, np.int64)
+    source = np.repeat(first, np.diff(np.append(first, len(seed))))
+    other = np.flatnonzero(key != key[source])
+    for start in range(0, len(other), ROWS):
+        here = other[start : start + ROWS]
+        there = source[here]
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (key[here], key[there], at[here], at[there])], names=["key", "source", "at", "source_at"])
+
+
+def thinned(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Of matches in a row, each a word after the one before, every fifth and the last: they cover the same words."""
+    follows = np.insert((np.diff(x) == 1) & (np.diff(y) == 1), 0, False)
+    nth = np.arange(len(x))
+    nth -= np.maximum.accumulate(np.where(follows, 0, nth))
+    return np.flatnonzero((nth % SEED == 0) | ~np.append(follows[1:], False))
 
 
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,6 +273,8 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
 
     def chained(pair: tuple[int, int], x: list[int], y: list[int]) -> list[tuple]:
+        kept = thinned(np.array(x), np.array(y))
+        x, y = np.array(x)[kept].tolist(), np.array(y)[kept].tolist()
         return [(*pair, [x[i] for i in path], [y[i] for i in path]) for path in chains(x, y)]
 
     pair, x, y = None, [], []
@@ -285,14 +352,13 @@ def _passage_rows(id_type: pa.DataType):
     return aligned
 
 
-def _matches(found: DataFrame) -> DataFrame:
-    """Every occurrence of a seed that several documents share, with the place of its source."""
-    shared = written(found.groupBy("seed").agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("first")).filter("n > 1"), "shared-seeds")
-    shared = shared.select("seed", "n", F.col("first.key").alias("source"), F.col("first.at").alias("source_at"))
-    often = F.col("n") > found.count() * HOT_SHARE
-    hot = F.broadcast(shared.filter(often))
-    rest = found.join(hot.select("seed"), "seed", "left_anti").join(shared.filter(~often), "seed")
-    return found.join(hot, "seed").unionByName(rest).filter("key <> source").select("key", "source", "at", "source_at")
+def _matches(texts: DataFrame, length: int = SEED) -> DataFrame:
+    """Matches of all sequences of so many words in the wanted parts of the texts."""
+    conf = texts.sparkSession.conf
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = max(int(conf.get("spark.sql.shuffle.partitions")), size // TASK_CHARS + 1)
+    rows = texts.select("key", "text", "parts").mapInArrow(_seed_rows(8 * tasks, length), "bucket int, seed binary, key binary, at binary")
+    return rows.repartition(tasks, "bucket").mapInArrow(_match_rows, "key long, source long, at int, source_at int")
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -304,8 +370,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     texts = texts.filter(F.length("text") >= 2 * PASSAGE - 1).withColumn("key", F.xxhash64("doc_id", "text"))
-    found = written(texts.select("key", "text").mapInArrow(_seed_rows, "seed long, key long, at int"), "seeds")
-    linked = written(_matches(found).repartition("key").sortWithinPartitions("key", "source", "at").mapInArrow(
+    whole = F.array(F.struct(F.lit(0).alias("first"), F.lit(2**31 - 1).alias("end")))
+    linked = written(_matches(texts.withColumn("parts", whole)).repartition("key").sortWithinPartitions("key", "source", "at").mapInArrow(
         _chain_rows, "key long, source long, x array<int>, y array<int>"), "chains")
 
     # A source that very many documents share goes to as many buckets as there are partitions, each with its own copy of the words.
@@ -329,6 +395,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     by_start = Window.partitionBy("key").orderBy("start", F.desc("end"), "source_id", "source_start")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     covered = Window.partitionBy("key", "stretch")
+    # A chance word before a passage can bring in a source of its own; the passage without that word says as much.
+    soon = Window.partitionBy("key").orderBy("start").rangeBetween(1, SEED - 1)
+    exact = (F.col("matching") == F.col("end") - F.col("start")) & (F.col("matching") >= PASSAGE + SEED - 1)
     return (
         passages.repartition("key").distinct()
         .withColumn("reached", F.coalesce(reached, F.lit(-1)))
@@ -336,5 +405,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         .withColumn("stretch", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("covered", F.max("end").over(covered) - F.min("start").over(covered))
         .filter((F.col("covered") >= PASSAGE) & ((F.col("end") > F.col("reached")) | (F.col("end") - F.col("start") >= PASSAGE)))
-        .drop("key", "reached", "opens", "stretch", "covered")
+        .withColumn("fringe", exact & F.coalesce(F.max("end").over(soon) >= F.col("end"), F.lit(False)))
+        .withColumn("said", F.coalesce(F.max(F.when(~F.col("fringe"), F.col("end"))).over(soon) >= F.col("end"), F.lit(False)))
+        .filter(~(F.col("fringe") & F.col("said")))
+        .drop("key", "reached", "opens", "stretch", "covered", "fringe", "said")
     )

@@ -221,3 +221,15 @@ def test_repeated_passages_are_found_with_changes(spark, docs, empty):
     assert len(reach) >= 28 and all(at == set(range(90, 150)) for at in reach.values())
     assert passages.repeated_passages(empty).count() == 0
     assert {r["doc_id"] for r in passages.repeated_passages(docs).collect()} <= {0, 1, 2, 3, 4, 13, 14, 15}
+
+
+def test_passages_with_evenly_scattered_changes_are_found(spark):
+    # Made up for the test: 60 words that two texts share but for every 12th word, in 60 pairs of texts.
+    made = []
+    for i in range(60):
+        shared = words(1000 + i, 60).split()
+        changed = [f"new{i}" if k % 12 == 11 else w for k, w in enumerate(shared)]
+        made += [(2 * i, " ".join([words(2000 + i, 80), *shared, words(3000 + i, 40)])), (2 * i + 1, " ".join([words(4000 + i, 30), *changed, words(5000 + i, 90)]))]
+    found = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted(min(r["doc_id"], r["source_id"]) for r in found) == list(range(0, 120, 2))
+    assert all(abs(r["doc_id"] - r["source_id"]) == 1 and r["end"] - r["start"] >= 59 and r["matching"] >= 55 for r in found)
