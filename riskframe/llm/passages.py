@@ -16,8 +16,11 @@ therefore kept if it and those that overlap it by five words cover at least 50
 words of the document; a shorter one inside another isn't reported, nor one of
 equal words that starts less than five words before another and ends no later. Passages
 that only touch stay apart, or a short line that a document repeats would count
-as a long passage. So a long passage is missed where all its seeds have sources
-that hold less than 50 words of it and meet without an overlap.
+as a long passage. Where pieces touch and together reach 50 words, every 50-word
+sequence there is therefore looked up among all such places, as the seeds were,
+which finds the documents that share the whole. Only a passage with changed words
+is still missed where all its seeds have sources that hold less than 50 words of
+it and meet without an overlap.
 
 Words are runs of anything but white space, compared without regard to the case
 of A-Z. Of a passage that many documents share, all but the source name the
@@ -140,6 +143,18 @@ def common_words(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return pairs
 
 
+def may_lengthen(a: list[int], b: list[int]) -> bool:
+    """Whether matches of ``a`` in ``b`` can lengthen a stretch right before ``a`` or make one: a new run needs five words."""
+    known, run = set(b), 0
+    if a and a[0] in known:
+        return True
+    for word in a:
+        run = run + 1 if word in known else 0
+        if run > -MISMATCH:
+            return True
+    return False
+
+
 def align(a: np.ndarray, b: np.ndarray, x: list[int], y: list[int]) -> np.ndarray:
     """For every word of ``a`` the position of its match in ``b``, or -1, along a chain of seeds at (x, y)."""
     match = np.full(len(a), -1, np.int64)
@@ -156,8 +171,11 @@ def align(a: np.ndarray, b: np.ndarray, x: list[int], y: list[int]) -> np.ndarra
             differ = np.flatnonzero(a[s - n : s][::-1] != b[t - n : t][::-1])
             tail = int(differ[0]) if len(differ) else n
             match[s - tail : s] = np.arange(t - tail, t)
-            for p, q in common_words(a[i : s - tail].tolist(), b[j : t - tail].tolist()):
-                match[i + p] = j + q
+            here, there = a[i : s - tail].tolist(), b[j : t - tail].tolist()
+            inner = 0 < i and s < len(a)
+            if inner or may_lengthen(here if i else here[::-1], there):
+                for p, q in common_words(here, there):
+                    match[i + p] = j + q
         rest = max(SEED - skip, 0)
         if s < len(a):
             same = a[s : s + rest] == b[t : t + rest]  # two seeds can have one hash
@@ -273,8 +291,13 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
 
     def chained(pair: tuple[int, int], x: list[int], y: list[int]) -> list[tuple]:
-        kept = thinned(np.array(x), np.array(y))
-        x, y = np.array(x)[kept].tolist(), np.array(y)[kept].tolist()
+        if len(x) == 1:
+            return [(*pair, x, y)]
+        here, there = np.array(x), np.array(y)
+        kept = thinned(here, there)
+        x, y = here[kept].tolist(), there[kept].tolist()
+        if x[-1] - x[0] == y[-1] - y[0] == len(here) - 1 and (np.diff(there) == 1).all():  # one run
+            return [(*pair, x, y)]
         return [(*pair, [x[i] for i in path], [y[i] for i in path]) for path in chains(x, y)]
 
     pair, x, y = None, [], []
@@ -361,21 +384,13 @@ def _matches(texts: DataFrame, length: int = SEED) -> DataFrame:
     return rows.repartition(tasks, "bucket").mapInArrow(_match_rows, "key long, source long, at int, source_at int")
 
 
-def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every passage that a document shares with its source.
-
-    Columns: doc_id, start and end (words of the document, the end not
-    included), source_id, source_start, source_end, and matching, the number
-    of words that are equal.
-    """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    texts = texts.filter(F.length("text") >= 2 * PASSAGE - 1).withColumn("key", F.xxhash64("doc_id", "text"))
-    whole = F.array(F.struct(F.lit(0).alias("first"), F.lit(2**31 - 1).alias("end")))
-    linked = written(_matches(texts.withColumn("parts", whole)).repartition("key").sortWithinPartitions("key", "source", "at").mapInArrow(
+def _passages(texts: DataFrame, length: int = SEED) -> DataFrame:
+    """Aligned passages of any length around the sequences of so many words that the texts' parts share."""
+    linked = written(_matches(texts, length).repartition("key").sortWithinPartitions("key", "source", "at").mapInArrow(
         _chain_rows, "key long, source long, x array<int>, y array<int>"), "chains")
 
     # A source that very many documents share goes to as many buckets as there are partitions, each with its own copy of the words.
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     linked = linked.withColumn("bucket", F.pmod(F.hash("key"), F.lit(buckets)))
     reach = [F.col(v)[0] - PASSAGE for v in "xy"], [F.element_at(v, -1) + SEED + PASSAGE for v in "xy"]
     pieces = linked.select("key", F.struct("source", "bucket", "x", "y", reach[0][0].alias("first"), reach[1][0].alias("end")).alias("piece"))
@@ -384,14 +399,41 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.col("source").alias("key"), F.struct("source", "bucket", none.alias("x"), none.alias("y"), "first", "end").alias("piece"))
     wanted = pieces.unionByName(sources).groupBy("key").agg(F.collect_list("piece").alias("wanted"))
 
-    id_type = docs.schema[id_column].dataType.simpleString()
-    arrow_type = to_arrow_type(docs.schema[id_column].dataType)
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    arrow_type = to_arrow_type(texts.schema["doc_id"].dataType)
     cut = texts.join(wanted, "key").select("doc_id", "key", "text", "wanted").mapInArrow(
         _cut_rows(arrow_type), f"doc_id {id_type}, key long, source long, bucket int, x array<int>, y array<int>, first int, words binary")
-    passages = cut.repartition("source", "bucket").sortWithinPartitions("source", "bucket", F.col("x").isNotNull()).mapInArrow(
+    return cut.repartition("source", "bucket").sortWithinPartitions("source", "bucket", F.col("x").isNotNull()).mapInArrow(
         _passage_rows(arrow_type),
         f"doc_id {id_type}, key long, start int, end int, source_id {id_type}, source_start int, source_end int, matching int")
 
+
+def _patchwork(pieces: DataFrame) -> DataFrame:
+    """Where pieces of less than a passage touch or overlap and together reach one: key and parts."""
+    by_start = Window.partitionBy("key").orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
+    stretch = F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    parts = pieces.withColumn("opens", opens).withColumn("stretch", stretch).groupBy("key", "stretch").agg(
+        F.min("start").alias("first"), F.max("end").alias("end"), F.max(F.col("end") - F.col("start")).alias("longest"))
+    parts = parts.filter((F.col("end") - F.col("first") >= PASSAGE) & (F.col("longest") < F.col("end") - F.col("first")))
+    return parts.groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("parts"))
+
+
+def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every passage that a document shares with its source.
+
+    Columns: doc_id, start and end (words of the document, the end not
+    included), source_id, source_start, source_end, and matching, the number
+    of words that are equal.
+    """
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    texts = texts.filter(F.length("text") >= 2 * PASSAGE - 1).withColumn("key", F.xxhash64("doc_id", "text"))
+    whole = F.array(F.struct(F.lit(0).alias("first"), F.lit(2**31 - 1).alias("end")))
+    pieces = written(_passages(texts.withColumn("parts", whole)), "pieces")
+    patched = written(_patchwork(pieces), "patchwork")
+    passages = pieces.unionByName(_passages(texts.join(patched, "key"), PASSAGE))
+
     by_start = Window.partitionBy("key").orderBy("start", F.desc("end"), "source_id", "source_start")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     covered = Window.partitionBy("key", "stretch")

@@ -233,3 +233,29 @@ def test_passages_with_evenly_scattered_changes_are_found(spark):
     found = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
     assert sorted(min(r["doc_id"], r["source_id"]) for r in found) == list(range(0, 120, 2))
     assert all(abs(r["doc_id"] - r["source_id"]) == 1 and r["end"] - r["start"] >= 59 and r["matching"] >= 55 for r in found)
+
+
+def test_passages_made_of_common_lines_are_found(spark):
+    # Made up for the test: many texts hold one of two lines, some both in a row. Others hold the words where the lines meet.
+    one, two = words(70, 30).split(), words(71, 30).split()
+    inner = [one, two, one[-8:] + two[:8]]
+    made = [(i, " ".join([words(6000 + i, 60), *(one + two if i < 12 else inner[i % 3]), words(7000 + i, 60)])) for i in range(400)]
+    found = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    long = [r for r in found if r["end"] - r["start"] >= 60]
+    assert {r["doc_id"] for r in long} | {r["source_id"] for r in long} == set(range(12))
+
+
+def test_ends_without_a_run_of_equal_words_change_no_stretch(monkeypatch):
+    draw = random.Random(8)
+    made = []
+    for _ in range(300):
+        a, b = (np.array([draw.randrange(12) for _ in range(40)], np.uint32) for _ in range(2))
+        b[15:20] = a[20:25]
+        made.append((a, b))
+
+    def spans():
+        return [[s for s in passages.stretches(passages.align(a, b, [20], [15])) if s[1] - s[0] >= 5] for a, b in made]
+
+    quick = spans()
+    monkeypatch.setattr(passages, "may_lengthen", lambda a, b: True)
+    assert quick == spans()
