@@ -4,9 +4,13 @@ A configuration is a multiset of lengths that fits one sequence. The linear
 program asks for the cheapest mix of configurations that covers the length
 histogram. It is solved by multiplicative weights: every length has a price,
 a knapsack dynamic program finds the most valuable configuration at those
-prices, and the lengths it covers become cheaper. Each configuration is
-realised a whole number of times (rounding down keeps supply), and what the
-rounding leaves is placed best-fit, longest first.
+prices, and the lengths it covers become cheaper. The fractional uses of each
+configuration add up over all rounds. They are scaled and rounded down once, at
+the end, and what the rounding leaves is placed best-fit, longest first.
+
+With widely spread lengths, taking whole configurations at once often gives the
+fewest sequences possible. This is tried first, and the program is solved where
+it needs more than the lower bound. The packing with fewer sequences is used.
 
 The driver sees only the histogram, at most one number per token length, so
 its work does not depend on the number of documents. Tokenising, ranking and
@@ -39,6 +43,8 @@ from riskframe.llm.work import written
 SLICE = 256
 #: Strength of one price update: a length whose whole supply is taken loses this share of its price.
 STEP = 0.2
+#: The same while the linear program is solved: smaller steps come closer to its optimum.
+PRICE_STEP = 0.05
 #: Share of the scarcest length's supply that one configuration takes.
 TAKE = 0.5
 
@@ -70,11 +76,8 @@ def best_configuration(prices: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(out, dtype=np.int64)
 
 
-def pack_histogram(counts: np.ndarray, capacity: int, rounds: int = 150) -> list[tuple[list[int], int]]:
-    """Configurations and how often each is used; together they hold every piece exactly once.
-
-    ``counts[l]`` is the number of pieces of length l, for l up to ``capacity``.
-    """
+def _pack_at_once(counts: np.ndarray, capacity: int, rounds: int = 150) -> list[tuple[list[int], int]]:
+    """Use up half of the scarcest supply of each round's configuration at once."""
     left = np.asarray(counts, dtype=np.int64).copy()
     plan: list[tuple[list[int], int]] = []
     if left[capacity]:
@@ -97,6 +100,48 @@ def pack_histogram(counts: np.ndarray, capacity: int, rounds: int = 150) -> list
     return _fill_best_fit(plan, left, capacity)
 
 
+def solve_program(counts: np.ndarray, capacity: int, rounds: int = 600) -> tuple[dict[tuple[int, ...], float], float]:
+    """Fractional uses of configurations that cover the histogram, and a lower bound on their sum."""
+    price = np.where(counts > 0, np.arange(capacity + 1) / capacity, 0.0)
+    uses: dict[tuple[int, ...], float] = {}
+    bound = 0.0
+    for _ in range(rounds):
+        chosen = best_configuration(price, capacity)
+        bound = max(bound, float(price @ counts / price[chosen].sum()))
+        lengths, each = np.unique(chosen, return_counts=True)
+        use = float((counts[lengths] / each).min())
+        config = tuple(sorted(chosen.tolist(), reverse=True))
+        uses[config] = uses.get(config, 0.0) + use
+        price[lengths] *= np.exp(-PRICE_STEP * each * use / counts[lengths])
+    scale = bound / sum(uses.values())
+    return {config: use * scale for config, use in uses.items()}, bound
+
+
+def _pack_by_program(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Round the solution of the linear program down and place the rest best-fit."""
+    left, plan = counts.copy(), []
+    uses, _ = solve_program(counts, capacity)
+    for config, use in sorted(uses.items(), key=lambda u: -u[1]):
+        lengths, each = np.unique(config, return_counts=True)
+        times = min(int(use), int((left[lengths] // each).min()))
+        if times:
+            left[lengths] -= each * times
+            plan.append((list(config), times))
+    return _fill_best_fit(plan, left, capacity)
+
+
+def pack_histogram(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Configurations and how often each is used; together they hold every piece exactly once.
+
+    ``counts[l]`` is the number of pieces of length l, for l up to ``capacity``.
+    """
+    counts = np.asarray(counts, dtype=np.int64)
+    plan = _pack_at_once(counts, capacity)
+    if sum(times for _, times in plan) <= fewest_possible(counts, capacity):
+        return plan
+    return min(plan, _pack_by_program(counts, capacity), key=lambda p: sum(times for _, times in p))
+
+
 def _fill_best_fit(plan: list[tuple[list[int], int]], left: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
     """Place the remaining pieces, longest first, where the least room is left over.
 

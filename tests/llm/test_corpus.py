@@ -259,3 +259,11 @@ def test_ends_without_a_run_of_equal_words_change_no_stretch(monkeypatch):
     quick = spans()
     monkeypatch.setattr(passages, "may_lengthen", lambda a, b: True)
     assert quick == spans()
+
+
+def test_packing_few_lengths_solves_the_program():
+    counts = np.zeros(2049, dtype=np.int64)
+    counts[[1100, 850, 348]] = 1000, 1000, 500
+    plan = packing.pack_histogram(counts, 2048)
+    assert (np.bincount(np.concatenate([np.repeat(c, n) for c, n in plan]), minlength=2049) == counts).all()
+    assert all(sum(c) <= 2048 for c, _ in plan) and sum(n for _, n in plan) <= 1105
