@@ -289,10 +289,12 @@ def in_parallel(fn, items, parallelism: int) -> list:
         return list(pool.map(fn, items))
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, n_candidates: int = 4, k: int = 3,
-                          rounds: int = 50, seed: int = 7) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, data_dir: str, n_candidates: int = 4, k: int = 5,
+                          rounds: int = DEFAULT.rounds, seed: int = 7) -> DataFrame:
     """Random search over tree depth, row subsampling and column subsampling by k-fold AUC.
 
+    Candidates have as many rounds as the default model and as many folds as its
+    cross-validation, so their AUCs can be compared with its own.
     One row per candidate: its settings, mean and minimum fold AUC, and its
     rank (1 = best mean AUC).
     """

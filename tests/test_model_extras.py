@@ -42,3 +42,16 @@ def test_search_ranks_by_mean_auc(spark, sf001):
     best = min(rows, key=lambda r: r.rank)
     assert all(best.mean_auc >= r.mean_auc for r in rows)
     assert all(r.min_auc <= r.mean_auc for r in rows)
+
+
+def test_search_judges_models_of_the_default_size(spark, monkeypatch):
+    seen = []
+
+    def folds(spark, data_dir, k, params):
+        seen.append((k, params.rounds))
+        return spark.createDataFrame([(1, 10, 0.5)], "fold int, n_val bigint, val_auc double")
+
+    monkeypatch.setattr(modeling, "fold_input", lambda *a: None)
+    monkeypatch.setattr(modeling, "_cv", folds)
+    assert modeling.hyperparameter_search(spark, "unused").count() == 4
+    assert seen == [(5, modeling.DEFAULT.rounds)] * 4
