@@ -37,8 +37,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of texts that share at least 80 % of their five-word shingles."""
-    copies = jaccard_join.similar_groups(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Ids can be missing or shared by several texts, so rows are told apart by a hash as well.
+    keyed = docs.withColumn("row_hash", F.xxhash64("doc_id", "text")).withColumn("row_key", F.struct("doc_id", "row_hash"))
+    groups = jaccard_join.similar_groups(keyed, id_column="row_key")
+    copies = groups.filter(F.col("doc_id.row_hash") != F.col("component_id.row_hash")).select("doc_id.row_hash")
+    return keyed.join(copies, "row_hash", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from riskframe.llm import chat, exact_dedup, jaccard_join, mixing, packing, passages, quality, token_files, toxicity, vector_search
 from riskframe.llm.tokens import TextEncoder, tokenizer_json
 
@@ -267,3 +268,11 @@ def test_packing_few_lengths_solves_the_program():
     plan = packing.pack_histogram(counts, 2048)
     assert (np.bincount(np.concatenate([np.repeat(c, n) for c, n in plan]), minlength=2049) == counts).all()
     assert all(sum(c) <= 2048 for c, _ in plan) and sum(n for _, n in plan) <= 1105
+
+
+def test_near_copies_go_by_row_and_not_by_id(spark):
+    # Made up for the test: id 5 belongs to a near copy and to another text, and two near copies have no id.
+    base, other, third = words(80, 200), words(81, 200), words(82, 200)
+    made = [(1, base), (5, base + " end"), (5, other), (None, third), (None, third + " end")]
+    kept = [r["text"] for r in corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(made, "doc_id long, text string"), "").collect()]
+    assert len(kept) == 3 and base in kept and other in kept
