@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import chat, exact_dedup, jaccard_join, mixing, packing, passages, quality, token_files, toxicity, vector_search
+from riskframe.llm import (
+    chat, exact_dedup, jaccard_join, mixing, packing, passages, phrases, quality, spelling, token_files, toxicity, url_filter, vector_search,
+)
 from riskframe.llm.tokens import tokenizer_json
 from riskframe.llm.work import documents, held_out, written
 from riskframe.session import run_folder
 
 #: Score from which a text counts as toxic.
 TOXIC_FROM = 0.7
+#: Parts of the web that are always crawled or never: the beginning of host and path, and the verdict.
+URL_RULES = (
+    ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"),
+)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +95,20 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of at least 50 words that a document repeats from another one, small changes included."""
     return passages.repeated_passages(documents(spark, data_dir))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every frequent word of the texts with the more frequent form that it is a variant of."""
+    return spelling.spelling_variants(spelling.word_counts(docs, least_letters=6), least_n=5, times=5)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is worth crawling, by rules and by the words in it."""
+    pages = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet").select("page_id", "url")
+    vocabulary = spelling.word_counts(documents(spark, data_dir), least_letters=2)
+    return url_filter.judge_urls(pages, vocabulary, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of up to five words in every language."""
+    return phrases.collocations(documents(spark, data_dir), longest=5, least=100, top=2000)
