@@ -100,6 +100,23 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, root: str | None = None) -
     return out
 
 
+def land_csv_files(spark: SparkSession, paths: dict[str, str], root: str | None = None) -> DataFrame:
+    """Land tables that come as headed CSV without a declared schema.
+
+    ``paths`` has the file or folder of every table. Missing values are
+    recognised, every column gets the type that its fields fit, and the table
+    replaces ``<root>/landed/<name>``. One row per table and column: its type, the
+    landed rows and the missing values among them.
+    """
+    root = root or run_folder(spark, "layers")
+    found = []
+    for name, path in paths.items():
+        table, columns = csv.settle_columns(csv.read_fields(spark, path))
+        layers.write_layer(table, root, "landed", name)
+        found += [(name, c.name, c.data_type, c.n_rows, c.n_missing) for c in columns]
+    return spark.createDataFrame(found, "table_name string, column_name string, data_type string, n_rows bigint, n_missing bigint")
+
+
 TYPE_COUNTS_SQL = """
 SELECT table_name,
        CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
