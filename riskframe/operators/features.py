@@ -11,7 +11,7 @@ pass each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import count_where, safe_ratio
@@ -154,3 +154,71 @@ def ratio_features(applicants: DataFrame, bureau: DataFrame) -> DataFrame:
         safe_ratio("AMT_ANNUITY", "AMT_CREDIT").alias("annuity_credit"),
         safe_ratio("__total_debt", "AMT_INCOME_TOTAL").alias("debt_income"),
     )
+
+
+def lateness_summary(instalments: DataFrame) -> DataFrame:
+    """Per client: instalments, the share paid late, the mean delay of those and the total left unpaid."""
+    delay = F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
+    short = F.col("AMT_INSTALMENT") - F.coalesce(F.col("AMT_PAYMENT"), F.lit(0.0))
+    return instalments.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("n_instalments"),
+        F.avg(F.when(delay > 0, 1.0).otherwise(0.0)).alias("late_share"),
+        F.avg(F.when(delay > 0, delay)).alias("mean_days_late"),
+        F.sum(F.greatest(short, F.lit(0.0))).alias("total_shortfall"),
+    )
+
+
+def instalment_lateness(applicants: DataFrame, instalments: DataFrame) -> DataFrame:
+    return attach(applicants, lateness_summary(instalments), {"n_instalments": 0})
+
+
+def late_run_summary(instalments: DataFrame) -> DataFrame:
+    """Per client: how often its loans fell behind and the longest unbroken run of late instalments.
+
+    An instalment is late if it was paid after its due day, or is still unpaid
+    although that day has passed. All late instalments of a loan with equally many
+    punctual ones before them form a run, so each window holds one loan.
+    """
+    loan = [KEY, "SK_ID_PREV"]
+    paid, due = F.col("DAYS_ENTRY_PAYMENT"), F.col("DAYS_INSTALMENT")
+    is_late = F.coalesce(paid > due, due < 0)
+    numbered = instalments.groupBy(*loan, "NUM_INSTALMENT_NUMBER").agg(F.max(is_late).alias("late"))
+    before = Window.partitionBy(*loan).orderBy("NUM_INSTALMENT_NUMBER").rowsBetween(Window.unboundedPreceding, 0)
+    runs = numbered.withColumn("punctual", F.count_if(~F.col("late")).over(before)).groupBy(*loan, "punctual").agg(
+        F.count_if("late").alias("length"))
+    return runs.groupBy(KEY).agg(F.count_if(F.col("length") > 0).alias("n_late_runs"), F.max("length").alias("longest_late_run"))
+
+
+def peak_open_summary(bureau: DataFrame) -> DataFrame:
+    """Per client: the most credits open on one day, the last such day, and the largest amount open at once.
+
+    Every credit opens on one day and is gone after another. These changes are
+    added up per client and day first, so the running totals of a client pass over
+    days, however many credits it has.
+    """
+    opened, ended = F.col("DAYS_CREDIT"), F.col("DAYS_ENDDATE_FACT")
+    last = F.least(F.coalesce(ended, F.when(F.col("CREDIT_ACTIVE") == "Closed", opened), F.lit(0)).cast("long"), F.lit(0).cast("long"))
+    amount = F.coalesce(F.col("AMT_CREDIT_SUM"), F.lit(0.0)).cast("decimal(28,6)")
+    spans = bureau.select(KEY, opened.alias("first"), last.alias("last"), amount.alias("amount")).where("first <= last")
+    changes = spans.select(KEY, F.explode(F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("n"), F.col("amount").alias("amount")),
+        F.struct((F.col("last") + 1).alias("day"), F.lit(-1).alias("n"), (-F.col("amount")).alias("amount")))).alias("change"))
+    days = changes.groupBy(KEY, "change.day").agg(F.sum("change.n").alias("n"), F.sum("change.amount").alias("amount"))
+    so_far = Window.partitionBy(KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    following = F.lead("day").over(Window.partitionBy(KEY).orderBy("day"))
+    open_ = days.select(KEY, (following - 1).alias("until"), F.sum("n").over(so_far).alias("n"), F.sum("amount").over(so_far).alias("amount")).where("n > 0")
+    return open_.groupBy(KEY).agg(
+        F.max("n").alias("max_open"), F.max_by("until", F.struct("n", "until")).alias("last_peak_day"),
+        F.max("amount").cast("double").alias("max_open_amount"))
+
+
+def known_by(applications: DataFrame, history: DataFrame, aggregates: list) -> DataFrame:
+    """``applications`` with aggregates over the client's history that had landed by their LOAD_TS.
+
+    An application is one row per client here, so the join doesn't multiply the
+    history, and the hot side of a hot client can be split.
+    """
+    scored = applications.select(KEY, F.col("LOAD_TS").alias("known_ts")).distinct()
+    known = history.join(scored, KEY).where(F.col("LOAD_TS") <= F.col("known_ts"))
+    found = known.groupBy(KEY, F.col("known_ts").alias("LOAD_TS")).agg(*aggregates)
+    return applications.join(found, [KEY, "LOAD_TS"], "left")

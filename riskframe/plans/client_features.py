@@ -555,3 +555,62 @@ SELECT apps.SK_ID_CURR, is_train, coalesce(f.r, 0) AS n_prev_refusals, f.a AS av
        AMT_CREDIT / nullif(AMT_INCOME_TOTAL, 0) AS credit_income, b.d / nullif(AMT_INCOME_TOTAL, 0) AS debt_income
 FROM apps LEFT JOIN f USING (SK_ID_CURR) LEFT JOIN p USING (SK_ID_CURR)
      LEFT JOIN b USING (SK_ID_CURR) LEFT JOIN h USING (SK_ID_CURR)"""
+
+
+# ---------------------------------------------------------------- repayments and open credits
+
+def instalment_lateness_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: instalments, share paid late, mean days late and total left unpaid."""
+    t = Tables(spark, data_dir)
+    return features.instalment_lateness(t.applicants().select(KEY), t.instalments)
+
+
+INSTALMENT_LATENESS_SQL = "WITH " + APPLICANTS_SQL + """,
+i AS (SELECT *, DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT AS delay,
+             AMT_INSTALMENT - CASE WHEN AMT_PAYMENT IS NULL OR isnan(AMT_PAYMENT) THEN 0 ELSE AMT_PAYMENT END AS short
+      FROM installments_payments)
+SELECT SK_ID_CURR, count(i.SK_ID_PREV) AS n_instalments,
+       count(*) FILTER (WHERE delay > 0) / nullif(count(i.SK_ID_PREV), 0) AS late_share,
+       avg(delay) FILTER (WHERE delay > 0) AS mean_days_late,
+       CASE WHEN count(i.SK_ID_PREV) > 0 THEN coalesce(sum(short) FILTER (WHERE short > 0), 0) END AS total_shortfall
+FROM applicants LEFT JOIN i USING (SK_ID_CURR) GROUP BY SK_ID_CURR"""
+
+
+def late_payment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: how often past loans fell behind and the longest run of late instalments."""
+    t = Tables(spark, data_dir)
+    return features.attach(t.applicants().select(KEY), features.late_run_summary(t.instalments))
+
+
+LATE_PAYMENT_RUNS_SQL = "WITH " + APPLICANTS_SQL + """,
+i AS (SELECT SK_ID_CURR, SK_ID_PREV, NUM_INSTALMENT_NUMBER AS no,
+             bool_or(coalesce(DAYS_ENTRY_PAYMENT > DAYS_INSTALMENT, DAYS_INSTALMENT < 0)) AS late
+      FROM installments_payments GROUP BY ALL),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY SK_ID_CURR, SK_ID_PREV ORDER BY no)
+                     - row_number() OVER (PARTITION BY SK_ID_CURR, SK_ID_PREV, late ORDER BY no) AS island FROM i),
+runs AS (SELECT SK_ID_CURR, count(*) FILTER (WHERE late) AS length FROM numbered GROUP BY SK_ID_CURR, SK_ID_PREV, late, island),
+f AS (SELECT SK_ID_CURR, count(*) FILTER (WHERE length > 0) AS n_late_runs, max(length) AS longest_late_run FROM runs GROUP BY SK_ID_CURR)
+SELECT applicants.SK_ID_CURR, n_late_runs, longest_late_run FROM applicants LEFT JOIN f USING (SK_ID_CURR)"""
+
+
+def peak_open_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applicant: the most external credits open at once, the last such day and the largest amount open at once."""
+    t = Tables(spark, data_dir)
+    return features.attach(t.applicants().select(KEY), features.peak_open_summary(t.bureau), {"max_open": 0})
+
+
+# Stated day by day: every applicant's credits that are open on each day on which one of them opens or ends.
+PEAK_OPEN_CREDITS_SQL = "WITH " + APPLICANTS_SQL + """,
+b AS (SELECT SK_ID_CURR, DAYS_CREDIT AS lo,
+             least(0, CASE WHEN DAYS_ENDDATE_FACT IS NULL OR isnan(DAYS_ENDDATE_FACT)
+                           THEN CASE WHEN CREDIT_ACTIVE = 'Closed' THEN DAYS_CREDIT ELSE 0 END
+                           ELSE CAST(DAYS_ENDDATE_FACT AS BIGINT) END) AS hi,
+             CASE WHEN AMT_CREDIT_SUM IS NULL OR isnan(AMT_CREDIT_SUM) THEN 0 ELSE AMT_CREDIT_SUM END AS amount
+      FROM bureau WHERE SK_ID_CURR IN (SELECT SK_ID_CURR FROM applicants)),
+days AS (SELECT SK_ID_CURR, lo AS day FROM b WHERE lo <= hi UNION SELECT SK_ID_CURR, hi FROM b WHERE lo <= hi),
+counted AS (SELECT SK_ID_CURR, day, count(*) AS n, sum(amount) AS amount
+            FROM days JOIN b USING (SK_ID_CURR) WHERE day BETWEEN lo AND hi GROUP BY ALL),
+f AS (SELECT SK_ID_CURR, max(n) AS max_open, max(amount) AS max_open_amount FROM counted GROUP BY SK_ID_CURR),
+p AS (SELECT SK_ID_CURR, max(day) AS last_peak_day FROM counted JOIN f USING (SK_ID_CURR) WHERE n = max_open GROUP BY SK_ID_CURR)
+SELECT applicants.SK_ID_CURR, coalesce(max_open, 0) AS max_open, last_peak_day, max_open_amount
+FROM applicants LEFT JOIN f USING (SK_ID_CURR) LEFT JOIN p USING (SK_ID_CURR)"""

@@ -20,7 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.models import boosting
+from riskframe.models import boosting, explanations
 from riskframe.models.boosting import BoostingParams, FeatureSpec
 from riskframe.operators import features
 from riskframe.operators.metrics import auc_value, roc_auc
@@ -219,6 +219,13 @@ def rank_scored_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_desc(scored, "pd", out="risk_rank")
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every input added to or took away from each unlabelled applicant's log-odds of default."""
+    tr = train_model(spark, data_dir)
+    train = model_input(spark, data_dir).where(~F.col("is_val"))
+    return explanations.explain(tr.model, tr.spec, train, applicant_features(spark, data_dir, "application_test"), KEY)
+
+
 def early_stopping_model(spark: SparkSession, data_dir: str, root: str | None = None, rate: float = 0.05,
                          max_rounds: int = 1000, patience: int = 50, first_budget: int = 100) -> DataFrame:
     """Boosted trees at a slower rate, stopped once validation AUC stalls for ``patience`` rounds.

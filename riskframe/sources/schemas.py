@@ -1,4 +1,4 @@
-"""Declared schemas of the four raw credit tables.
+"""Declared schemas of the raw credit tables and of those that follow loans and scores.
 
 Jobs read with these schemas instead of inferring types, so a file whose
 column is missing or has changed type fails loudly at the scan.
@@ -70,3 +70,18 @@ RAW_TABLES = {
     "previous_application": PREVIOUS_APPLICATION,
     "bureau": BUREAU,
 }
+
+INSTALLMENTS_PAYMENTS = _struct([
+    ("SK_ID_PREV", _L), ("SK_ID_CURR", _L), ("NUM_INSTALMENT_NUMBER", _L), ("DAYS_INSTALMENT", _L),
+    ("DAYS_ENTRY_PAYMENT", _L), ("AMT_INSTALMENT", _D), ("AMT_PAYMENT", _D),
+])
+
+SCORED_APPLICATIONS = _struct([("SK_ID_CURR", _L), ("PD", _D), ("LOAD_TS", _TS)])
+LOAN_OUTCOMES = _struct([("SK_ID_CURR", _L), ("TARGET", _I), ("LOAD_TS", _TS)])
+
+# Every table that a job can read; the raw layer holds the first four.
+ALL_TABLES = RAW_TABLES | {
+    "installments_payments": INSTALLMENTS_PAYMENTS,
+    "scored_applications": SCORED_APPLICATIONS,
+    "loan_outcomes": LOAN_OUTCOMES,
+}

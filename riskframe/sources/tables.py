@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.sources.schemas import RAW_TABLES
+from riskframe.sources.schemas import ALL_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -51,7 +51,7 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one raw table, NaN left as it is: the declared columns first, then all others as stored."""
-    declared = RAW_TABLES[name]
+    declared = ALL_TABLES[name]
     path = table_path(data_dir, name)
     stored = spark.read.parquet(path).schema
     if check:
@@ -66,7 +66,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True
 
 
 class Tables:
-    """Lazy accessors for the four credit tables of one data folder."""
+    """Lazy accessors for the credit tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -91,6 +91,18 @@ class Tables:
     def bureau(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "bureau")
 
+    @property
+    def instalments(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "installments_payments")
+
+    @property
+    def scored(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "scored_applications")
+
+    @property
+    def outcomes(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "loan_outcomes")
+
     def applicants(self) -> DataFrame:
         """Every applicant of both tables: SK_ID_CURR, is_train, TARGET (NULL for test)."""
         train = self.train.select("SK_ID_CURR", F.lit(True).alias("is_train"), F.col("TARGET"))

@@ -50,12 +50,12 @@ def _arrow_type(t):
 def write_tables(folder: str, **tables: list[dict]) -> str:
     """Write small raw tables (missing columns NULL) in their declared schemas.
 
-    Tables not given are written empty, so every job can read all four.
+    Tables not given are written empty, so every job can read all it needs.
     """
-    from riskframe.sources.schemas import RAW_TABLES
+    from riskframe.sources.schemas import ALL_TABLES
 
     os.makedirs(folder, exist_ok=True)
-    for name, schema in RAW_TABLES.items():
+    for name, schema in ALL_TABLES.items():
         rows = tables.get(name, [])
         arrays = []
         fields = []
