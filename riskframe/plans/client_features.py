@@ -23,9 +23,9 @@ from riskframe.sources.tables import Tables
 KEY = "SK_ID_CURR"
 
 
-def _clean_features(t: Tables) -> DataFrame:
-    """Per client on cleaned history: n_prev_refusals and avg_annuity_prev."""
-    prev = t.prev.select(KEY, "AMT_ANNUITY", "DAYS_DECISION", "NAME_CONTRACT_STATUS")
+def _clean_features(t: Tables, history: DataFrame | None = None) -> DataFrame:
+    """Per client on cleaned history (all of it, or the given rows): n_prev_refusals and avg_annuity_prev."""
+    prev = (t.prev if history is None else history).select(KEY, "AMT_ANNUITY", "DAYS_DECISION", "NAME_CONTRACT_STATUS")
     _, cap = cleaning.annuity_cap(prev)
     clean = prev.where(cleaning.keep_condition(cap))
     return features.history_features(clean)

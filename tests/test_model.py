@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskframe.models import boosting
 from riskframe.operators.metrics import auc_value, roc_auc
-from riskframe.plans import modeling
+from riskframe.plans import modeling, rescoring
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +99,38 @@ def test_cross_validation_folds(spark, sf001, trained):
     assert sum(sizes) == trained.n_train + trained.n_val
     assert max(sizes) - min(sizes) <= 2
     assert all(0.0 <= r.val_auc <= 1.0 for r in rows)
+
+
+def test_the_same_seed_gives_the_same_auc(spark, sf001):
+    params = modeling.DEFAULT.with_(rounds=8)
+    first = modeling.train_model(spark, sf001, params).val_auc
+    for key in [k for k in modeling._MODELS if params in k]:
+        del modeling._MODELS[key]
+    again = modeling.train_model(spark, sf001, params)
+    assert again.val_auc == first
+
+
+def test_explanations_add_up_to_every_score(spark, sf001, trained):
+    scores = {r.SK_ID_CURR: r.TARGET for r in modeling.score_applicants(spark, sf001).collect()}
+    found = modeling.explain_scores(spark, sf001).groupBy("SK_ID_CURR").agg(
+        F.sum("contribution").alias("sum"), F.count("*").alias("n"), F.min("base").alias("base"), F.max("base").alias("most")).collect()
+    assert {r.SK_ID_CURR for r in found} == set(scores)
+    for r in found:
+        assert r.n == len(trained.spec.sources()) and r.base == r.most
+        pd = scores[r.SK_ID_CURR]
+        assert r["sum"] + r.base == pytest.approx(math.log(pd / (1 - pd)), abs=1e-9)
+
+
+def test_updated_scores_equal_a_full_rescore(spark, sf001, trained, tmp_path):
+    store = str(tmp_path / "scores")
+    changes = rescoring.rescore_changed_applicants(spark, sf001, store).collect()
+    scores = {r.SK_ID_CURR: r.TARGET for r in modeling.score_applicants(spark, sf001).collect()}
+    assert 0 < len(changes) < len(scores)
+    for r in changes:
+        assert r.pd_after == scores[r.SK_ID_CURR]
+        assert (r.n_prev_refusals_before, r.avg_annuity_prev_before) != (r.n_prev_refusals_after, r.avg_annuity_prev_after)
+    stored = {r.SK_ID_CURR: r.pd for r in rescoring.current_scores(spark, store).collect()}
+    assert stored == scores
+    rescoring.update_scores(spark, sf001, store, 2)
+    assert {r.SK_ID_CURR: r.pd for r in rescoring.current_scores(spark, store).collect()} == stored
+    assert rescoring.update_scores(spark, sf001, store, 3).count() == 0
