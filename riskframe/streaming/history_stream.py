@@ -1,12 +1,11 @@
 """Structured Streaming jobs over the loan history as it lands.
 
 The history is read with ``readStream`` (Parquet files appearing in a folder,
-or one file) and each job keeps its result current in a :class:`KeyedStore`
-through ``foreachBatch``: the micro-batch's changed keys are written as commit
-``batch_id``. Aggregation state lives in Spark's state store and is
-checkpointed with the offsets under ``<root>/checkpoint``, so a restarted query
-resumes after the last finished micro-batch without recounting; a replayed
-micro-batch rewrites its own commit.
+or one file). Every micro-batch is reduced to counts and sums per key, which
+become one Parquet partition, ``batch=<id>``; a result is the total over all
+partitions. Spark's checkpoint keeps the progress: a restarted query goes on
+after the last finished micro-batch, and one that is processed again replaces its
+own partition, so nothing is counted twice.
 
 ``availableNow`` runs process everything present and stop; the same queries
 run unchanged with a processing-time trigger.
@@ -14,17 +13,18 @@ run unchanged with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import count_where, percent
-from riskframe.operators import cleaning
-from riskframe.operators.ordering import prefix_sums
+from riskframe.operators import cleaning, features
+from riskframe.operators.ordering import quantiles_of_counts
 from riskframe.session import run_folder
+from riskframe.sources.files import exists
 from riskframe.sources.schemas import PREVIOUS_APPLICATION
 from riskframe.sources.tables import Tables, nan_to_null, table_path
-from riskframe.sources.files import exists
-from riskframe.streaming.store import KeyedStore
 
 KEY = "SK_ID_CURR"
 
@@ -47,205 +47,117 @@ def history_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-COMPACT_EVERY = 8
+def collect_sums(spark: SparkSession, source: str, root: str, sums: dict[str, Callable[[DataFrame], DataFrame]],
+                 name: str, files_per_batch: int | None = None) -> None:
+    """Process what has landed since the last run: one partition of each table in ``sums`` per micro-batch."""
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        for table, reduced in sums.items():
+            reduced(batch).write.mode("overwrite").parquet(f"{root}/{table}/batch={batch_id}")
 
-def upsert_batches(store: KeyedStore):
-    """A foreachBatch handler committing each micro-batch's changed keys to ``store``
-    (compacted every ``COMPACT_EVERY`` micro-batches)."""
-    def handle(df: DataFrame, batch_id: int) -> None:
-        store.write(df, batch_id)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            store.compact()
-    return handle
+    query = (history_stream(spark, source, files_per_batch).writeStream
+             .option("checkpointLocation", f"{root}/checkpoint/{name}")
+             .foreachBatch(store).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
-def _run(stream: DataFrame, root: str, handle, output_mode: str = "update", name: str = "q") -> None:
-    q = (stream.writeStream.outputMode(output_mode)
-         .option("checkpointLocation", f"{root}/checkpoint/{name}")
-         .foreachBatch(handle)
-         .trigger(availableNow=True)
-         .start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+def stored_sums(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """The sums of all micro-batches so far."""
+    path = f"{root}/{table}"
+    return spark.read.schema(schema).parquet(path) if exists(spark, f"{path}/batch=*") else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- refusal counts
 
-def run_refusal_counts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> KeyedStore:
-    """Keep per-client refusal counts (status exactly Refused) current under ``root``."""
-    store = KeyedStore(spark, f"{root}/refusal_counts", [KEY])
-    counts = (history_stream(spark, source, files_per_batch)
-              .where(F.col("NAME_CONTRACT_STATUS") == "Refused")
-              .groupBy(KEY).agg(F.count(F.lit(1)).alias("n_prev_refusals")))
-    _run(counts, root, upsert_batches(store), name="refusal_counts")
-    return store
+def refusal_counts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Refusals (status exactly Refused) per client, after taking in what has landed."""
+    collect_sums(spark, source, root, {"refusals": features.refusal_counts}, "refusals", files_per_batch)
+    stored = stored_sums(spark, root, "refusals", "SK_ID_CURR bigint, n_prev_refusals bigint")
+    return stored.groupBy(KEY).agg(F.sum("n_prev_refusals").alias("n_prev_refusals"))
 
 
 def stream_refusal_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refusals per client counted continuously over the history read as a stream."""
-    root = root or run_folder(spark, "stream")
-    store = run_refusal_counts(spark, stream_source(table_path(data_dir, "previous_application")), root)
-    return store.current("SK_ID_CURR bigint, n_prev_refusals bigint")
+    return refusal_counts(spark, stream_source(table_path(data_dir, "previous_application")), root or run_folder(spark, "stream"))
 
 
 # ---------------------------------------------------------------- status distribution
 
-def run_status_counts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> KeyedStore:
-    """Keep per-status row counts (NULL a status of its own) current under ``root``."""
-    store = KeyedStore(spark, f"{root}/status_counts", ["NAME_CONTRACT_STATUS"])
-    counts = (history_stream(spark, source, files_per_batch)
-              .groupBy("NAME_CONTRACT_STATUS").agg(F.count(F.lit(1)).alias("application_count")))
-    _run(counts, root, upsert_batches(store), name="status_counts")
-    return store
-
-
 def stream_status_distribution(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Contract-status counts and percentages of the history maintained as rows stream in."""
     root = root or run_folder(spark, "stream")
-    store = run_status_counts(spark, stream_source(table_path(data_dir, "previous_application")), root)
-    counts = store.current("NAME_CONTRACT_STATUS string, application_count bigint")
+
+    def counted(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("NAME_CONTRACT_STATUS").agg(F.count(F.lit(1)).alias("application_count"))
+
+    collect_sums(spark, stream_source(table_path(data_dir, "previous_application")), root, {"statuses": counted}, "statuses")
+    stored = stored_sums(spark, root, "statuses", "NAME_CONTRACT_STATUS string, application_count bigint")
+    counts = stored.groupBy("NAME_CONTRACT_STATUS").agg(F.sum("application_count").alias("application_count"))
     total = counts.agg(F.sum("application_count")).scalar()
-    return counts.select(
-        "NAME_CONTRACT_STATUS", "application_count", percent("application_count", total).alias("percentage"))
+    return counts.select("NAME_CONTRACT_STATUS", "application_count", percent("application_count", total).alias("percentage"))
 
 
 # ---------------------------------------------------------------- landing monitor
 
-def run_landing_monitor(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> KeyedStore:
-    """Per landing day (UTC): rows, refusals and rows with a missing annuity.
+def stream_landing_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Landed history rows per landing day (UTC), with refusals and missing annuities.
 
-    No watermark: a row counts in the day it landed however late it arrives,
-    and the state holds one row per day.
+    A row counts in the day it landed, however late it arrives.
     """
-    store = KeyedStore(spark, f"{root}/landing_days", ["load_date"])
+    root = root or run_folder(spark, "stream")
     a = F.col("AMT_ANNUITY")
-    daily = (history_stream(spark, source, files_per_batch)
-             .groupBy(F.to_date("LOAD_TS").alias("load_date"))
-             .agg(F.count(F.lit(1)).alias("n_rows"),
-                  count_where(F.col("NAME_CONTRACT_STATUS") == "Refused").alias("n_refused"),
-                  count_where(a.isNull() | F.isnan(a)).alias("n_missing_annuity")))
-    _run(daily, root, upsert_batches(store), name="landing_days")
-    return store
 
+    def daily(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.to_date("LOAD_TS").alias("load_date")).agg(
+            F.count(F.lit(1)).alias("n_rows"), count_where(F.col("NAME_CONTRACT_STATUS") == "Refused").alias("n_refused"),
+            count_where(a.isNull() | F.isnan(a)).alias("n_missing_annuity"))
 
-def stream_landing_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Landed history rows per landing day, with refusals and missing annuities."""
-    root = root or run_folder(spark, "stream")
-    store = run_landing_monitor(spark, stream_source(table_path(data_dir, "previous_application")), root)
-    return store.current("load_date date, n_rows bigint, n_refused bigint, n_missing_annuity bigint")
+    collect_sums(spark, stream_source(table_path(data_dir, "previous_application")), root, {"landing_days": daily}, "landing_days")
+    stored = stored_sums(spark, root, "landing_days", "load_date date, n_rows bigint, n_refused bigint, n_missing_annuity bigint")
+    return stored.groupBy("load_date").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_refused", "n_missing_annuity")])
 
 
 # ---------------------------------------------------------------- client features
 
-class ClientFeatureStream:
-    """Cleaned-history features of every client, kept current while history lands.
-
-    The cleaning cap is the exact 99.9th percentile of all annuities seen so
-    far, so it moves with every micro-batch. Per batch:
-
-    1. the batch's annuities are added, as (value, count) pairs, to the value
-       table ``values/batch=<id>``, and its rows that pass the cap-free rules
-       (positive annuity, day range, valid status) to the eligible table
-       ``eligible/batch=<id>`` as (client, annuity, rows, refusals);
-    2. the new cap is the exact quantile of the weighted values (parallel
-       prefix sums, no task holds all values);
-    3. only clients of this batch and clients with an eligible annuity between
-       the old and the new cap can change; their features are recomputed from
-       the eligible table and upserted as commit ``batch_id``; the cap is
-       recorded beside them.
+def clean_features(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None,
+                   rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES) -> DataFrame:
+    """Cleaned-history features of every client, after taking in what has landed.
+
+    The cleaning cap is the exact 99.9th percentile of all annuities so far and
+    moves with every row. So a micro-batch leaves what no cap can change: how often
+    each annuity occurs, and per client and annuity the rows that pass all other
+    rules. The cap and the features follow from these sums and are stored
+    as ``client_features``; a micro-batch reads nothing but its own rows.
     """
+    def rows(batch: DataFrame) -> DataFrame:
+        return batch.select(KEY, nan_to_null(F.col(rules.annuity)).alias("annuity"), F.col(rules.days).alias("day"),
+                            F.col(rules.status).alias("status")).where("annuity IS NOT NULL")
+
+    def values(batch: DataFrame) -> DataFrame:
+        return rows(batch).groupBy("annuity").agg(F.count(F.lit(1)).alias("n"))
 
-    def __init__(self, spark: SparkSession, root: str, rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.rules = rules
-        self.features = KeyedStore(spark, f"{self.root}/client_features", [KEY])
-        self.caps = KeyedStore(spark, f"{self.root}/caps", ["scope"])
-
-    def _read(self, name: str) -> DataFrame | None:
-        path = f"{self.root}/{name}"
-        return self.spark.read.parquet(path) if exists(self.spark, f"{path}/*/_SUCCESS") else None
-
-    def _cap(self, values: DataFrame) -> float | None:
-        """Exact quantile of the weighted (value, n) table, interpolated at (N-1)q."""
-        totals = values.agg(F.sum("n").alias("N")).first()
-        n = totals["N"] or 0
-        if n == 0:
-            return None
-        p = (n - 1) * self.rules.quantile
-        lo_pos, hi_pos = int(p // 1), int(-(-p // 1))
-        cum = prefix_sums(values.groupBy("v").agg(F.sum("n").alias("n")), "v", weight="n", out="before")
-        covers = [(F.col("before") <= pos) & (F.col("before") + F.col("n") > pos) for pos in (lo_pos, hi_pos)]
-        picked = cum.where(covers[0] | covers[1]).select("v", "before", "n").collect()
-
-        def at(pos):
-            return next(r["v"] for r in picked if r["before"] <= pos < r["before"] + r["n"])
-
-        x0, x1 = at(lo_pos), at(hi_pos)
-        return x0 + (p - lo_pos) * (x1 - x0)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        r = self.rules
-        rows = batch.select(KEY, nan_to_null(F.col(r.annuity)).alias("a"),
-                            F.col(r.days).alias("d"), F.col(r.status).alias("s"))
-        (rows.where(F.col("a").isNotNull()).groupBy(F.col("a").alias("v"))
-         .agg(F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").parquet(f"{self.root}/values/batch={batch_id}"))
-        eligible_rule = (F.col("a") > 0) & F.col("d").between(r.day_lo, r.day_hi) & F.col("s").isin(*r.statuses)
-        (rows.where(eligible_rule).groupBy(KEY, "a")
-         .agg(F.count(F.lit(1)).alias("n"), count_where(F.col("s") == "Refused").alias("n_ref"))
-         .write.mode("overwrite").parquet(f"{self.root}/eligible/batch={batch_id}"))
-
-        values = self._read("values").where(F.col("batch") <= batch_id)
-        eligible = self._read("eligible").where(F.col("batch") <= batch_id)
-        cap = self._cap(values)
-        prev_caps = self._read("caps")
-        old_cap = None
-        if prev_caps is not None:
-            earlier = prev_caps.where(F.col("commit") < batch_id).orderBy(F.desc("commit")).select("cap").first()
-            old_cap = earlier["cap"] if earlier else None
-
-        touched = rows.select(KEY).distinct()
-        if old_cap != cap:
-            if old_cap is None or cap is None:
-                moved = eligible.select(KEY)
-            else:
-                lo, hi = min(old_cap, cap), max(old_cap, cap)
-                moved = eligible.where((F.col("a") > lo) & (F.col("a") <= hi)).select(KEY)
-            touched = touched.unionByName(moved).distinct()
-        kept = eligible.where(F.col("a") <= F.lit(cap)) if cap is not None else eligible.where(F.lit(False))
-        feats = (kept.join(touched, KEY, "left_semi").groupBy(KEY)
-                 .agg(F.sum("n_ref").cast("long").alias("n_prev_refusals"),
-                      (F.sum(F.col("a") * F.col("n")) / F.sum("n")).alias("avg_annuity_prev")))
-        changed = touched.join(feats, KEY, "left").select(
-            KEY, F.coalesce(F.col("n_prev_refusals"), F.lit(0)).cast("long").alias("n_prev_refusals"),
-            "avg_annuity_prev")
-        self.features.write(changed, batch_id)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            self.features.compact()
-        self.caps.write(self.spark.createDataFrame([("history", cap)], "scope string, cap double"), batch_id)
-
-    def run(self, source: str, files_per_batch: int | None = None) -> None:
-        _run(history_stream(self.spark, source, files_per_batch), self.root, self.process,
-             output_mode="append", name="client_features")
-
-    def current(self) -> DataFrame:
-        return self.features.current("SK_ID_CURR bigint, n_prev_refusals bigint, avg_annuity_prev double")
+    def eligible(batch: DataFrame) -> DataFrame:
+        passes = (F.col("annuity") > 0) & F.col("day").between(rules.day_lo, rules.day_hi) & F.col("status").isin(*rules.statuses)
+        return rows(batch).where(passes).groupBy(KEY, "annuity").agg(
+            F.count(F.lit(1)).alias("n"), count_where(F.col("status") == "Refused").alias("n_refused"))
+
+    collect_sums(spark, source, root, {"annuities": values, "eligible": eligible}, "client_features", files_per_batch)
+    counts = stored_sums(spark, root, "annuities", "annuity double, n bigint").groupBy(F.col("annuity").alias("__rf_v")).agg(F.sum("n").alias("__rf_c"))
+    cap = quantiles_of_counts(counts, [rules.quantile], []).first()
+    kept = stored_sums(spark, root, "eligible", "SK_ID_CURR bigint, annuity double, n bigint, n_refused bigint")
+    kept = kept.where(F.col("annuity") <= (cap["value"] if cap else 0.0))
+    path = f"{root}/client_features"
+    kept.groupBy(KEY).agg(F.sum("n_refused").alias("n_prev_refusals"), (F.sum(F.col("annuity") * F.col("n")) / F.sum("n")).alias("avg_annuity_prev")
+                          ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stream_client_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Both cleaned-history features of every applicant, kept current as the history streams in."""
-    root = root or run_folder(spark, "stream")
-    job = ClientFeatureStream(spark, root)
-    job.run(stream_source(table_path(data_dir, "previous_application")))
-    apps = Tables(spark, data_dir).applicants()
-    feats = job.current()
-    out = apps.join(feats, KEY, "left")
-    return out.select(KEY, "is_train", "TARGET",
-                      F.coalesce(F.col("n_prev_refusals"), F.lit(0)).cast("long").alias("n_prev_refusals"),
-                      "avg_annuity_prev")
+    found = clean_features(spark, stream_source(table_path(data_dir, "previous_application")), root or run_folder(spark, "stream"))
+    return features.attach(Tables(spark, data_dir).applicants(), found, {"n_prev_refusals": 0})
 
 
 # The final results of the streaming jobs, stated in DuckDB SQL over the whole table.

@@ -1,140 +1,77 @@
-"""Per-client history features kept current as history lands in batches.
-
-New rows are those landed after the high-water mark (the largest ``LOAD_TS``
-already merged). They are taken in ``LOAD_TS`` order in fixed intervals
-(``[k * interval, (k + 1) * interval)`` since the epoch), each reduced to
-per-client deltas (refusals, sum and count of positive annuities, latest
-landing time) and merged with the stored rows of those clients only. The
-merged rows are committed to a :class:`KeyedStore` under the next sequence
-number together with the batch's high-water mark, so one atomic write records
-both the data and the progress. More rows may land with exactly the mark's time, so
-a client's rows at the mark are counted apart (``mark_*``): a restarted run reads
-the mark's rows again and replaces that part. A batch interrupted mid-write is
-redone from the commits before it and replaces its own commit. Sums and counts (not means) are
-stored, so the result does not depend on batch boundaries or restarts.
+"""Per-client history features kept current as history lands.
+
+Landing times are cut into intervals of equal length. Each interval is one
+Parquet partition with its sums per client: refusals, positive annuities and the
+latest landing time. A run adds the intervals that are not stored yet and
+renews the latest one, as more rows may have landed in it; all of them come from
+one aggregation. The features of all clients are then the sums over all
+intervals. Repeating or resuming a run replaces partitions and never adds to
+them, so no row is skipped or counted twice.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import count_where
 from riskframe.session import run_folder
+from riskframe.sources.files import listed
 from riskframe.sources.tables import Tables
-from riskframe.streaming.store import KeyedStore
 
 KEY = "SK_ID_CURR"
-STATE_SCHEMA = ("SK_ID_CURR bigint, n_prev_refusals bigint, sum_annuity double, n_annuity bigint, "
-                "last_load_ts timestamp_ntz, batch_mark timestamp_ntz, "
-                "mark_refusals bigint, mark_sum double, mark_n bigint")
-
-
-def batch_number(ts: str, interval_seconds: int):
-    return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(interval_seconds * 1_000_000)).cast("long")
-
-
-def literal(ts: datetime) -> Column:
-    """A landing time as a literal that reaches the scan."""
-    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def client_deltas(rows: DataFrame, mark: datetime) -> DataFrame:
-    """Per client the sums over ``rows``, and apart from them those of the rows landed exactly at ``mark``."""
-    a = F.col("AMT_ANNUITY")
-    last = F.col("LOAD_TS") == literal(mark)
-    return rows.groupBy(KEY).agg(
-        count_where(~last & (F.col("NAME_CONTRACT_STATUS") == "Refused")).alias("d_ref"),
-        F.sum(F.when(~last & (a > 0), a)).alias("d_sum"),
-        count_where(~last & (a > 0)).alias("d_n"),
-        count_where(last & (F.col("NAME_CONTRACT_STATUS") == "Refused")).alias("mark_refusals"),
-        F.sum(F.when(last & (a > 0), a)).alias("mark_sum"),
-        count_where(last & (a > 0)).alias("mark_n"),
-        F.max("LOAD_TS").alias("d_ts"),
-    )
-
-
-def plus(a: Column, b: Column) -> Column:
-    """Sum of the values present, NULL if both are missing."""
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-
-
-def merge(old: DataFrame, deltas: DataFrame, read_again: datetime | None) -> DataFrame:
-    """New stored rows of the clients in ``deltas`` (``old`` holds their previous rows).
-
-    The stored rows at the time ``read_again`` are among the new ones, so that part is replaced.
-    """
-    stays = F.lit(True) if read_again is None else F.col("batch_mark") != literal(read_again)
-    old = old.select(
-        KEY, plus(F.col("n_prev_refusals"), F.when(stays, F.col("mark_refusals"))).alias("o_ref"),
-        plus(F.col("sum_annuity"), F.when(stays, F.col("mark_sum"))).alias("o_sum"),
-        plus(F.col("n_annuity"), F.when(stays, F.col("mark_n"))).alias("o_n"), "last_load_ts")
-    return deltas.join(old, KEY, "left").select(
-        KEY,
-        plus(F.col("o_ref"), F.col("d_ref")).alias("n_prev_refusals"),
-        plus(F.col("o_sum"), F.col("d_sum")).alias("sum_annuity"),
-        plus(F.col("o_n"), F.col("d_n")).alias("n_annuity"),
-        F.greatest("last_load_ts", "d_ts").alias("last_load_ts"),
-        "mark_refusals", "mark_sum", "mark_n",
-    )
-
-
-def high_water_mark(store: KeyedStore):
-    """(last commit, largest LOAD_TS merged), both None for an empty store."""
-    last = store.last_commit()
-    if last is None:
-        return None, None
-    mark = (store.spark.read.parquet(store.commit_path(last))
-            .agg(F.max("batch_mark").alias("m")).first()["m"])
-    return last, mark
-
-
-def run_upserts(spark: SparkSession, history: DataFrame, root: str, interval_seconds: int = 30 * 86400,
-                compact_every: int = 8) -> KeyedStore:
-    """Merge every row landed after the stored high-water mark, batch by batch in landing order."""
-    store = KeyedStore(spark, f"{root}/client_history_features", [KEY])
-    last, mark = high_water_mark(store)
-    rows = history.select(KEY, "NAME_CONTRACT_STATUS", "AMT_ANNUITY", "LOAD_TS")
-    if mark is not None:
-        rows = rows.where(F.col("LOAD_TS") >= literal(mark))
-    # The rows at the old mark join the first batch after it.
-    landed = rows.groupBy(batch_number("LOAD_TS", interval_seconds).alias("b")).agg(
-        F.min(F.when(F.col("LOAD_TS") > literal(mark), F.col("LOAD_TS")) if mark is not None else "LOAD_TS").alias("lo"),
-        F.max("LOAD_TS").alias("hi")).collect()
-    batches = [(r["lo"], r["hi"]) for r in sorted(landed, key=lambda r: r["b"]) if r["lo"] is not None]
-    if mark is not None:
-        batches = [(mark, hi) if i == 0 else (lo, hi) for i, (lo, hi) in enumerate(batches or [(mark, mark)])]
-    seq = 0 if last is None else last + 1
-    for i, (lo, hi) in enumerate(batches):
-        deltas = client_deltas(rows.where(F.col("LOAD_TS").between(literal(lo), literal(hi))), hi)
-        old = store.rows_of(deltas, STATE_SCHEMA, before=seq) if seq > 0 else spark.createDataFrame([], STATE_SCHEMA)
-        merged = merge(old, deltas, mark if i == 0 else None)
-        store.write(merged.withColumn("batch_mark", literal(hi)), seq)
-        if compact_every and (seq + 1) % compact_every == 0:
-            store.compact()
-        seq += 1
-    return store
-
-
-def current_features(store: KeyedStore) -> DataFrame:
-    cur = store.current(STATE_SCHEMA)
-    return cur.select(
-        KEY, plus(F.col("n_prev_refusals"), F.col("mark_refusals")).alias("n_prev_refusals"),
-        (plus(F.col("sum_annuity"), F.col("mark_sum")) / F.nullif(plus(F.col("n_annuity"), F.col("mark_n")), F.lit(0)))
-        .alias("avg_annuity_prev"),
-        "last_load_ts",
-    )
-
-
-def incremental_feature_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                               interval_seconds: int = 30 * 86400) -> DataFrame:
-    """Per-client refusal count, mean positive annuity and latest landing time, built by
-    merging landing batches into a stored table keyed by client."""
-    root = root or run_folder(spark, "incremental")
-    store = run_upserts(spark, Tables(spark, data_dir).prev, root, interval_seconds)
-    return current_features(store)
+SUMS = "SK_ID_CURR bigint, n_refusals bigint, sum_annuity double, n_annuities bigint, last_load_ts timestamp_ntz, landed int"
+
+
+def interval_of(ts: Column, days: int) -> Column:
+    """Number of the interval of ``days`` days that a landing time falls into."""
+    return F.floor(F.unix_date(F.to_date(ts)) / days).cast("int")
+
+
+def stored_intervals(spark: SparkSession, store: str) -> list[int]:
+    """The intervals with sums, in order. A partition appears as a whole or not at all."""
+    return sorted(int(path.rsplit("=", 1)[1]) for path, _, _ in listed(spark, f"{store}/landed=*"))
+
+
+def add_landed(spark: SparkSession, history: DataFrame, store: str, days: int = 30) -> list[int]:
+    """Store the sums of all new intervals and renew the latest one; returns the intervals written."""
+    rows = history.select(KEY, "NAME_CONTRACT_STATUS", "AMT_ANNUITY", "LOAD_TS", interval_of(F.col("LOAD_TS"), days).alias("landed"))
+    stored = stored_intervals(spark, store)
+    found = [r["landed"] for r in rows.select("landed").distinct().collect()]
+    new = sorted(set(found).difference(stored[:-1]))
+    if not new:
+        return new
+    first_day = dt.date(1970, 1, 1) + dt.timedelta(days=new[0] * days)
+    annuity = F.col("AMT_ANNUITY")
+    # The bound on the landing time reaches the scan, the list of intervals doesn't.
+    sums = rows.where((F.col("LOAD_TS") >= F.lit(str(first_day)).cast("timestamp_ntz")) & F.col("landed").isin(new)).groupBy("landed", KEY).agg(
+        count_where(F.col("NAME_CONTRACT_STATUS") == "Refused").alias("n_refusals"),
+        F.sum(F.when(annuity > 0, annuity)).alias("sum_annuity"),
+        count_where(annuity > 0).alias("n_annuities"),
+        F.max("LOAD_TS").alias("last_load_ts"))
+    sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landed").parquet(store)
+    return new
+
+
+def current_features(spark: SparkSession, store: str) -> DataFrame:
+    """Refusals, mean positive annuity and latest landing time of every client, over all intervals."""
+    if not stored_intervals(spark, store):
+        sums = spark.createDataFrame([], SUMS)
+    else:
+        sums = spark.read.schema(SUMS).parquet(store)
+    return sums.groupBy(KEY).agg(
+        F.sum("n_refusals").alias("n_prev_refusals"),
+        F.try_divide(F.sum("sum_annuity"), F.sum("n_annuities")).alias("avg_annuity_prev"),
+        F.max("last_load_ts").alias("last_load_ts"))
+
+
+def incremental_feature_upsert(spark: SparkSession, data_dir: str, root: str | None = None, days: int = 30) -> DataFrame:
+    """Per-client refusal count, mean positive annuity and latest landing time, brought up to date with what has landed."""
+    store = f"{root or run_folder(spark, 'incremental')}/client_sums_of_{days}_days"
+    add_landed(spark, Tables(spark, data_dir).prev, store, days)
+    return current_features(spark, store)
 
 
 # The final stored table, stated in DuckDB SQL over the whole history.

@@ -9,8 +9,10 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.plans import client_features, history
+from riskframe.sources.tables import Tables
 from riskframe.streaming import history_stream as S
 from riskframe.streaming import incremental as I
 
@@ -59,83 +61,73 @@ def arrive(staged, hist, names):
 
 def test_streams_restart_and_match_batch(spark, landing, tmp_path):
     folder, staged, hist = landing
-    root = str(tmp_path / "state")
+    root, source = str(tmp_path / "state"), S.stream_source(hist)
     arrive(staged, hist, ["part-0.parquet", "part-1.parquet"])
-    job = S.ClientFeatureStream(spark, root)
-    job.run(S.stream_source(hist), files_per_batch=1)
-    refusals = S.run_refusal_counts(spark, S.stream_source(hist), root, files_per_batch=1)
+    S.clean_features(spark, source, root, files_per_batch=1)
+    S.refusal_counts(spark, source, root, files_per_batch=1)
     arrive(staged, hist, ["part-2.parquet", "part-3.parquet"])
     # Restart on the same checkpoints: only the new files are read.
-    job = S.ClientFeatureStream(spark, root)
-    job.run(S.stream_source(hist), files_per_batch=1)
-    refusals = S.run_refusal_counts(spark, S.stream_source(hist), root, files_per_batch=1)
-    assert job.features.last_commit() == 3
+    feats = S.clean_features(spark, source, root, files_per_batch=1)
+    refusals = S.refusal_counts(spark, source, root, files_per_batch=1)
+    for table in ("refusals", "annuities", "eligible"):
+        assert sorted(os.listdir(f"{root}/{table}")) == [f"batch={i}" for i in range(4)]
 
     want = as_map(history.refusal_counts_raw(spark, folder), "SK_ID_CURR", "n_prev_refusals")
-    assert as_map(refusals.current(), "SK_ID_CURR", "n_prev_refusals") == want
+    assert as_map(refusals, "SK_ID_CURR", "n_prev_refusals") == want
 
     batch = client_features.build_client_features(spark, folder)
-    feats = job.current()
     streamed = batch.select("SK_ID_CURR", "is_train", "TARGET").join(feats, "SK_ID_CURR", "left").fillna(
         0, ["n_prev_refusals"])
-    close(as_map(streamed, "SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev"),
-          as_map(batch, "SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev"))
+    columns = ("SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev")
+    close(as_map(streamed, *columns), as_map(batch, *columns))
 
+    once = as_map(feats, *columns)
+    # A micro-batch that is processed again, as after a crash before its offsets were committed, replaces its sums.
+    for name in ("client_features", "refusals"):
+        for log in ("commits/3", "commits/.3.crc"):
+            os.remove(f"{root}/checkpoint/{name}/{log}")
+    close(as_map(S.clean_features(spark, source, root, files_per_batch=1), *columns), once)
+    assert as_map(S.refusal_counts(spark, source, root, files_per_batch=1), "SK_ID_CURR", "n_prev_refusals") == want
 
-def test_incremental_upsert_independent_of_batches(spark, sf001, tmp_path):
-    from riskframe.sources.tables import Tables
 
-    prev = Tables(spark, sf001).prev
-    weekly = I.current_features(I.run_upserts(spark, prev, str(tmp_path / "w"), 7 * 86400))
-    monthly = I.incremental_feature_upsert(spark, sf001, root=str(tmp_path / "m"))
-    a = as_map(weekly, "SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev", "last_load_ts")
-    b = as_map(monthly, "SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev", "last_load_ts")
-    close(a, b)
-    raw = as_map(history.refusal_counts_raw(spark, sf001), "SK_ID_CURR", "n_prev_refusals")
-    assert all(a[k][0] == raw.get(k, (0,))[0] for k in a)
+COLUMNS = ("SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev", "last_load_ts")
 
 
-def test_incremental_restart_resumes(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
+def test_incremental_upsert_independent_of_intervals(spark, sf001, tmp_path):
+    weekly = as_map(I.incremental_feature_upsert(spark, sf001, root=str(tmp_path / "w"), days=7), *COLUMNS)
+    monthly = as_map(I.incremental_feature_upsert(spark, sf001, root=str(tmp_path / "m")), *COLUMNS)
+    close(weekly, monthly)
+    raw = as_map(history.refusal_counts_raw(spark, sf001), "SK_ID_CURR", "n_prev_refusals")
+    assert all(weekly[k][0] == raw.get(k, (0,))[0] for k in weekly)
 
-    from riskframe.sources.tables import Tables
 
+def test_incremental_restart_adds_only_what_landed(spark, sf001, tmp_path):
     prev = Tables(spark, sf001).prev
-    root = str(tmp_path / "r")
+    store = str(tmp_path / "r")
     cut = prev.agg(F.percentile_approx("LOAD_TS", 0.5)).first()[0]
-    I.run_upserts(spark, prev.where(F.col("LOAD_TS") < F.lit(cut).cast("timestamp_ntz")), root, 7 * 86400)
-    store = I.run_upserts(spark, prev, root, 7 * 86400)
-    fresh = I.run_upserts(spark, prev, str(tmp_path / "f"), 7 * 86400)
-    a = as_map(I.current_features(store), "SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev", "last_load_ts")
-    b = as_map(I.current_features(fresh), "SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev", "last_load_ts")
-    close(a, b)
+    earlier = prev.where(F.col("LOAD_TS") < F.lit(cut).cast("timestamp_ntz"))
+    first = I.add_landed(spark, earlier, store, 7)
+    second = I.add_landed(spark, prev, store, 7)
+    assert second[0] == first[-1] and len(second) > 2
+    assert I.add_landed(spark, prev, store, 7) == second[-1:]
+    I.add_landed(spark, prev, str(tmp_path / "f"), 7)
+    close(as_map(I.current_features(spark, store), *COLUMNS), as_map(I.current_features(spark, str(tmp_path / "f")), *COLUMNS))
 
 
-def test_incremental_redo_of_interrupted_batch(spark, sf001, tmp_path):
-    from riskframe.sources.tables import Tables
-
-    prev = Tables(spark, sf001).prev
-    root = tmp_path / "x"
-    store = I.run_upserts(spark, prev, str(root), 30 * 86400)
-    want = as_map(I.current_features(store), "SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev")
-    last = store.last_commit()
-    # A copy of the store whose last batch never finished writing: only its
-    # uncommitted temporary output exists.
-    crashed = tmp_path / "crashed"
-    name = "client_history_features"
-    shutil.copytree(root / name, crashed / name, ignore=lambda d, f: [x for x in f if x == f"commit={last}"])
-    os.makedirs(crashed / name / "_temporary", exist_ok=True)
-    again = I.run_upserts(spark, prev, str(crashed), 30 * 86400)
-    assert again.last_commit() == last
-    assert as_map(I.current_features(again), "SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev") == want
-
-
-def test_compacted_store_reads_the_same(spark, sf001, tmp_path):
-    from riskframe.sources.tables import Tables
-
+def test_incremental_redo_fills_the_gaps_of_a_stopped_run(spark, sf001, tmp_path):
     prev = Tables(spark, sf001).prev
-    plain = I.run_upserts(spark, prev, str(tmp_path / "p"), 7 * 86400, compact_every=0)
-    compacted = I.run_upserts(spark, prev, str(tmp_path / "c"), 7 * 86400, compact_every=3)
-    assert compacted._latest_snapshot() is not None
-    cols = ("SK_ID_CURR", "n_prev_refusals", "avg_annuity_prev", "last_load_ts")
-    close(as_map(I.current_features(plain), *cols), as_map(I.current_features(compacted), *cols))
+    whole, stopped = tmp_path / "whole", tmp_path / "stopped"
+    stored = I.add_landed(spark, prev, str(whole), 30)
+    # A copy of the store whose run stopped before two of its partitions appeared.
+    lost = {f"landed={stored[1]}", f"landed={stored[-1]}"}
+    shutil.copytree(whole, stopped, ignore=lambda folder, names: [n for n in names if n in lost])
+    os.makedirs(stopped / "_temporary", exist_ok=True)
+    assert set(I.add_landed(spark, prev, str(stopped), 30)) >= {stored[1], stored[-1]}
+    close(as_map(I.current_features(spark, str(stopped)), *COLUMNS), as_map(I.current_features(spark, str(whole)), *COLUMNS))
+
+
+def test_nothing_landed_yet(spark, tables, tmp_path):
+    folder = tables()
+    assert I.incremental_feature_upsert(spark, folder, str(tmp_path / "i")).count() == 0
+    assert S.stream_refusal_counts(spark, folder, str(tmp_path / "s")).count() == 0
+    assert S.stream_client_features(spark, folder, str(tmp_path / "c")).count() == 0
