@@ -4,18 +4,20 @@ Corpora repeat their words, so encoding each distinct blank-delimited piece
 once and joining the cached ids is several times faster than encoding every
 text. It gives the same ids for tokenizers that never merge across a blank
 that stands between two other characters; ``TextEncoder`` checks the rule on
-the texts themselves and encodes texts with runs of blanks as a whole.
+the texts themselves and encodes texts with runs of blanks, or with the string
+of a special token, as a whole.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
+from unicodedata import normalize
 
 import numpy as np
 
 #: Cached pieces per Python worker; at the limit the cache starts anew.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 300_000
 #: Longer pieces are encoded but not kept, so the cache stays small.
 CACHE_LENGTH = 64
 #: Punctuation that the tokenizers never join to a letter before it.
@@ -31,8 +33,13 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def ends_in_letter(word: str) -> bool:
+    """Whether a letter still ends the word once a tokenizer has composed and lowered it, not a combining mark."""
+    return word[-1:].isalpha() and (word[-1] < "\x80" or normalize("NFC", normalize("NFC", word[-4:]).lower())[-1:].isalpha())
+
+
 class TextEncoder:
-    """Encodes texts as little-endian 32-bit token ids; strings of special tokens count as text."""
+    """Encodes texts as little-endian 32-bit token ids, exactly as the tokenizer encodes each whole text."""
 
     _shared: dict[int, TextEncoder] = {}
 
@@ -41,7 +48,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cache: dict[str, bytes] = {}
         # A mark that is one token of its own wherever it stands between pieces.
         self.mark = next(m for m in ("\n", " 0 ") if len(self.tokenizer.encode(m, add_special_tokens=False).ids) == 1)
@@ -78,14 +85,15 @@ class TextEncoder:
         if len(self.cache) > CACHE_PIECES:
             self.cache.clear()
         cache = self.cache
-        pieces = [None if "  " in t or t[:1] == " " or t[-1:] == " " or "\0" in t else t.replace(" ", "\0 ").split("\0")
+        special = self.special
+        pieces = [None if "  " in t or t[:1] == " " or t[-1:] == " " or "\0" in t or any(s in t for s in special) else t.replace(" ", "\0 ").split("\0")
                   for t in texts]
         new: set[str] = set()
         for p in pieces:
             if p is not None:
                 new.update(set(p).difference(cache))
         # A mark after a letter is a token of its own, so the word before it is looked up without it.
-        marked = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()]
+        marked = [w for w in new if w[-1:] in MARKS and ends_in_letter(w[:-1])]
         words = {w[:-1] for w in marked}.union(w[-1] for w in marked).difference(cache)
         fresh = list(new.difference(marked).union(words))
         ids = dict(zip(fresh, self._encode_pieces(fresh), strict=True))

@@ -111,7 +111,7 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lab
             yield pd.DataFrame({"feature": at, "weight": w[at]})
 
     encoded = sample.mapInPandas(rows, "draw long, label double, features binary")
-    model = encoded.coalesce(1).mapInPandas(learn, "feature long, weight double")
+    model = encoded.repartition(1).mapInPandas(learn, "feature long, weight double")
     return [(r["feature"], r["weight"]) for r in model.collect()]
 
 

@@ -35,7 +35,7 @@ from riskframe.llm.work import written
 #: Vectors per tree, entries per inner node, vectors per leaf page, queries per block, and pivots that order the vectors.
 TREE, FAN, PAGE, BLOCK, PIVOTS = 16_384, 16, 128, 256, 64
 #: Rounding room for distances, as a share of the greatest norm.
-ROOM = 1e-9
+ROOM = 3e-8
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -45,8 +45,8 @@ def quantised(vector: Column, scale: int) -> Column:
     return F.when(fine & (F.size(vector) > 0), whole)
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width))
+def _matrix(vectors: pd.Series, width: int, kind: type = float) -> np.ndarray:
+    out = np.zeros((len(vectors), width), kind)
     for row, v in zip(out, vectors, strict=True):
         row[: len(v)] = v
     return out
@@ -101,11 +101,12 @@ def search_tree(tree: dict[str, np.ndarray], vectors: np.ndarray, ids: np.ndarra
                 k: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
     """The k best (score, id) of one tree for one query, best first.
 
-    ``vectors`` and ``ids`` are in the tree's page order.
+    ``vectors`` and ``ids`` are in the tree's page order. Scores are computed in
+    the type of ``vectors`` and ``query``.
     """
     square = float(query @ query) + reach**2
     lifted, room = np.append(query, 0.0), ROOM * (1 + reach)
-    scores, names, limit = np.empty(0), np.empty(0, np.int64), np.inf
+    scores, names, limit = np.empty(0, vectors.dtype), np.empty(0, np.int64), np.inf
     heap = [(0.0, 0, float(np.sqrt(((lifted - tree["centre"][0]) ** 2).sum())))]
     while heap:
         nearest, node, away = heapq.heappop(heap)
@@ -139,7 +140,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     rows = written(vectors.filter(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), quantised(F.col(vector_column), scale).alias("v"),
         F.coalesce(is_query, F.lit(False)).alias("asks")).filter(F.col("v").isNotNull()), "vectors")
-    size = rows.agg(F.max(F.size("v")).alias("width"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)).alias("norm")).first()
+    size = rows.agg(F.max(F.size("v")).alias("width"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)).alias("norm")).first()
     width, reach = size["width"] or 1, float(np.sqrt(size["norm"] or 0.0))
     pivots = [r["v"] for r in rows.orderBy(F.xxhash64("id")).limit(PIVOTS).collect()]
     if not pivots:
@@ -158,7 +159,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
             tree = build_tree(matrix, reach)
             order = tree.pop("order")
             packed = {n: [np.ascontiguousarray(a, "<f8" if a.dtype.kind == "f" else "<i8").tobytes()] for n, a in tree.items()}
-            return pd.DataFrame(packed | {"ids": [part["id"].to_numpy("<i8")[order].tobytes()], "vectors": [matrix[order].astype("<i4").tobytes()]})
+            return pd.DataFrame(packed | {"ids": [part["id"].to_numpy("<i8")[order].tobytes()], "vectors": [_matrix(part["v"], width, np.int64)[order].tobytes()]})
 
         for batch in batches:
             held.append(batch)
@@ -178,14 +179,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     # Each block of queries meets each tree once: both lists of numbers are short, their rows are not repeated here.
     pairs = blocks.select("block", "queries", F.explode(F.lit([r["tree"] for r in forest.select("tree").collect()])).alias("tree"))
 
+    # Doubles hold scores up to 2^53 exactly and multiply faster than integers.
+    exact = float if reach**2 < 2**52 else np.int64
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 tree = {p: np.frombuffer(getattr(row, p), "<f8" if p in ("entry", "centre", "radius", "to_parent") else "<i8") for p in parts[:-2]}
                 tree["centre"] = tree["centre"].reshape(-1, width + 1)
-                ids, held = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.vectors, "<i4").reshape(-1, width).astype(float)
+                ids, held = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.vectors, "<i8").reshape(-1, width).astype(exact)
                 for query in row.queries:
-                    scores, names = search_tree(tree, held, ids, _matrix(pd.Series([query["v"]]), width)[0], query["id"], k, reach)
+                    scores, names = search_tree(tree, held, ids, _matrix(pd.Series([query["v"]]), width, exact)[0], query["id"], k, reach)
                     yield pd.DataFrame({"query_id": query["id"], "vec_id": names, "score": scores.astype(np.int64)})
 
     found = pairs.join(forest, "tree").mapInPandas(search, "query_id long, vec_id long, score long")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -55,6 +56,20 @@ def test_cached_encoding_equals_the_tokenizer():
         assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [ids(name, t, 0)[:-1] for t in texts]
 
 
+def test_encoding_equals_the_tokenizer_for_all_of_unicode():
+    draw = random.Random(8)
+    ranges = [(0x20, 0x7F), (0x80, 0x250), (0x300, 0x370), (0x370, 0x530), (0x590, 0x700), (0x900, 0xE00), (0x1E00, 0x2070), (0xF900, 0xFB50), (0x1F300, 0x1F650)]
+    texts = ["ALİ, geldi", "a<|endoftext|>b", "x <|startoftext|> <|endoftext|>. y", "<|EndOfText|>!", "ALİ. ALİ", "e\u0301. E\u0301,"]
+    for _ in range(3000):
+        word = [chr(draw.randrange(*draw.choice(ranges))) for _ in range(draw.randint(1, 12))]
+        texts.append(" ".join(["".join(word) + draw.choice(".,;:!?") for _ in range(2)]) + draw.choice(["", "\n", " a."]))
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tokenizer, encoder = Tokenizer.from_str(tokenizer_json(name)), TextEncoder(tokenizer_json(name))
+        want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        got = [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)]
+        assert [t for t, a, b in zip(texts, got, want, strict=True) if a != b] == []
+
+
 def test_packing_holds_every_id_once(docs, empty, rows):
     tokenizer = tokenizer_json("byte_bpe_50k.json")
     packed = packing.pack_documents(docs, tokenizer, capacity=256).collect()
@@ -276,3 +291,32 @@ def test_near_copies_go_by_row_and_not_by_id(spark):
     made = [(1, base), (5, base + " end"), (5, other), (None, third), (None, third + " end")]
     kept = [r["text"] for r in corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(made, "doc_id long, text string"), "").collect()]
     assert len(kept) == 3 and base in kept and other in kept
+
+
+def test_scores_of_large_components_are_exact(spark):
+    draw = random.Random(6)
+    vectors = {i: [draw.uniform(-2e6, 2e6) for _ in range(2)] for i in range(60)}
+    vectors |= {100: [2e6, 2e6], 101: [2e6, 2e6 - 1 / 1024], 102: [2.9e6, 0.0]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in vectors.items()}
+    want = []
+    for q in (0, 100):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
+    got = vector_search.top_k(table, F.col("vec_id") % 100 == 0, k=5, scale=1024)
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_pipeline_keeps_clashing_columns_through_all_stages(spark, docs, tmp_path):
+    clashing = docs.select("doc_id", "text", "source", *[F.concat(F.lit(f"{c}-"), F.col("doc_id").cast("string")).alias(c) for c in (
+        "row", "row_hash", "row_key", "score", "toxicity_score", "epoch", "block", "draw")])
+    clashing.write.parquet(str(tmp_path / "documents.parquet"))
+    ids = docs.filter("doc_id IS NOT NULL").select("doc_id").distinct()
+    ids.select("doc_id", (F.col("doc_id") % 2).alias("toxic")).limit(0).write.parquet(str(tmp_path / "labels.parquet"))
+    held = clashing
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        held = stage(spark, held, str(tmp_path)).cache()
+        assert held.columns == clashing.columns, name
+        assert held.count() > 0 and held.exceptAll(clashing.withColumn("twice", F.explode(F.array(F.lit(1), F.lit(2)))).drop("twice")).isEmpty(), name
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r[0] for r in packed.select("doc_id").collect()} == {r[0] for r in held.select("doc_id").collect()}
