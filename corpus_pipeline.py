@@ -10,8 +10,9 @@ checkpoint directory and hands the reread table to the next stage:
 * mixing: small sources repeat, by temperature; every document stays at least once
 * packing: the ids of all documents in sequences of 2048 tokens
 
-All but the last return the columns of the documents. Rows without an id or
-source are treated like any other.
+All but the last return the columns of the documents, whatever further ones they
+have. Rows without an id or source are treated like any other. An empty table
+gives no sequences.
 """
 
 from __future__ import annotations
@@ -24,10 +25,15 @@ from riskframe.llm.tokens import tokenizer_json
 from riskframe.llm.work import documents, written
 
 
+def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, and each whole row beside them, where no added column can clash with its own."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents below the toxicity threshold, by a model learnt from their labels."""
     model = queries.toxicity_model(spark, data_dir, docs)
-    return toxicity.score(docs, model, name="toxicity_score").filter(F.col("toxicity_score") < queries.TOXIC_FROM).select(docs.columns)
+    return toxicity.score(whole_rows(docs, "text"), model).filter(F.col("score") < queries.TOXIC_FROM).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,15 +44,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of texts that share at least 80 % of their five-word shingles."""
     # Ids can be missing or shared by several texts, so rows are told apart by a hash as well.
-    keyed = docs.withColumn("row_hash", F.xxhash64("doc_id", "text")).withColumn("row_key", F.struct("doc_id", "row_hash"))
+    keyed = whole_rows(docs, "doc_id", "text").withColumn("row_hash", F.xxhash64("doc_id", "text")).withColumn("row_key", F.struct("doc_id", "row_hash"))
     groups = jaccard_join.similar_groups(keyed, id_column="row_key")
     copies = groups.filter(F.col("doc_id.row_hash") != F.col("component_id.row_hash")).select("doc_id.row_hash")
-    return keyed.join(copies, "row_hash", "left_anti").select(docs.columns)
+    return keyed.join(copies, "row_hash", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document once, and those of small sources up to twice."""
-    return mixing.mix_sources(docs, max_epochs=2.0).select(docs.columns)
+    """Every document once, and those of small sources up to twice, in the order of the mix."""
+    mixed = mixing.mix_sources(whole_rows(docs, "doc_id", "source", "text"), max_epochs=2.0)
+    return mixed.orderBy("block", "draw").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
