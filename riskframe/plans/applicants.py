@@ -340,6 +340,23 @@ SELECT t.g AS NAME_INCOME_TYPE, CAST(t.p + t.n AS BIGINT) AS n, CAST(t.p AS BIGI
 FROM t JOIN pairs ON t.g IS NOT DISTINCT FROM pairs.g"""
 
 
+def decile_edges_by_feature(values: DataFrame, features: list[str]) -> DataFrame:
+    """feature and edges: the distinct exact decile edges of the (feature, value) rows, one row per feature."""
+    edges: dict[str, set] = {f: set() for f in features}
+    for r in exact_quantiles(values, "value", [i / 10 for i in range(11)], by=["feature"]).collect():
+        edges[r["feature"]].add(r["value"])
+    return values.sparkSession.createDataFrame([(f, sorted(e)) for f, e in edges.items()], "feature string, edges array<double>")
+
+
+def with_decile_bin(values: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``bin``: 0, 1, ... for (lo, hi] between the edges, the end bins open, and -1 for a missing value."""
+    # One row per feature: a fixed, short list.
+    joined = with_count_less(values.join(F.broadcast(edges), "feature"), F.col("value"), F.col("edges"), "__c", 11)
+    last = F.greatest(F.size("edges") - 2, F.lit(0))
+    found = F.when(F.col("value").isNull(), F.lit(-1)).otherwise(F.least(F.greatest(F.col("__c") - 1, F.lit(0)), last))
+    return joined.withColumn("bin", found.cast("int")).drop("__c", "edges")
+
+
 def population_stability(spark: SparkSession, data_dir: str, cols=tuple(SCALED_FEATURES),
                          floor: float = 0.0001) -> DataFrame:
     """Population stability index of each feature between train and test.
@@ -353,25 +370,10 @@ def population_stability(spark: SparkSession, data_dir: str, cols=tuple(SCALED_F
     cols = list(cols)
     train = t.train.select(*cols).unpivot([], cols, "feature", "value")
     test = t.test.select(*cols).unpivot([], cols, "feature", "value")
-    qs = [i / 10 for i in range(11)]
-    edges = {}
-    for r in exact_quantiles(train, "value", qs, by=["feature"]).collect():
-        edges.setdefault(r["feature"], set()).add(r["value"])
-    edge_rows = [(f, sorted(edges.get(f, set()))) for f in cols]
-    # One row per feature: a fixed, short list.
-    edge_table = F.broadcast(spark.createDataFrame(edge_rows, "feature string, edges array<double>"))
-    n_bins = {f: max(1, len(e) - 1) for f, e in edge_rows}
-
-    def binned(df):
-        j = df.join(edge_table, "feature")
-        j = with_count_less(j, F.col("value"), F.col("edges"), "__c", 11)
-        last = F.greatest(F.size("edges") - 2, F.lit(0))
-        b = F.when(F.col("value").isNull(), F.lit(-1)).otherwise(
-            F.least(F.greatest(F.col("__c") - 1, F.lit(0)), last))
-        return j.select("feature", b.cast("int").alias("bin"))
-
-    p = binned(train).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("np"))
-    q = binned(test).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("nq"))
+    edges = decile_edges_by_feature(train, cols)
+    n_bins = {r["feature"]: max(1, len(r["edges"]) - 1) for r in edges.collect()}
+    p = with_decile_bin(train, edges).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("np"))
+    q = with_decile_bin(test, edges).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("nq"))
     frame_rows = [(f, b) for f in cols for b in [-1] + list(range(n_bins[f]))]
     frame = spark.createDataFrame(frame_rows, "feature string, bin int")
     j = frame.join(p, ["feature", "bin"], "left").join(q, ["feature", "bin"], "left").fillna(0, ["np", "nq"])

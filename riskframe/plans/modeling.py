@@ -28,7 +28,7 @@ from riskframe.operators.ordering import rank_desc
 from riskframe.operators.sampling import stratified_folds, stratified_split
 from riskframe.plans.applicants import require_scoring_columns, with_class_weight
 from riskframe.plans.client_features import _clean_features
-from riskframe.session import run_folder
+from riskframe.session import run_folder, written
 from riskframe.sources import csv, layers
 from riskframe.sources.files import table_state
 from riskframe.sources.tables import Tables, table_path
@@ -83,10 +83,16 @@ def train_model(spark: SparkSession, data_dir: str, params: BoostingParams = DEF
     key = _session_key(spark, data_dir) + (params, weighted, tuple(exclude))
     if key in _MODELS:
         return _MODELS[key]
-    data = model_input(spark, data_dir)
+    trained = fit_and_validate(model_input(spark, data_dir), params, weighted, tuple(exclude))
+    _MODELS[key] = trained
+    return trained
+
+
+def fit_and_validate(data: DataFrame, params: BoostingParams = DEFAULT, weighted: bool = False, exclude: tuple = ()) -> Trained:
+    """Fit on the rows of ``data`` without ``is_val`` and evaluate on those with it."""
     train = data.where(~F.col("is_val"))
     val = data.where(F.col("is_val"))
-    spec = boosting.infer_spec(train, NOT_INPUTS + tuple(exclude))
+    spec = boosting.infer_spec(train, NOT_INPUTS + exclude)
     weight = None
     if weighted:
         train = with_class_weight(train, LABEL)
@@ -95,9 +101,7 @@ def train_model(spark: SparkSession, data_dir: str, params: BoostingParams = DEF
     pred = boosting.predict(model, val, [KEY, LABEL])
     auc = auc_value(pred, LABEL, "pd")
     sizes = {r["is_val"]: r["n"] for r in data.groupBy("is_val").agg(F.count(F.lit(1)).alias("n")).collect()}
-    trained = Trained(model, spec, sizes.get(False, 0), sizes.get(True, 0), auc)
-    _MODELS[key] = trained
-    return trained
+    return Trained(model, spec, sizes.get(False, 0), sizes.get(True, 0), auc)
 
 
 def _summary(spark: SparkSession, tr: Trained) -> DataFrame:
@@ -370,3 +374,35 @@ def feature_pruning(spark: SparkSession, data_dir: str, threshold: float = 0.001
     rows = [(c, v, c not in dropped, full.val_auc, pruned.val_auc) for c, v in sorted(imp.items())]
     return spark.createDataFrame(rows, "feature string, importance double, kept boolean, "
                                        "val_auc_full double, val_auc_pruned double")
+
+
+# Columns that each feature set adds to the columns of the application itself.
+FEATURE_SETS = {
+    "application": (),
+    "history": ("n_prev_refusals", "avg_annuity_prev"),
+    "bureau": ("n_credits", "n_active", "total_credit", "total_debt", "n_overdue_90", "max_days_overdue"),
+    "instalments": ("n_instalments", "late_share", "mean_days_late", "total_shortfall"),
+}
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT) -> DataFrame:
+    """Validation AUC of the default model as loan history, external credits and repayments are added in turn.
+
+    All sets share the rows, the split and the seed of the default model.
+    """
+    t = Tables(spark, data_dir)
+    data = model_input(spark, data_dir)
+    wide = features.attach(data, features.bureau_summary(t.bureau), {"n_credits": 0, "n_active": 0})
+    wide = features.attach(wide, features.overdue_summary(t.bureau), {"n_overdue_90": 0})
+    wide = written(features.attach(wide, features.lateness_summary(t.instalments), {"n_instalments": 0}), "feature-sets")
+    names = list(FEATURE_SETS)
+
+    def fitted(name: str) -> Trained:
+        later = tuple(c for n in names[names.index(name) + 1 :] for c in FEATURE_SETS[n])
+        if name == "history":
+            return train_model(spark, data_dir, params)
+        return fit_and_validate(wide, params, exclude=later)
+
+    found = in_parallel(fitted, names, len(names))
+    rows = [(name, len(tr.spec.sources()), tr.n_val, tr.val_auc) for name, tr in zip(names, found, strict=True)]
+    return spark.createDataFrame(rows, "feature_set string, n_inputs bigint, n_val bigint, val_auc double")

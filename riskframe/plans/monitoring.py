@@ -1,4 +1,4 @@
-"""Monitoring of the landing history month by month.
+"""Monitoring month by month: the landing history, and the scored applicants with the model's inputs.
 
 For each landing month (of ``LOAD_TS``) the share of refusals, the share of
 missing annuities, and the population stability index of the annuity
@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import count_where
+from riskframe.operators.metrics import roc_auc
+from riskframe.plans.applicants import decile_edges_by_feature, with_decile_bin
 from riskframe.plans.client_features import assign_bins, decile_edges
+from riskframe.plans.modeling import NOT_INPUTS, applicant_features
+from riskframe.session import written
 from riskframe.sources.tables import Tables
 
 MISSING_BIN = -1
@@ -79,3 +83,51 @@ psi AS (SELECT grid.m,
 SELECT months.m AS load_month, months.n AS n_rows, months.r / months.n AS refusal_share,
        months.miss / months.n AS missing_annuity_share, psi.psi AS annuity_psi
 FROM months JOIN psi USING (m) ORDER BY load_month"""
+
+
+def _drift(p, q):
+    """One bin's part of the population stability index."""
+    return (q - p) * F.log(q / p)
+
+
+def monthly_model_monitoring(spark: SparkSession, data_dir: str, floor: float = 0.0001) -> DataFrame:
+    """Per landing month of scored applicants and model input: its drift from training, and how well the scores ranked.
+
+    Numbers are binned by the deciles of the training values. Every training
+    value of a category is a bin, all new values share one, and missing values are
+    a bin of their own. ``auc`` follows once the month's labels arrive.
+    """
+    t = Tables(spark, data_dir)
+    train = written(applicant_features(spark, data_dir, "application_train"), "monitored-training")
+    scored = t.scored.select("SK_ID_CURR", "PD", F.trunc(F.to_date("LOAD_TS"), "month").alias("load_month"))
+    test = written(applicant_features(spark, data_dir, "application_test").join(scored, "SK_ID_CURR"), "monitored-applicants")
+    texts = [c for c, kind in train.dtypes if c not in NOT_INPUTS and kind == "string"]
+    numbers = [c for c, _ in train.dtypes if c not in NOT_INPUTS and c not in texts]
+
+    def long(rows: DataFrame, by: list[str], columns: list[str], kind: str) -> DataFrame:
+        return rows.select(*by, *[F.col(c).cast(kind) for c in columns]).unpivot(by, columns, "feature", "value")
+
+    edges = decile_edges_by_feature(long(train, [], numbers, "double"), numbers)
+
+    def counted(rows: DataFrame, by: list[str]) -> DataFrame:
+        binned = with_decile_bin(long(rows, by, numbers, "double"), edges).select(*by, "feature", F.nullif(F.col("bin"), F.lit(-1)).cast("string").alias("bin"))
+        return binned.unionByName(long(rows, by, texts, "string").withColumnRenamed("value", "bin")).groupBy(*by, "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
+
+    n_train = F.lit(max(1, train.count()))
+    known = written(counted(train, []).select("feature", "bin", F.greatest(F.col("n") / n_train, F.lit(floor)).alias("p")), "training-shares")
+    # A bin without applicants in a month has the least share, so its part is the same in every month.
+    absent = known.groupBy("feature").agg(F.sum(_drift(F.col("p"), F.lit(floor))).alias("absent"))
+
+    sizes = test.groupBy("load_month").agg(F.count(F.lit(1)).alias("n_scored"))
+    monthly = counted(test, ["load_month"]).alias("m").join(
+        known.alias("k"), (F.col("m.feature") == F.col("k.feature")) & F.col("m.bin").eqNullSafe(F.col("k.bin")), "left")
+    # Without a match the value is new; a missing value that training never lacked stays apart from those.
+    monthly = monthly.groupBy("load_month", "m.feature", "k.p", F.when(F.col("k.p").isNotNull(), F.col("m.bin")).alias("bin"),
+                              F.col("m.bin").isNull().alias("missing")).agg(F.sum("n").alias("n")).join(sizes, "load_month")
+    share, p = F.greatest(F.col("n") / F.col("n_scored"), F.lit(floor)), F.coalesce("p", F.lit(floor))
+    psi = monthly.groupBy("load_month", "feature", "n_scored").agg(F.sum(_drift(p, share) - _drift(p, F.lit(floor))).alias("present"))
+    labelled = test.select("SK_ID_CURR", "PD", "load_month").join(t.outcomes.select("SK_ID_CURR", "TARGET"), "SK_ID_CURR")
+    ranked = roc_auc(labelled, "TARGET", "PD", by=["load_month"]).select("load_month", F.col("n").alias("n_labelled"), "auc")
+    return psi.join(absent, "feature").join(ranked, "load_month", "left").select(
+        "load_month", "feature", "n_scored", (F.col("present") + F.col("absent")).alias("psi"),
+        F.coalesce("n_labelled", F.lit(0)).cast("long").alias("n_labelled"), "auc")
