@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.columns import safe_ratio
-from riskframe.operators import profiling
+from riskframe.operators import binning, profiling
 from riskframe.operators.metrics import roc_auc as auc_by
 from riskframe.operators.ordering import exact_quantiles, with_count_less
 from riskframe.session import run_folder
@@ -382,3 +382,11 @@ def population_stability(spark: SparkSession, data_dir: str, cols=tuple(SCALED_F
     share_q = F.greatest(safe_ratio(F.col("nq"), F.sum("nq").over(w)), F.lit(floor))
     j = j.select("feature", share_p.alias("p"), share_q.alias("q"))
     return j.groupBy("feature").agg(F.sum((F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p"))).alias("psi"))
+
+
+def supervised_bins(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
+    """Every numeric applicant column cut into the value ranges that best separate defaults."""
+    train = Tables(spark, data_dir).train
+    columns = [f.name for f in train.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in (KEY, "TARGET")]
+    values = train.select(F.col("TARGET").alias("event"), *[F.col(c).cast("double") for c in columns]).unpivot("event", columns, "feature", "value")
+    return binning.supervised_bins(values, most)

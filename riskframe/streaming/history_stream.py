@@ -47,15 +47,14 @@ def history_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def collect_sums(spark: SparkSession, source: str, root: str, sums: dict[str, Callable[[DataFrame], DataFrame]],
-                 name: str, files_per_batch: int | None = None) -> None:
+def store_batches(stream: DataFrame, root: str, sums: dict[str, Callable[[DataFrame], DataFrame]], name: str) -> None:
     """Process what has landed since the last run: one partition of each table in ``sums`` per micro-batch."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         for table, reduced in sums.items():
             reduced(batch).write.mode("overwrite").parquet(f"{root}/{table}/batch={batch_id}")
 
-    query = (history_stream(spark, source, files_per_batch).writeStream
+    query = (stream.writeStream
              .option("checkpointLocation", f"{root}/checkpoint/{name}")
              .foreachBatch(store).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -63,10 +62,16 @@ def collect_sums(spark: SparkSession, source: str, root: str, sums: dict[str, Ca
         raise query.exception()
 
 
+def collect_sums(spark: SparkSession, source: str, root: str, sums: dict[str, Callable[[DataFrame], DataFrame]],
+                 name: str, files_per_batch: int | None = None) -> None:
+    """As :func:`store_batches`, for the loan history."""
+    store_batches(history_stream(spark, source, files_per_batch), root, sums, name)
+
+
 def stored_sums(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
     """The sums of all micro-batches so far."""
     path = f"{root}/{table}"
-    return spark.read.schema(schema).parquet(path) if exists(spark, f"{path}/batch=*") else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch") if exists(spark, f"{path}/batch=*") else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- refusal counts

@@ -15,6 +15,7 @@ from riskframe.plans import client_features, history
 from riskframe.sources.tables import Tables
 from riskframe.streaming import history_stream as S
 from riskframe.streaming import incremental as I
+from riskframe.streaming import outcomes
 
 
 def as_map(df, key, *cols):
@@ -131,3 +132,30 @@ def test_nothing_landed_yet(spark, tables, tmp_path):
     assert I.incremental_feature_upsert(spark, folder, str(tmp_path / "i")).count() == 0
     assert S.stream_refusal_counts(spark, folder, str(tmp_path / "s")).count() == 0
     assert S.stream_client_features(spark, folder, str(tmp_path / "c")).count() == 0
+
+
+def test_outcomes_pair_whichever_stream_is_ahead(spark, sf001, tmp_path):
+    """Both tables arrive in parts by landing time, one part delivered twice; labels first run ahead of the scores, then behind."""
+    parts = {}
+    for name in ("scored_applications", "loan_outcomes"):
+        table = pq.read_table(f"{sf001}/{name}.parquet").sort_by("LOAD_TS")
+        size = -(-table.num_rows // 3)
+        parts[name] = [table.slice(i * size, size) for i in range(3)]
+        (tmp_path / name).mkdir()
+
+    def land(name, i, copy=""):
+        pq.write_table(parts[name][i], tmp_path / name / f"part-{i}{copy}.parquet")
+
+    def run():
+        return outcomes.pair_outcomes(spark, *[S.stream_source(str(tmp_path / n)) for n in parts], str(tmp_path / "state"), files_per_batch=1)
+
+    land("loan_outcomes", 0), land("loan_outcomes", 1), land("scored_applications", 0)
+    run()
+    land("scored_applications", 0, "again"), land("scored_applications", 1)
+    run()
+    land("scored_applications", 2)
+    run()
+    land("loan_outcomes", 2)
+    got = sorted(map(tuple, run().collect()))
+    whole = outcomes.stream_scored_outcomes(spark, sf001, str(tmp_path / "whole"))
+    assert got == sorted(map(tuple, whole.collect())) and len(got) > 10
