@@ -3,8 +3,8 @@
 Phrases are counted in a trie of word ids whose branches end in hash
 containers; a container that fills up bursts into a node with one container per
 next word. When a task holds too many phrases, its largest subtrees leave as
-sorted runs. Runs are range-partitioned by phrase, so each partition merges the
-counts of neighbouring prefixes, and a frequent first word spreads over many.
+sorted runs. All runs of a prefix, the first two words, are merged in one
+partition, so a frequent first word spreads over many.
 
 A phrase can only be frequent if its parts are. So words are counted first,
 then pairs of frequent words, then longer phrases made of frequent pairs. What is
@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ CONTAINER = 4_096
 #: Phrases or words that a task holds before it passes some on.
 HELD = 1_000_000
 #: Characters of text handled at a time.
-CHARACTERS = 2_000_000
+CHARACTERS = 4_000_000
 
 #: Stands for the marks that end a piece; no UTF-8 text holds this byte.
 _BREAK = b"\xff"
@@ -59,9 +60,9 @@ class PhraseTrie:
     def __init__(self) -> None:
         self.root, self.size = _Node(), 0
 
-    def add(self, phrases: Iterator[bytes]) -> None:
+    def add(self, phrases: Iterable[bytes], counts: Iterable[int]) -> None:
         new = 0
-        for phrase in phrases:
+        for phrase, n in zip(phrases, counts, strict=False):
             node, at = self.root, 4
             held = node.get(phrase[:4])
             while type(held) is _Node:
@@ -69,17 +70,17 @@ class PhraseTrie:
                 held = node.get(phrase[at - 4 : at])
             rest = phrase[at:]
             if held is None:
-                node[phrase[at - 4 : at]] = {rest: 1}
+                node[phrase[at - 4 : at]] = {rest: n}
                 new += 1
             elif rest in held:
-                held[rest] += 1
+                held[rest] += n
             else:
-                held[rest] = 1
+                held[rest] = n
                 new += 1
                 if len(held) > CONTAINER:
                     burst = node[phrase[at - 4 : at]] = _Node()
-                    for key, n in held.items():
-                        burst.setdefault(key[:4], {})[key[4:]] = n
+                    for key, m in held.items():
+                        burst.setdefault(key[:4], {})[key[4:]] = m
         self.size += new
 
     def _phrases(self, prefix: bytes, held: dict) -> Iterator[tuple[bytes, int]]:
@@ -198,8 +199,8 @@ def _phrase_runs(docs: DataFrame, sizes: range, words: np.ndarray, pairs: np.nda
         for language, texts in _texts_by_language(batches):
             if language not in known:
                 known[language] = _Words(language, names, checks, frequent_words)
-            found = tokens(texts)
-            ids = np.fromiter(map(known[language].__getitem__, found), np.int32, len(found))
+            words = tokens(texts)
+            ids = np.fromiter(map(known[language].__getitem__, words), np.int32, len(words))
             spoken += [language] * (len(names) - len(spoken))
             joined = (ids[:-1] >= 0) & (ids[1:] >= 0) if frequent is None else frequent_pairs(ids, names, checks, frequent)
             for size in sizes:
@@ -207,8 +208,12 @@ def _phrase_runs(docs: DataFrame, sizes: range, words: np.ndarray, pairs: np.nda
                     break
                 # A phrase holds if every pair of its neighbours does.
                 whole = np.lib.stride_tricks.sliding_window_view(joined, size - 1).all(axis=1)
-                data, step = np.lib.stride_tricks.sliding_window_view(ids, size)[whole].tobytes(), 4 * size
-                trie.add(data[i : i + step] for i in range(0, len(data), step))
+                found, counts = np.lib.stride_tricks.sliding_window_view(ids, size)[whole], repeat(1)
+                if size == 2:
+                    found, counts = np.unique(found.view(np.int64), return_counts=True)
+                    counts = counts.tolist()
+                data, step = found.tobytes(), 4 * size
+                trie.add((data[i : i + step] for i in range(0, len(data), step)), counts)
             if trie.size > HELD:
                 yield from run(HELD // 2)
             if sum(map(len, known.values())) > 2 * HELD:
@@ -220,8 +225,10 @@ def _phrase_runs(docs: DataFrame, sizes: range, words: np.ndarray, pairs: np.nda
 
 
 def _merged(runs: DataFrame, least: int) -> DataFrame:
-    """Phrases of all runs with at least ``least`` occurrences, merged in ranges of neighbouring phrases."""
-    return runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    """Phrases of all runs with at least ``least`` occurrences, each prefix merged in one partition."""
+    prefix = F.substring_index("phrase", " ", 2)
+    merged = runs.repartition("lang", prefix).groupBy("lang", prefix.alias("prefix"), "phrase").agg(F.sum("n").alias("n"))
+    return merged.filter(F.col("n") >= least).drop("prefix")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text_column: str = "text", language_column: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -234,8 +241,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text_c
     totals = written(runs.groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
     words = written(_merged(runs, least), "frequent-words")
     common = marked(words)
-    pairs = written(_merged(written(_phrase_runs(texts, range(2, 3), common, None), "pair-runs"), least), "frequent-pairs")
-    longer = written(_merged(written(_phrase_runs(texts, range(3, longest + 1), common, marked(pairs)), "phrase-runs"), least), "frequent-phrases")
+    pairs = written(_merged(_phrase_runs(texts, range(2, 3), common, None), least), "frequent-pairs")
+    longer = written(_merged(_phrase_runs(texts, range(3, longest + 1), common, marked(pairs)), least), "frequent-phrases")
     return words.unionByName(pairs).unionByName(longer), totals
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -86,7 +87,7 @@ def test_phrase_trie_bursts_and_spills_without_losing_counts():
     added = [bytes(draw.choice((0, 1)) if i % 4 else draw.randrange(12) for i in range(4 * draw.randint(2, 4))) for _ in range(60_000)]
     trie, out = phrases.PhraseTrie(), Counter()
     for at in range(0, len(added), 10_000):
-        trie.add(iter(added[at : at + 10_000]))
+        trie.add(added[at : at + 10_000], itertools.repeat(1))
         for phrase, n in trie.spill(keep=3_000):
             out[phrase] += n
         assert trie.size <= 3_000
