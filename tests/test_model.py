@@ -134,3 +134,12 @@ def test_updated_scores_equal_a_full_rescore(spark, sf001, trained, tmp_path):
     rescoring.update_scores(spark, sf001, store, 2)
     assert {r.SK_ID_CURR: r.pd for r in rescoring.current_scores(spark, store).collect()} == stored
     assert rescoring.update_scores(spark, sf001, store, 3).count() == 0
+
+
+def test_feature_sets_share_rows_and_the_default_model(spark, sf001):
+    params = modeling.DEFAULT.with_(rounds=3, depth=3)
+    rows = modeling.compare_feature_sets(spark, sf001, params).collect()
+    assert [r.feature_set for r in rows] == ["application", "history", "bureau", "instalments"]
+    added = [b.n_inputs - a.n_inputs for a, b in zip(rows, rows[1:])]
+    assert added == [2, 6, 4] and len({r.n_val for r in rows}) == 1
+    assert rows[1].val_auc == modeling.train_model(spark, sf001, params).val_auc
