@@ -1,4 +1,4 @@
-"""Nothing is lost: restarts, half-written commits, further columns, empty scores."""
+"""Nothing is lost: restarts, damaged intervals, further columns, empty scores."""
 
 from __future__ import annotations
 
@@ -21,36 +21,34 @@ def landed(client, status, day, annuity=10.0):
             "DAYS_DECISION": -1, "NAME_CONTRACT_TYPE": "Cash loans", "LOAD_TS": dt.datetime(2026, 1, day)}
 
 
-def features(store):
-    return {r[0]: tuple(r)[1:] for r in incremental.current_features(store).collect()}
+def features(spark, store):
+    return {r[0]: tuple(r)[1:] for r in incremental.current_features(spark, store).collect()}
 
 
 def test_restart_between_rows_of_one_landing_time(spark, tables, tmp_path):
     first = [landed(1, "Refused", 5), landed(1, "Refused", 7), landed(2, "Approved", 7)]
     later = [*first, landed(1, "Refused", 7), landed(3, "Refused", 7, None), landed(2, "Refused", 20, 30.0)]
-    root = str(tmp_path / "state")
+    store, whole = str(tmp_path / "state"), str(tmp_path / "whole")
     for rows in (first, first, later, later):
-        store = incremental.run_upserts(spark, Tables(spark, tables(previous_application=rows)).prev, root, 86400)
-    whole = incremental.run_upserts(spark, Tables(spark, tables(previous_application=later)).prev, str(tmp_path / "whole"), 86400)
-    assert features(store) == features(whole)
-    assert features(store)[1][:2] == (3, 10.0)
-    assert features(store)[2][:2] == (1, 20.0)
+        incremental.add_landed(spark, Tables(spark, tables(previous_application=rows)).prev, store, 1)
+    incremental.add_landed(spark, Tables(spark, tables(previous_application=later)).prev, whole, 1)
+    assert features(spark, store) == features(spark, whole)
+    assert features(spark, store)[1][:2] == (3, 10.0)
+    assert features(spark, store)[2][:2] == (1, 20.0)
 
 
-def test_commits_and_snapshots_without_marker_are_ignored(spark, tables, tmp_path):
+def test_a_damaged_latest_interval_is_replaced(spark, tables, tmp_path):
     rows = [landed(c, "Refused", d) for c in range(6) for d in (5, 9, 13, 17)]
-    prev = Tables(spark, tables(previous_application=rows)).prev
-    root = str(tmp_path / "state")
-    store = incremental.run_upserts(spark, prev, root, 86400, compact_every=2)
-    want, last = features(store), store.last_commit()
-    # Made up for the test: a crash that published some part files of the last commit and snapshot.
-    for folder in (store.commit_path(last), f"{store.snapshots}/commit={last}"):
-        for name in [n for n in os.listdir(folder) if n == "_SUCCESS" or n.startswith("part-")][1:]:
-            os.remove(f"{folder}/{name}")
-        if os.path.exists(f"{folder}/_SUCCESS"):
-            os.remove(f"{folder}/_SUCCESS")
-    assert store.last_commit() == last - 1
-    assert features(incremental.run_upserts(spark, prev, root, 86400, compact_every=2)) == want
+    prev, store = Tables(spark, tables(previous_application=rows)).prev, str(tmp_path / "state")
+    last = incremental.add_landed(spark, prev, store, 1)[-1]
+    want = features(spark, store)
+    # Made up for the test: part files of the latest interval are gone.
+    folder = f"{store}/landed={last}"
+    for name in os.listdir(folder):
+        os.remove(f"{folder}/{name}")
+    assert features(spark, store) != want
+    assert incremental.add_landed(spark, prev, store, 1) == [last]
+    assert features(spark, store) == want
 
 
 def test_further_columns_are_kept(spark, tables):
