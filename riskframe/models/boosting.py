@@ -24,7 +24,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,9 +152,8 @@ def prepared(model: PipelineModel, df: DataFrame) -> DataFrame:
 def staged_margins(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per input row and round r: ``keep``, ``round`` and the margin of the first r trees.
 
-    Each tree is applied as its own (JVM) prediction column; the weighted tree
-    outputs are exploded to one row per round and summed by a running window
-    per input row (``keep`` must hold a unique key first).
+    Each tree is applied as its own (JVM) prediction column. The margins are summed
+    up inside the row before it becomes one row per round, so nothing is shuffled.
     """
     gbt = booster(model)
     trees, weights = gbt.trees, gbt.treeWeights
@@ -167,10 +166,9 @@ def staged_margins(model: PipelineModel, df: DataFrame, keep: Sequence[str]) ->
         out = tree.transform(out)
         names.append(name)
     terms = F.array(*[F.col(n) * F.lit(float(w)) for n, w in zip(names, weights)])
-    long = out.select(*keep, F.posexplode(terms).alias("__r", "__term"))
-    w = Window.partitionBy(keep[0]).orderBy("__r").rowsBetween(Window.unboundedPreceding, 0)
-    return long.select(*keep, (F.col("__r") + 1).cast("int").alias("round"),
-                       F.sum("__term").over(w).alias("margin"))
+    margins = F.aggregate(terms, F.array().cast("array<double>"), lambda sums, term: F.concat(
+        sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0.0)) + term)))
+    return out.select(*keep, F.posexplode(margins).alias("__r", "margin")).select(*keep, (F.col("__r") + 1).alias("round"), "margin")
 
 
 def slot_importances(model: PipelineModel, spec: FeatureSpec) -> dict[str, float]:

@@ -141,13 +141,13 @@ def fit_category_vocabulary(train: DataFrame, cols=CATEGORICAL_COLUMNS) -> DataF
 def apply_category_codes(df: DataFrame, vocab: DataFrame, cols=CATEGORICAL_COLUMNS) -> DataFrame:
     """(SK_ID_CURR, column_name, code); NULL and unseen values get -1.
 
-    Only values are looked up, as all NULLs of a column would share one join key.
+    All NULLs of a column would share one join key. They are spread by a second
+    one, which is 0 for every value and never 0 for a NULL.
     """
-    long = _categories_long(df, cols)
-    known = long.where(F.col("value").isNotNull()).join(vocab, ["column_name", "value"], "left")
-    missing = long.where(F.col("value").isNull()).withColumn("code", F.lit(-1))
-    return known.select(KEY, "column_name", F.coalesce("code", F.lit(-1)).cast("int").alias("code")).unionByName(
-        missing.select(KEY, "column_name", "code"))
+    value, spread = F.coalesce("value", F.lit("")), F.when(F.col("value").isNull(), 1 + F.pmod(F.xxhash64(KEY), F.lit(1 << 20))).otherwise(0)
+    long = _categories_long(df, cols).select(KEY, "column_name", value.alias("value"), spread.alias("spread"))
+    coded = long.join(vocab.withColumn("spread", F.lit(0).cast("long")), ["column_name", "value", "spread"], "left")
+    return coded.select(KEY, "column_name", F.coalesce("code", F.lit(-1)).alias("code"))
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:

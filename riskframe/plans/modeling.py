@@ -104,7 +104,8 @@ def fit_and_validate(data: DataFrame, params: BoostingParams = DEFAULT, weighted
     return Trained(model, spec, sizes.get(False, 0), sizes.get(True, 0), auc)
 
 
-def _summary(spark: SparkSession, tr: Trained) -> DataFrame:
+def summary(spark: SparkSession, tr: Trained) -> DataFrame:
+    """One row: the sizes of both parts and the validation AUC."""
     return spark.createDataFrame([(tr.n_train, tr.n_val, tr.val_auc)], "n_train bigint, n_val bigint, val_auc double")
 
 
@@ -124,17 +125,17 @@ def train_default_model(spark: SparkSession, data_dir: str, root: str | None = N
     tr = train_model(spark, data_dir, params)
     root = root or run_folder(spark, "models")
     tr.model.write().overwrite().save(f"{root}/models/default_model")
-    return _summary(spark, tr)
+    return summary(spark, tr)
 
 
 def weighted_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model with defaults weighted N0 / N1 (counted on the training part)."""
-    return _summary(spark, train_model(spark, data_dir, DEFAULT, weighted=True))
+    return summary(spark, train_model(spark, data_dir, DEFAULT, weighted=True))
 
 
 def categorical_split_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model with categories as unordered sets (NULL and unseen one more category)."""
-    return _summary(spark, train_model(spark, data_dir, DEFAULT.with_(nominal=True)))
+    return summary(spark, train_model(spark, data_dir, DEFAULT.with_(nominal=True)))
 
 
 def predict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,10 +212,10 @@ def score_applicants(spark: SparkSession, data_dir: str, root: str | None = None
     scored = boosting.predict(tr.model, test, [KEY], out=LABEL)
     root = root or run_folder(spark, "scores")
     path = csv.write_csv(scored, f"{root}/scores/application_test")
-    return csv.read_csv(spark, path, _SCORE_SCHEMA)
+    return csv.read_csv(spark, path, SCORE_SCHEMA)
 
 
-_SCORE_SCHEMA = "SK_ID_CURR bigint, TARGET double"
+SCORE_SCHEMA = "SK_ID_CURR bigint, TARGET double"
 
 
 def rank_scored_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
