@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -215,6 +216,21 @@ def test_common_words_and_stretches_by_brute_force():
     assert passages.stretches(match) == [(3, 19), (24, 28)]
 
 
+def test_seeds_take_few_bytes_and_keep_their_places():
+    words = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
+    batch = pa.RecordBatch.from_pylist([{"key": 7, "text": " ".join(map(str, words)), "parts": [{"first": 0, "end": 2**31 - 1}]}])
+    [rows] = passages._seed_rows(8, passages.SEED)([batch])
+    places = np.concatenate([passages.from_bytes(v, "<i4") for v in rows.column("at").to_pylist()])
+    assert sorted(places) == list(range(len(words) - passages.SEED + 1))
+    packed = sum(len(pa.compress(v, "lz4", asbytes=True)) for c in ("seed", "key", "times", "at") for v in rows.column(c).to_pylist())
+    assert packed < 7 * len(words)
+    copy = rows.set_column(2, "key", pa.array([passages.by_byte(np.array([8])) for _ in range(rows.num_rows)]))
+    matched = passages._match_rows([rows, copy])
+    found = pa.Table.from_batches(matched).to_pydict()
+    assert set(found["key"]) == {8} and set(found["source"]) == {7}
+    assert found["at"] == found["source_at"] and sorted(found["at"]) == sorted(places)
+
+
 def test_chains_keep_moved_passages_apart():
     assert sorted(passages.chains([0, 9, 20, 30, 400], [50, 60, 0, 12, 420])) == [[0, 1], [2, 3], [4]]
 
