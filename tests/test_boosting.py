@@ -18,3 +18,18 @@ def test_fit_trains_in_no_more_partitions_than_cores(spark, monkeypatch, at_once
     rows = spark.range(1000).selectExpr("id", "id % 2 AS TARGET").repartition(5 * cores)
     boosting.fit(rows, boosting.FeatureSpec((), ("id",), ()), boosting.BoostingParams(), at_once=at_once)
     assert seen == [(-(-cores // at_once), 1000)]
+
+
+def test_fit_deals_rows_evenly(spark, monkeypatch):
+    seen = []
+
+    class Recorder:
+        def fit(self, rows):
+            seen.extend(rows.rdd.glom().map(len).collect())
+
+    monkeypatch.setattr(boosting, "build_pipeline", lambda *args: Recorder())
+    cores = spark.sparkContext.defaultParallelism
+    # All rows are in one of many partitions.
+    rows = spark.range(1000 * cores, numPartitions=1).selectExpr("id", "id % 2 AS TARGET").union(spark.range(0).selectExpr("id", "id AS TARGET"))
+    boosting.fit(rows, boosting.FeatureSpec((), ("id",), ()), boosting.BoostingParams())
+    assert len(seen) == cores and max(seen) <= 1.1 * min(seen)
