@@ -7,7 +7,7 @@ import itertools
 import pytest
 
 from riskframe.operators.metrics import auc_value, roc_auc
-from riskframe.operators.sampling import largest_remainder_quotas, stratified_folds, stratified_split
+from riskframe.operators.sampling import hash_order, largest_remainder_quotas, stratified_folds, stratified_split
 
 
 def test_quotas_hand_case():
@@ -29,6 +29,23 @@ def test_split_sizes_and_partition_independence(spark):
     assert c != a
 
 
+@pytest.mark.parametrize("ids", [range(100), [i // 30 for i in range(100)], [None if i % 3 else i for i in range(100)]])
+def test_split_fills_its_quotas_with_the_first_rows(spark, ids):
+    df = spark.createDataFrame([(k, int(i % 10 == 0), f"row {i}") for i, k in enumerate(ids)], "id long, y int, name string")
+    rows = stratified_split(df, "y", "id").collect()
+    assert sorted(r.name for r in rows) == sorted(f"row {i}" for i in range(100))
+    assert [sum(r.is_val for r in rows if r.y == y) for y in (0, 1)] == [18, 2]
+    order = {r.id: (r.h is not None, r.h, r.id) for r in df.select("id", hash_order("id", 42).alias("h")).collect()}
+    for y in (0, 1):
+        assert max(order[r.id] for r in rows if r.y == y and r.is_val) <= min(order[r.id] for r in rows if r.y == y and not r.is_val)
+
+
+def test_split_moves_only_labels_and_keys(spark):
+    df = spark.range(100).selectExpr("id", "CAST(id % 2 AS int) AS y", "repeat('x', 50) AS text")
+    plan = stratified_split(df, "y", "id")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_folds_balanced(spark):
     rows = [(i, 1 if i % 9 == 0 else 0) for i in range(203)]
     df = spark.createDataFrame(rows, "id long, y int")
