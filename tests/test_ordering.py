@@ -109,3 +109,31 @@ def test_many_groups_one_hot(spark, ranges):
     for g, v, _ in rows:
         groups.setdefault(g, []).append(v)
     assert all(got[i] == 1 + sum(other > v for other in groups[g]) for g, v, i in rows)
+
+
+@pytest.mark.parametrize("q", [0.0, 0.3, 0.5, 0.999, 1.0])
+def test_one_quantile_orders_only_values_near_it(spark, ranges, monkeypatch, q):
+    values = [float(v * 7919 % 20_011) for v in range(20_000)] + [17.0] * 3_000 + [None] * 5
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
+    ordered, inner = [], O.prefix_sums
+
+    def counted(rows, *args, **kw):
+        ordered.append(rows.count())
+        return inner(rows, *args, **kw)
+
+    monkeypatch.setattr(O, "prefix_sums", counted)
+    assert O.quantile_value(df, "v", q) == (23_000, brute_quantile([v for v in values if v is not None], q))
+    assert sum(ordered) < 200
+
+
+def test_one_quantile_of_odd_columns(spark):
+    df = spark.createDataFrame([(None,), (4.0,)], "v double")
+    assert O.quantile_value(df, "v", 0.999) == (1, 4.0)
+    assert O.quantile_value(df.where("v IS NULL"), "v", 0.5) == (0, None)
+    assert O.quantile_value(df.selectExpr("CAST(v AS decimal(9, 2)) AS v"), "v", 0.5) == (1, 4.0)
+
+
+def test_one_quantile_holds_when_the_sketch_misses(spark, monkeypatch):
+    monkeypatch.setattr(O.F, "percentile_approx", lambda *args: O.F.array(O.F.min("__rf_v"), O.F.min("__rf_v")))
+    df = spark.range(101).selectExpr("CAST(id AS double) AS v")
+    assert O.quantile_value(df, "v", 0.5) == (101, 50.0)
