@@ -76,3 +76,22 @@ def test_auc_one_class_is_null(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.2)], "y int, s double")
     r = roc_auc(df, "y", "s").first()
     assert r.auc is None and r.n == 2
+
+
+def test_auc_by_group_sums_stretches_without_writing_the_scores(spark, monkeypatch):
+    rows = [(("a", "b", None)[i % 3], i % 4 // 3, float(i * 37 % 101)) for i in range(900)] + [("one class", 0, 0.5)]
+    monkeypatch.setattr("riskframe.operators.ordering.written", lambda *args: pytest.fail("wrote every score"))
+    for name, value in (("spark.sql.execution.arrow.maxRecordsPerBatch", "16"), ("spark.sql.adaptive.coalescePartitions.enabled", "false")):
+        spark.conf.set(name, value)
+    try:
+        got = {r["g"]: r for r in roc_auc(spark.createDataFrame(rows, "g string, y int, s double"), "y", "s", by=["g"]).collect()}
+    finally:
+        for name in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.adaptive.coalescePartitions.enabled"):
+            spark.conf.unset(name)
+    assert got["one class"]["auc"] is None and got["one class"]["n"] == 1
+    for group in ("a", "b", None):
+        pos = [s for g, y, s in rows if g == group and y]
+        neg = [s for g, y, s in rows if g == group and not y]
+        pairs = [1.0 if p > n else 0.5 if p == n else 0.0 for p, n in itertools.product(pos, neg)]
+        assert got[group]["auc"] == pytest.approx(sum(pairs) / len(pairs), abs=1e-12)
+        assert (got[group]["positives"], got[group]["negatives"]) == (len(pos), len(neg))
