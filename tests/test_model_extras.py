@@ -19,7 +19,10 @@ def test_feature_matrix_is_numeric_and_complete(spark, sf001):
 
 
 def test_ensemble_is_the_mean_of_its_members(spark, sf001):
-    rows = modeling.averaging_ensemble(spark, sf001).collect()
+    scored = modeling.averaging_ensemble(spark, sf001)
+    # The loan history is summarised once, not by every member.
+    assert not any("previous_application" in name for name in scored.inputFiles())
+    rows = scored.collect()
     n_test = spark.read.parquet(f"{sf001}/application_test.parquet").count()
     assert len(rows) == n_test
     members = [c for c in rows[0].asDict() if c.startswith("pd_")]
