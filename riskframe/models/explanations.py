@@ -13,6 +13,8 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -82,10 +84,10 @@ def read_trees(description: str) -> list[Node]:
     return trees
 
 
-def _leaves(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep``, tree and leaf: where every row ends in every tree; leaves count from left to right."""
+def _leaves(model: PipelineModel, df: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and leaves: where every row ends in each tree; leaves count from left to right."""
     found = booster(model).copy().setLeafCol("leaves").transform(prepared(model, df))
-    return found.select(*keep, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")).withColumn("leaf", F.col("leaf").cast("int"))
+    return found.select(*keep, vector_to_array("leaves").alias("leaves"))
 
 
 def explain(model: PipelineModel, spec: FeatureSpec, train: DataFrame, df: DataFrame, key: str) -> DataFrame:
@@ -96,21 +98,33 @@ def explain(model: PipelineModel, spec: FeatureSpec, train: DataFrame, df: DataF
     on a row's path tests have the contribution 0.
     """
     trees, weights = read_trees(booster(model).toDebugString), booster(model).treeWeights
-    reached = {(r["tree"], r["leaf"]): r["count"] for r in _leaves(model, train, []).groupBy("tree", "leaf").count().collect()}
-    inputs = [source for _, source in spec.slots()]
-    rows, base = [], 0.0
+    reached = {(r["tree"], r["leaf"]): r["count"] for r in _leaves(model, train).select(
+        F.posexplode("leaves").alias("tree", "leaf")).groupBy("tree", "leaf").count().collect()}
+    sources = spec.sources()
+    inputs = [sources.index(source) for _, source in spec.slots()]
+    tables, base = [], 0.0
     for number, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
         tree.fill([reached.get((number, leaf), 0) for leaf in range(len(tree.leaves()))])
         # A margin m stands for the probability 1 / (1 + exp(-2m)), so its log-odds are 2m.
         scale = 2.0 * weight
         base += scale * tree.output
+        table = np.zeros((len(tree.leaves()), len(sources)))
         for leaf, credits in enumerate(tree.credits()):
-            # The first tree names every input, so each one appears for every row.
-            found = dict.fromkeys(spec.sources(), 0.0) if number == 0 else {}
             for slot, credit in credits.items():
-                found[inputs[slot]] = found.get(inputs[slot], 0.0) + scale * credit
-            rows += [(number, leaf, feature, credit) for feature, credit in found.items()]
-    credits = df.sparkSession.createDataFrame(rows, "tree int, leaf int, feature string, credit double")
-    # At most one row per leaf and input of the model, whatever the data.
-    parts = _leaves(model, df, [key]).join(F.broadcast(credits), ["tree", "leaf"])
-    return parts.groupBy(key, "feature").agg(F.sum("credit").alias("contribution")).withColumn("base", F.lit(base))
+                table[leaf, inputs[slot]] += scale * credit
+        tables.append(table)
+    # One table of leaves by inputs for each tree, whatever the data.
+    shipped = df.sparkSession.sparkContext.broadcast(tables)
+
+    @F.pandas_udf("array<double>")
+    def added_up(leaves: pd.Series) -> pd.Series:
+        if leaves.empty:
+            return pd.Series([], dtype=object)
+        found = np.stack(leaves.to_numpy()).astype(int)
+        return pd.Series(list(sum(table[found[:, number]] for number, table in enumerate(shipped.value))))
+
+    parts = _leaves(model, df, key).select(key, added_up("leaves").alias("parts"))
+    # Every row is added up before it becomes one row per input.
+    sums = parts.groupBy(key).agg(*[F.sum(F.col("parts")[i]).alias(f"__part{i}") for i in range(len(sources))])
+    each = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(f"__part{i}").alias("contribution")) for i, name in enumerate(sources)])
+    return sums.select(key, F.inline(each)).withColumn("base", F.lit(base))

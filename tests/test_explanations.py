@@ -21,7 +21,10 @@ def test_contributions_add_up_to_the_log_odds(spark, nominal):
     model = boosting.fit(train, spec, BoostingParams(rounds=4, depth=3, nominal=nominal), "label")
     asked = train.limit(50)
     found = {}
-    for r in explanations.explain(model, spec, train, asked, "id").collect():
+    explained = explanations.explain(model, spec, train, asked, "id")
+    # Leaves are added up inside the row, not joined with their credits one by one.
+    assert "Join" not in explained._jdf.queryExecution().optimizedPlan().toString()
+    for r in explained.collect():
         found.setdefault(r["id"], {})[r["feature"]] = (r["contribution"], r["base"])
     for r in boosting.predict(model, asked, ["id"]).collect():
         parts = found[r["id"]]
