@@ -46,7 +46,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     # Ids can be missing or shared by several texts, so rows are told apart by a hash as well.
     keyed = whole_rows(docs, "doc_id", "text").withColumn("row_hash", F.xxhash64("doc_id", "text")).withColumn("row_key", F.struct("doc_id", "row_hash"))
     groups = jaccard_join.similar_groups(keyed, id_column="row_key")
-    copies = groups.filter(F.col("doc_id.row_hash") != F.col("component_id.row_hash")).select("doc_id.row_hash")
+    copies = written(groups.filter(F.col("doc_id.row_hash") != F.col("component_id.row_hash")).select("doc_id.row_hash"), "near-copies")
+    # The hashes are known before the join, so unless they are very many they go to the texts and not the texts to them.
+    copies = F.broadcast(copies) if copies.count() <= jaccard_join.BROADCAST_ROWS else copies
     return keyed.join(copies, "row_hash", "left_anti").select("row.*")
 
 

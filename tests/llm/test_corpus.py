@@ -305,7 +305,10 @@ def test_near_copies_go_by_row_and_not_by_id(spark):
     # Made up for the test: id 5 belongs to a near copy and to another text, and two near copies have no id.
     base, other, third = words(80, 200), words(81, 200), words(82, 200)
     made = [(1, base), (5, base + " end"), (5, other), (None, third), (None, third + " end")]
-    kept = [r["text"] for r in corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(made, "doc_id long, text string"), "").collect()]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(made, "doc_id long, text string"), "")
+    # Whole texts stay where they are; only the hashes of copies are sent around.
+    assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    kept = [r["text"] for r in left.collect()]
     assert len(kept) == 3 and base in kept and other in kept
 
 
