@@ -216,6 +216,25 @@ def test_common_words_and_stretches_by_brute_force():
     assert passages.stretches(match) == [(3, 19), (24, 28)]
 
 
+@pytest.mark.parametrize("size", [5, 64, 1 << 20])
+def test_word_hashes_tell_words_apart_in_parts_of_any_size(monkeypatch, size):
+    monkeypatch.setattr(passages, "HASHED", size)
+    # Made up for the test: white space of all kinds, missing and empty texts, anagrams and a word longer than a part.
+    texts = [" ab\tba  AB\x0b", None, "", "É é e\u0301\nab", "x" * 99, words(4, 900), " ", "aab aba baa \ud800", None]
+    split = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in texts]
+    hashed = passages.word_hashes(texts)
+    assert [len(h) for h in hashed] == [len(w) for w in split]
+    pairs = {(w, int(h) & 0xFFFFFFFF) for ws, hs in zip(split, hashed, strict=True) for w, h in zip(ws, hs, strict=True)}
+    assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+
+
+def test_alignment_follows_changed_words():
+    here, there = np.arange(40, dtype=np.uint32), np.arange(40, dtype=np.uint32)
+    there[[12, 30]] = 99
+    match = passages.align(here, np.insert(there, 25, 98), [15], [15])
+    assert match.tolist() == [-1 if i in (12, 30) else i + (i >= 25) for i in range(40)]
+
+
 def test_seeds_take_few_bytes_and_keep_their_places():
     words = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     batch = pa.RecordBatch.from_pylist([{"key": 7, "text": " ".join(map(str, words)), "parts": [{"first": 0, "end": 2**31 - 1}]}])
